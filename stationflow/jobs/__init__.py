@@ -6,7 +6,7 @@ Each job takes a Spark session and the folder holding the input tables
 Jobs that publish tables write them under the cluster's shared folder.
 """
 
-from stationflow.jobs import series
+from stationflow.jobs import quality, reports, series
 
 # Jobs with a reference statement in ``reference_sql``, by result name.
 REFERENCE_JOBS = {
@@ -24,4 +24,30 @@ REFERENCE_JOBS = {
     "build_availability_series": series.build_availability_series,
     "build_daily_profile": series.build_daily_profile,
     "profile_sorted_by_station": series.profile_sorted_by_station,
+    "load_typed_status": quality.load_typed_status,
+    "check_not_null_status": quality.check_not_null_status,
+    "check_reading_keys": quality.check_reading_keys,
+    "check_station_keys": quality.check_station_keys,
+    "check_unknown_stations": quality.check_unknown_stations,
+    "check_name_length": quality.check_name_length,
+    "data_quality_summary": quality.data_quality_summary,
+    "quarantine_rejected_readings": quality.quarantine_rejected_readings,
+    "duplicate_file_loads": quality.duplicate_file_loads,
+    "load_latency_report": quality.load_latency_report,
+    "station_dimension_conflicts": quality.station_dimension_conflicts,
+    "bike_count_mismatches": quality.bike_count_mismatches,
+    "capacity_violations": quality.capacity_violations,
+    "current_station_status": reports.current_station_status,
+    "availability_as_of": reports.availability_as_of,
+    "daily_station_summary": reports.daily_station_summary,
+    "network_totals_10min": reports.network_totals_10min,
+    "empty_full_slots": reports.empty_full_slots,
+    "station_turnover": reports.station_turnover,
+    "busiest_stations_daily": reports.busiest_stations_daily,
+    "station_occupancy_daily": reports.station_occupancy_daily,
+    "service_flag_uptime": reports.service_flag_uptime,
+    "outage_sessions": reports.outage_sessions,
+    "hourly_profile": reports.hourly_profile,
+    "weekday_weekend_profile": reports.weekday_weekend_profile,
+    "availability_anomalies": reports.availability_anomalies,
 }

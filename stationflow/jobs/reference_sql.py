@@ -243,3 +243,348 @@ REFERENCE_SQL = {
     "build_daily_profile": BUILD_DAILY_PROFILE_SQL,
     "profile_sorted_by_station": PROFILE_SORTED_BY_STATION_SQL,
 }
+
+# ---------------------------------------------------------------------------
+# Checks and load audits.
+
+_TYPED_STATUS = """
+typed_status AS (
+  SELECT station_id, reported_at AS last_reported,
+    CAST(num_bikes_available AS BIGINT) AS num_bikes_available,
+    docks AS num_docks_available,
+    mechanical AS num_bikes_available_mechanical, ebike AS num_bikes_available_ebike,
+    is_installed, is_renting, is_returning
+  FROM staged_all
+)"""
+
+_STATUS_COLUMNS = [
+    "station_id",
+    "last_reported",
+    "num_bikes_available",
+    "num_docks_available",
+    "num_bikes_available_mechanical",
+    "num_bikes_available_ebike",
+    "is_installed",
+    "is_renting",
+    "is_returning",
+]
+_ANY_NULL = " OR ".join(f"{c} IS NULL" for c in _STATUS_COLUMNS)
+
+LOAD_TYPED_STATUS_SQL = _WITH + "," + _TYPED_STATUS + f"\nSELECT * FROM typed_status WHERE NOT ({_ANY_NULL})"
+
+CHECK_NOT_NULL_STATUS_SQL = (
+    _WITH
+    + ","
+    + _TYPED_STATUS
+    + "\n"
+    + "\nUNION ALL\n".join(
+        f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS null_count FROM typed_status"
+        for c in _STATUS_COLUMNS
+    )
+)
+
+CHECK_READING_KEYS_SQL = """
+SELECT station_id, make_timestamp(last_reported * 1000000) AS last_reported, count(*) AS copies
+FROM status_readings
+WHERE station_id IS NOT NULL AND last_reported IS NOT NULL
+GROUP BY station_id, last_reported HAVING count(*) > 1"""
+
+CHECK_STATION_KEYS_SQL = """
+SELECT station_id, count(*) AS copies,
+  count(DISTINCT {'c': stationCode, 'n': name, 'a': lat, 'o': lon, 'k': capacity}) AS versions
+FROM station_info GROUP BY station_id HAVING count(*) > 1"""
+
+CHECK_UNKNOWN_STATIONS_SQL = """
+SELECT station_id, count(*) AS readings FROM status_readings r
+WHERE station_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM station_info i WHERE i.station_id = r.station_id)
+GROUP BY station_id"""
+
+CHECK_NAME_LENGTH_SQL = """
+SELECT station_id, CAST(length(name) AS BIGINT) AS name_length, loaded_at
+FROM station_info WHERE length(name) > 255"""
+
+DATA_QUALITY_SUMMARY_SQL = (
+    _WITH
+    + ","
+    + _TYPED_STATUS
+    + f"""
+SELECT 'null_required' AS check_name, count(*) FILTER (WHERE {_ANY_NULL}) AS violations FROM typed_status
+UNION ALL
+SELECT 'duplicate_reading_key', coalesce(sum(n - 1), 0) FROM (
+  SELECT count(*) AS n FROM status_readings
+  WHERE station_id IS NOT NULL AND last_reported IS NOT NULL
+  GROUP BY station_id, last_reported)
+UNION ALL
+SELECT 'duplicate_station_key', coalesce(sum(n - 1), 0) FROM (
+  SELECT count(*) AS n FROM station_info GROUP BY station_id)
+UNION ALL
+SELECT 'unknown_station', count(*) FROM status_readings r
+WHERE station_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM station_info i WHERE i.station_id = r.station_id)
+UNION ALL
+SELECT 'long_name', count(*) FROM station_info WHERE length(name) > 255
+UNION ALL
+SELECT 'rejected_payload', count(*) FROM staged_all WHERE mechanical IS NULL OR ebike IS NULL"""
+)
+
+QUARANTINE_REJECTED_READINGS_SQL = (
+    _WITH
+    + """
+SELECT record_id, station_id, source_file,
+  CASE WHEN station_id IS NULL THEN 'null_station'
+       WHEN reported_at IS NULL THEN 'null_time'
+       WHEN num_bikes_available_types IS NULL THEN 'null_payload'
+       WHEN p IS NULL THEN 'unparsable_payload'
+       WHEN json_array_length(p) < 2 THEN 'short_payload'
+       ELSE 'missing_count' END AS reason
+FROM (SELECT s.*, t.p, t.num_bikes_available_types FROM staged_all s
+      JOIN typed t USING (record_id))
+WHERE station_id IS NULL OR reported_at IS NULL OR mechanical IS NULL OR ebike IS NULL"""
+)
+
+_FILE_LOADS = """
+WITH loads AS (
+  SELECT source_file, loaded_at, count(*) AS lines FROM status_readings GROUP BY ALL
+)"""
+
+DUPLICATE_FILE_LOADS_SQL = (
+    _FILE_LOADS
+    + """
+SELECT source_file, count(*) AS loads, min(loaded_at) AS first_loaded_at,
+  max(loaded_at) AS last_loaded_at, arg_min(lines, loaded_at) AS first_lines,
+  sum(lines) AS total_lines
+FROM loads GROUP BY source_file HAVING count(*) > 1"""
+)
+
+LOAD_LATENCY_REPORT_SQL = (
+    _FILE_LOADS
+    + """,
+per_file AS (
+  SELECT source_file, min(loaded_at) AS first_loaded_at, arg_min(lines, loaded_at) AS lines,
+    regexp_extract(regexp_extract(source_file, '([^/]*)$', 1),
+                   '(\\d{4}-\\d{2}-\\d{2}_\\d{2}-\\d{2}-\\d{2})\\.jsonl$', 1) AS stamp
+  FROM loads GROUP BY source_file
+)
+SELECT source_file,
+  CASE WHEN stamp <> '' THEN try_strptime(stamp, '%Y-%m-%d_%H-%M-%S') END AS file_time,
+  first_loaded_at,
+  CAST(epoch(first_loaded_at) - epoch(CASE WHEN stamp <> '' THEN try_strptime(stamp, '%Y-%m-%d_%H-%M-%S') END) AS BIGINT) AS latency_s,
+  lines
+FROM per_file"""
+)
+
+STATION_DIMENSION_CONFLICTS_SQL = """
+SELECT station_id,
+  count(DISTINCT {'c': stationCode, 'n': name, 'a': lat, 'o': lon, 'k': capacity}) AS versions,
+  list_sort(list(DISTINCT name) FILTER (WHERE name IS NOT NULL)) AS names
+FROM station_info GROUP BY station_id
+HAVING count(DISTINCT {'c': stationCode, 'n': name, 'a': lat, 'o': lon, 'k': capacity}) > 1"""
+
+BIKE_COUNT_MISMATCHES_SQL = (
+    _WITH
+    + """
+SELECT record_id, station_id, num_bikes_available, mechanical, ebike FROM staged
+WHERE num_bikes_available IS NOT NULL AND num_bikes_available <> mechanical + ebike"""
+)
+
+_CAPACITY = """
+capacity AS (
+  SELECT station_id, arg_max(capacity, (loaded_at, capacity)) AS capacity
+  FROM station_info WHERE capacity IS NOT NULL GROUP BY station_id
+)"""
+
+CAPACITY_VIOLATIONS_SQL = (
+    _WITH
+    + ","
+    + _CAPACITY
+    + """
+SELECT record_id, s.station_id, reported_at, mechanical + ebike + docks AS occupied, c.capacity
+FROM staged s JOIN capacity c USING (station_id)
+WHERE s.station_id IS NOT NULL AND docks IS NOT NULL AND mechanical + ebike + docks > c.capacity"""
+)
+
+# ---------------------------------------------------------------------------
+# Reports.
+
+_LATEST = """
+moments AS (
+  SELECT station_id, reported_at, avg(mechanical) AS mechanical, avg(ebike) AS ebike,
+    avg(docks) AS docks, count(*) AS readings
+  FROM staged WHERE station_id IS NOT NULL AND reported_at IS NOT NULL {extra}
+  GROUP BY station_id, reported_at
+),
+latest AS (
+  SELECT * FROM moments m
+  WHERE reported_at = (SELECT max(reported_at) FROM moments x WHERE x.station_id = m.station_id)
+)"""
+
+CURRENT_STATION_STATUS_SQL = (
+    _WITH + "," + _LATEST.format(extra="") + "\nSELECT * FROM latest"
+)
+
+AVAILABILITY_AS_OF_SQL = (
+    _WITH
+    + ","
+    + _LATEST.format(extra="AND reported_at <= TIMESTAMP '2025-03-14 08:00:00'")
+    + """
+SELECT station_id, reported_at, mechanical, ebike, docks,
+  CAST(epoch(TIMESTAMP '2025-03-14 08:00:00') - epoch(reported_at) AS BIGINT) AS age_s
+FROM latest"""
+)
+
+DAILY_STATION_SUMMARY_SQL = (
+    _WITH_SERIES
+    + """
+SELECT station_id, CAST(bucket_ts AS DATE) AS day, count(*) AS buckets,
+  avg(mechanical) AS mechanical_mean, avg(ebike) AS ebike_mean, avg(docks) AS docks_mean,
+  min(mechanical + ebike) AS bikes_min, max(mechanical + ebike) AS bikes_max
+FROM filled GROUP BY ALL"""
+)
+
+NETWORK_TOTALS_10MIN_SQL = (
+    _WITH_SERIES
+    + """
+SELECT bucket_ts, count(*) AS stations, sum(mechanical) AS mechanical, sum(ebike) AS ebike,
+  sum(docks) AS docks
+FROM filled GROUP BY bucket_ts"""
+)
+
+EMPTY_FULL_SLOTS_SQL = (
+    _WITH_SERIES
+    + """
+SELECT station_id, CAST(bucket_ts AS DATE) AS day, count(*) AS buckets,
+  count(*) FILTER (WHERE mechanical + ebike = 0) AS empty_slots,
+  count(*) FILTER (WHERE docks = 0) AS full_slots
+FROM filled GROUP BY ALL"""
+)
+
+_TURNOVER = """
+turnover AS (
+  SELECT a.station_id, CAST(a.bucket_ts AS DATE) AS day,
+    coalesce(sum(abs((a.mechanical + a.ebike) - (b.mechanical + b.ebike))), 0) AS turnover,
+    count(*) AS buckets
+  FROM filled a LEFT JOIN filled b
+    ON b.station_id = a.station_id AND b.bucket_ts = a.bucket_ts - INTERVAL 10 MINUTE
+  GROUP BY ALL
+)"""
+
+STATION_TURNOVER_SQL = _WITH_SERIES + "," + _TURNOVER + "\nSELECT * FROM turnover"
+
+BUSIEST_STATIONS_DAILY_SQL = (
+    _WITH_SERIES
+    + ","
+    + _TURNOVER
+    + """
+SELECT day, day_rank, station_id, turnover FROM (
+  SELECT *, row_number() OVER (PARTITION BY day ORDER BY turnover DESC, station_id) AS day_rank
+  FROM turnover)
+WHERE day_rank <= 10"""
+)
+
+STATION_OCCUPANCY_DAILY_SQL = (
+    _WITH_SERIES
+    + ","
+    + _CAPACITY
+    + """
+SELECT f.station_id, CAST(bucket_ts AS DATE) AS day,
+  avg((mechanical + ebike) / c.capacity) AS occupancy, any_value(c.capacity) AS capacity
+FROM filled f JOIN capacity c USING (station_id)
+WHERE c.capacity > 0 GROUP BY ALL"""
+)
+
+SERVICE_FLAG_UPTIME_SQL = (
+    _WITH
+    + """
+SELECT station_id, CAST(reported_at AS DATE) AS day, count(*) AS readings,
+  avg(CAST(is_installed AS DOUBLE)) AS installed_share,
+  avg(CAST(is_renting AS DOUBLE)) AS renting_share,
+  avg(CAST(is_returning AS DOUBLE)) AS returning_share
+FROM staged WHERE station_id IS NOT NULL AND reported_at IS NOT NULL GROUP BY ALL"""
+)
+
+OUTAGE_SESSIONS_SQL = (
+    _WITH
+    + """,
+down AS (
+  SELECT station_id, reported_at,
+    CASE WHEN epoch(reported_at) - epoch(lag(reported_at) OVER w) <= 1200 THEN 0 ELSE 1 END AS new_session
+  FROM staged
+  WHERE station_id IS NOT NULL AND reported_at IS NOT NULL AND is_renting = false
+  WINDOW w AS (PARTITION BY station_id ORDER BY reported_at)
+),
+numbered AS (
+  SELECT *, sum(new_session) OVER (PARTITION BY station_id ORDER BY reported_at
+    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session
+  FROM down
+)
+SELECT station_id, min(reported_at) AS session_start, max(reported_at) AS session_end,
+  count(*) AS down_readings
+FROM numbered GROUP BY station_id, session"""
+)
+
+HOURLY_PROFILE_SQL = (
+    _WITH_SERIES
+    + """
+SELECT station_id, CAST(hour(bucket_ts) AS BIGINT) AS hour, avg(mechanical) AS mechanical_avg,
+  avg(ebike) AS ebike_avg, avg(docks) AS docks_avg
+FROM filled GROUP BY ALL"""
+)
+
+WEEKDAY_WEEKEND_PROFILE_SQL = (
+    _WITH_SERIES
+    + """
+SELECT station_id,
+  CASE WHEN dayofweek(bucket_ts) IN (0, 6) THEN 'weekend' ELSE 'weekday' END AS day_type,
+  strftime(bucket_ts, '%H:%M:%S') AS time_of_day,
+  avg(mechanical) AS mechanical_avg, avg(ebike) AS ebike_avg, avg(docks) AS docks_avg,
+  count(*) AS days
+FROM filled GROUP BY ALL"""
+)
+
+AVAILABILITY_ANOMALIES_SQL = (
+    _WITH_SERIES
+    + """,
+b AS (
+  SELECT station_id, bucket_ts, mechanical + ebike AS bikes,
+    strftime(bucket_ts, '%H:%M:%S') AS tod
+  FROM filled WHERE mechanical + ebike IS NOT NULL
+),
+s AS (
+  SELECT *, avg(bikes) OVER w AS slot_mean, stddev_pop(bikes) OVER w AS slot_std
+  FROM b WINDOW w AS (PARTITION BY station_id, tod)
+)
+SELECT station_id, bucket_ts, bikes, slot_mean, slot_std FROM s
+WHERE slot_std > 0 AND abs(bikes - slot_mean) > 3 * slot_std"""
+)
+
+REFERENCE_SQL.update(
+    {
+        "load_typed_status": LOAD_TYPED_STATUS_SQL,
+        "check_not_null_status": CHECK_NOT_NULL_STATUS_SQL,
+        "check_reading_keys": CHECK_READING_KEYS_SQL,
+        "check_station_keys": CHECK_STATION_KEYS_SQL,
+        "check_unknown_stations": CHECK_UNKNOWN_STATIONS_SQL,
+        "check_name_length": CHECK_NAME_LENGTH_SQL,
+        "data_quality_summary": DATA_QUALITY_SUMMARY_SQL,
+        "quarantine_rejected_readings": QUARANTINE_REJECTED_READINGS_SQL,
+        "duplicate_file_loads": DUPLICATE_FILE_LOADS_SQL,
+        "load_latency_report": LOAD_LATENCY_REPORT_SQL,
+        "station_dimension_conflicts": STATION_DIMENSION_CONFLICTS_SQL,
+        "bike_count_mismatches": BIKE_COUNT_MISMATCHES_SQL,
+        "capacity_violations": CAPACITY_VIOLATIONS_SQL,
+        "current_station_status": CURRENT_STATION_STATUS_SQL,
+        "availability_as_of": AVAILABILITY_AS_OF_SQL,
+        "daily_station_summary": DAILY_STATION_SUMMARY_SQL,
+        "network_totals_10min": NETWORK_TOTALS_10MIN_SQL,
+        "empty_full_slots": EMPTY_FULL_SLOTS_SQL,
+        "station_turnover": STATION_TURNOVER_SQL,
+        "busiest_stations_daily": BUSIEST_STATIONS_DAILY_SQL,
+        "station_occupancy_daily": STATION_OCCUPANCY_DAILY_SQL,
+        "service_flag_uptime": SERVICE_FLAG_UPTIME_SQL,
+        "outage_sessions": OUTAGE_SESSIONS_SQL,
+        "hourly_profile": HOURLY_PROFILE_SQL,
+        "weekday_weekend_profile": WEEKDAY_WEEKEND_PROFILE_SQL,
+        "availability_anomalies": AVAILABILITY_ANOMALIES_SQL,
+    }
+)
