@@ -6,7 +6,7 @@ Each job takes a Spark session and the folder holding the input tables
 Jobs that publish tables write them under the cluster's shared folder.
 """
 
-from stationflow.jobs import quality, reports, series
+from stationflow.jobs import quality, reports, series, snapshots
 
 # Jobs with a reference statement in ``reference_sql``, by result name.
 REFERENCE_JOBS = {
@@ -50,4 +50,9 @@ REFERENCE_JOBS = {
     "hourly_profile": reports.hourly_profile,
     "weekday_weekend_profile": reports.weekday_weekend_profile,
     "availability_anomalies": reports.availability_anomalies,
+    "snapshots_to_profile": snapshots.snapshots_to_profile,
+    "series_from_archive_and_files": snapshots.series_from_archive_and_files,
+    "report_lag_by_station": snapshots.report_lag_by_station,
+    "snapshot_field_inventory": snapshots.snapshot_field_inventory,
+    "backfill_snapshot_archive": snapshots.backfill_snapshot_archive,
 }

@@ -9,13 +9,13 @@ statement.
 
 # Staged readings: payload counts by position, epoch to timestamp, 10-minute
 # bucket, flags from "1"/"0"/"true"/"false".
-STAGED_READINGS_CTE = """
+STAGED_READINGS_TEMPLATE = """
 typed AS (
   SELECT r.*,
     CASE WHEN json_valid(num_bikes_available_types)
           AND json_type(num_bikes_available_types) = 'ARRAY'
          THEN num_bikes_available_types END AS p
-  FROM status_readings r
+  FROM {source} r
 ),
 counted AS (
   SELECT t.*,
@@ -43,13 +43,17 @@ staged_all AS (
          WHEN lower(trim(is_renting)) IN ('0', 'false') THEN false END AS is_renting,
     CASE WHEN lower(trim(is_returning)) IN ('1', 'true') THEN true
          WHEN lower(trim(is_returning)) IN ('0', 'false') THEN false END AS is_returning,
-    record_id, num_bikes_available, source_file, loaded_at
+    {passthrough}
   FROM counted
 ),
 staged AS (
   SELECT * FROM staged_all WHERE mechanical IS NOT NULL AND ebike IS NOT NULL
 )"""
 
+STAGED_READINGS_CTE = STAGED_READINGS_TEMPLATE.format(
+    source="status_readings", passthrough="record_id, num_bikes_available, source_file, loaded_at"
+)
+
 STAGED_COLUMNS = (
     "station_id, reported_at, bucket_ts, docks, mechanical, ebike, "
     "is_installed, is_renting, is_returning"
@@ -588,3 +592,123 @@ REFERENCE_SQL.update(
         "availability_anomalies": AVAILABILITY_ANOMALIES_SQL,
     }
 )
+
+# ---------------------------------------------------------------------------
+# Snapshot documents.
+
+_ARCHIVE_READINGS = """
+docs AS (
+  SELECT source_file, body FROM status_snapshots
+  WHERE json_valid(body)
+    AND json_type(body, '$.lastUpdatedOther') IN ('UBIGINT', 'BIGINT')
+    AND json_type(body, '$.data.stations') = 'ARRAY'
+),
+archive_entries AS (
+  SELECT source_file, CAST(json_extract(body, '$.lastUpdatedOther') AS BIGINT) AS snapshot_epoch,
+    unnest(json_extract(body, '$.data.stations[*]')) AS e
+  FROM docs
+),
+archive_readings AS (
+  SELECT
+    TRY_CAST(json_extract_string(e, '$.station_id') AS BIGINT) AS station_id,
+    snapshot_epoch AS last_reported,
+    TRY_CAST(json_extract_string(e, '$.num_bikes_available') AS BIGINT) AS num_bikes_available,
+    TRY_CAST(json_extract_string(e, '$.num_docks_available') AS BIGINT) AS num_docks_available,
+    CAST(json_extract(e, '$.num_bikes_available_types') AS VARCHAR) AS num_bikes_available_types,
+    json_extract_string(e, '$.is_installed') AS is_installed,
+    json_extract_string(e, '$.is_renting') AS is_renting,
+    json_extract_string(e, '$.is_returning') AS is_returning
+  FROM archive_entries
+)"""
+
+_ARCHIVE_STAGED = STAGED_READINGS_TEMPLATE.format(source="archive_readings", passthrough="1 AS one")
+
+SNAPSHOTS_TO_PROFILE_SQL = (
+    "WITH "
+    + _ARCHIVE_READINGS
+    + ","
+    + _ARCHIVE_STAGED
+    + ","
+    + BUCKET_MEANS_CTE
+    + ","
+    + DAILY_PROFILE_TAIL
+)
+
+_COMBINED_READINGS = """
+combined AS (
+  SELECT station_id, last_reported, num_bikes_available, num_docks_available,
+    num_bikes_available_types, is_installed, is_renting, is_returning
+  FROM status_readings
+  UNION ALL
+  SELECT * FROM archive_readings
+)"""
+
+SERIES_FROM_ARCHIVE_AND_FILES_SQL = (
+    "WITH "
+    + _ARCHIVE_READINGS
+    + ","
+    + _COMBINED_READINGS
+    + ","
+    + STAGED_READINGS_TEMPLATE.format(source="combined", passthrough="1 AS one")
+    + ","
+    + BUCKET_MEANS_CTE
+    + """
+SELECT f.station_id, i.name, i.lat, i.lon, f.bucket_ts, f.mechanical, f.ebike, f.docks
+FROM filled f LEFT JOIN station_info i ON i.station_id = f.station_id"""
+)
+
+REPORT_LAG_BY_STATION_SQL = (
+    "WITH "
+    + _ARCHIVE_READINGS
+    + """,
+lags AS (
+  SELECT TRY_CAST(json_extract_string(e, '$.station_id') AS BIGINT) AS station_id,
+    snapshot_epoch, TRY_CAST(json_extract_string(e, '$.last_reported') AS BIGINT) AS lr
+  FROM archive_entries
+)
+SELECT station_id, count(*) AS entries, avg(snapshot_epoch - lr) AS mean_lag_s,
+  max(snapshot_epoch - lr) AS max_lag_s,
+  count(*) FILTER (WHERE snapshot_epoch - (((snapshot_epoch % 600) + 600) % 600)
+                      <> lr - (((lr % 600) + 600) % 600)) AS moved_entries
+FROM lags WHERE station_id IS NOT NULL AND lr IS NOT NULL GROUP BY station_id"""
+)
+
+SNAPSHOT_FIELD_INVENTORY_SQL = """
+WITH docs AS (
+  SELECT source_file, body FROM status_snapshots
+  WHERE json_valid(body) AND json_type(body, '$.data.stations') = 'ARRAY'
+),
+elements AS (
+  SELECT source_file, unnest(json_extract(body, '$.data.stations[*]')) AS e FROM docs
+),
+fields AS (
+  SELECT source_file, e, unnest(json_keys(e)) AS field_name
+  FROM elements WHERE json_type(e) = 'OBJECT'
+)
+SELECT field_name, count(*) AS elements,
+  count(*) FILTER (WHERE json_type(e, '$."' || field_name || '"') = 'NULL') AS null_elements,
+  count(DISTINCT source_file) AS documents
+FROM fields GROUP BY field_name"""
+
+BACKFILL_SNAPSHOT_ARCHIVE_SQL = """
+SELECT source_file,
+  CASE WHEN ok THEN source_file || 'l' END AS output_file,
+  CASE WHEN ok THEN CAST(json_array_length(CASE WHEN ok THEN body END, '$.data.stations') AS BIGINT) END
+    AS stations_written
+FROM (
+  SELECT source_file, body,
+    CASE WHEN json_valid(body) THEN
+      coalesce(json_type(body, '$.lastUpdatedOther') IN ('UBIGINT', 'BIGINT')
+        AND json_type(body, '$.data.stations') = 'ARRAY', false)
+    ELSE false END AS ok
+  FROM status_snapshots)"""
+
+REFERENCE_SQL.update(
+    {
+        "snapshots_to_profile": SNAPSHOTS_TO_PROFILE_SQL,
+        "series_from_archive_and_files": SERIES_FROM_ARCHIVE_AND_FILES_SQL,
+        "report_lag_by_station": REPORT_LAG_BY_STATION_SQL,
+        "snapshot_field_inventory": SNAPSHOT_FIELD_INVENTORY_SQL,
+        "backfill_snapshot_archive": BACKFILL_SNAPSHOT_ARCHIVE_SQL,
+    }
+)
