@@ -6,7 +6,7 @@ Each job takes a Spark session and the folder holding the input tables
 Jobs that publish tables write them under the cluster's shared folder.
 """
 
-from stationflow.jobs import quality, reports, series, snapshots
+from stationflow.jobs import quality, reports, series, snapshots, tables
 
 # Jobs with a reference statement in ``reference_sql``, by result name.
 REFERENCE_JOBS = {
@@ -55,4 +55,11 @@ REFERENCE_JOBS = {
     "report_lag_by_station": snapshots.report_lag_by_station,
     "snapshot_field_inventory": snapshots.snapshot_field_inventory,
     "backfill_snapshot_archive": snapshots.backfill_snapshot_archive,
+    "refresh_station_file": tables.refresh_station_file,
+    "bootstrap_station_table": tables.bootstrap_station_table,
+    "compact_staged_readings": tables.compact_staged_readings,
+    "upsert_station_dimension": tables.upsert_station_dimension,
+    "station_attribute_history": tables.station_attribute_history,
+    "enrich_with_elevation": tables.enrich_with_elevation,
+    "availability_by_elevation": tables.availability_by_elevation,
 }

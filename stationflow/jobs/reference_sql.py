@@ -712,3 +712,90 @@ REFERENCE_SQL.update(
         "backfill_snapshot_archive": BACKFILL_SNAPSHOT_ARCHIVE_SQL,
     }
 )
+
+# ---------------------------------------------------------------------------
+# Tables, dimension and elevation.
+
+REFRESH_STATION_FILE_SQL = """
+SELECT station_id, stationCode, name, lat, lon, capacity FROM station_info"""
+
+BOOTSTRAP_STATION_TABLE_SQL = """
+SELECT * FROM (
+  SELECT station_id, TRY_CAST(trim(stationCode) AS BIGINT) AS station_code, name AS station_name,
+    lat AS station_latitude, lon AS station_longitude, capacity AS station_capacity
+  FROM station_info)
+WHERE station_id IS NOT NULL AND station_code IS NOT NULL AND station_name IS NOT NULL
+  AND station_latitude IS NOT NULL AND station_longitude IS NOT NULL
+  AND station_capacity IS NOT NULL"""
+
+COMPACT_STAGED_READINGS_SQL = (
+    _WITH + f"\nSELECT {STAGED_COLUMNS}, CAST(reported_at AS DATE) AS reading_date FROM staged"
+)
+
+UPSERT_STATION_DIMENSION_SQL = """
+SELECT station_id, stationCode, name, lat, lon, capacity, loaded_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY station_id ORDER BY loaded_at DESC) AS r
+  FROM station_info)
+WHERE r = 1"""
+
+STATION_ATTRIBUTE_HISTORY_SQL = """
+WITH loads AS (
+  SELECT DISTINCT station_id, stationCode, name, lat, lon, capacity, loaded_at FROM station_info
+),
+marked AS (
+  SELECT *, lag({'c': stationCode, 'n': name, 'a': lat, 'o': lon, 'k': capacity})
+      OVER (PARTITION BY station_id ORDER BY loaded_at) AS prev
+  FROM loads
+),
+starts AS (
+  SELECT * FROM marked
+  WHERE prev IS NULL
+     OR prev IS DISTINCT FROM {'c': stationCode, 'n': name, 'a': lat, 'o': lon, 'k': capacity}
+)
+SELECT station_id, stationCode, name, lat, lon, capacity, loaded_at AS valid_from,
+  lead(loaded_at) OVER (PARTITION BY station_id ORDER BY loaded_at) AS valid_to
+FROM starts"""
+
+_CELLS = """
+cells AS (
+  SELECT round(CAST(CAST(lat AS VARCHAR) AS DECIMAL(38, 18)), 2) AS clat,
+    round(CAST(CAST(lon AS VARCHAR) AS DECIMAL(38, 18)), 2) AS clon,
+    avg(elevation_m) AS elevation_m
+  FROM elevation_points GROUP BY ALL
+),
+station_elevation AS (
+  SELECT s.station_id, s.lat, s.lon, c.elevation_m
+  FROM station_info s LEFT JOIN cells c
+    ON c.clat = round(CAST(CAST(s.lat AS VARCHAR) AS DECIMAL(38, 18)), 2)
+   AND c.clon = round(CAST(CAST(s.lon AS VARCHAR) AS DECIMAL(38, 18)), 2)
+)"""
+
+ENRICH_WITH_ELEVATION_SQL = "WITH " + _CELLS + "\nSELECT * FROM station_elevation"
+
+AVAILABILITY_BY_ELEVATION_SQL = (
+    _WITH_SERIES
+    + ","
+    + _CELLS
+    + """,
+per_station AS (
+  SELECT station_id, floor(avg(elevation_m) / 10) * 10 AS band_m
+  FROM station_elevation GROUP BY station_id HAVING avg(elevation_m) IS NOT NULL
+)
+SELECT CAST(p.band_m AS DOUBLE) AS band_m, count(DISTINCT f.station_id) AS stations,
+  avg(f.mechanical + f.ebike) AS bikes_avg
+FROM filled f JOIN per_station p USING (station_id)
+WHERE f.mechanical + f.ebike IS NOT NULL
+GROUP BY p.band_m"""
+)
+
+REFERENCE_SQL.update(
+    {
+        "refresh_station_file": REFRESH_STATION_FILE_SQL,
+        "bootstrap_station_table": BOOTSTRAP_STATION_TABLE_SQL,
+        "compact_staged_readings": COMPACT_STAGED_READINGS_SQL,
+        "upsert_station_dimension": UPSERT_STATION_DIMENSION_SQL,
+        "station_attribute_history": STATION_ATTRIBUTE_HISTORY_SQL,
+        "enrich_with_elevation": ENRICH_WITH_ELEVATION_SQL,
+        "availability_by_elevation": AVAILABILITY_BY_ELEVATION_SQL,
+    }
+)
