@@ -62,4 +62,5 @@ REFERENCE_JOBS = {
     "station_attribute_history": tables.station_attribute_history,
     "enrich_with_elevation": tables.enrich_with_elevation,
     "availability_by_elevation": tables.availability_by_elevation,
+    "dag_snapshots_to_series": snapshots.dag_snapshots_to_series,
 }

@@ -610,6 +610,7 @@ archive_entries AS (
 ),
 archive_readings AS (
   SELECT
+    source_file,
     TRY_CAST(json_extract_string(e, '$.station_id') AS BIGINT) AS station_id,
     snapshot_epoch AS last_reported,
     TRY_CAST(json_extract_string(e, '$.num_bikes_available') AS BIGINT) AS num_bikes_available,
@@ -640,7 +641,9 @@ combined AS (
     num_bikes_available_types, is_installed, is_renting, is_returning
   FROM status_readings
   UNION ALL
-  SELECT * FROM archive_readings
+  SELECT station_id, last_reported, num_bikes_available, num_docks_available,
+    num_bikes_available_types, is_installed, is_renting, is_returning
+  FROM archive_readings
 )"""
 
 SERIES_FROM_ARCHIVE_AND_FILES_SQL = (
@@ -799,3 +802,40 @@ REFERENCE_SQL.update(
         "availability_by_elevation": AVAILABILITY_BY_ELEVATION_SQL,
     }
 )
+
+# Landed lines keep each station's own report time; documents only need a
+# station array.
+_STATION_TIME_READINGS = """
+station_docs AS (
+  SELECT source_file, body FROM status_snapshots
+  WHERE json_valid(body) AND json_type(body, '$.data.stations') = 'ARRAY'
+),
+station_time_entries AS (
+  SELECT unnest(json_extract(body, '$.data.stations[*]')) AS e FROM station_docs
+),
+station_time_readings AS (
+  SELECT
+    TRY_CAST(json_extract_string(e, '$.station_id') AS BIGINT) AS station_id,
+    TRY_CAST(json_extract_string(e, '$.last_reported') AS BIGINT) AS last_reported,
+    TRY_CAST(json_extract_string(e, '$.num_bikes_available') AS BIGINT) AS num_bikes_available,
+    TRY_CAST(json_extract_string(e, '$.num_docks_available') AS BIGINT) AS num_docks_available,
+    CAST(json_extract(e, '$.num_bikes_available_types') AS VARCHAR) AS num_bikes_available_types,
+    json_extract_string(e, '$.is_installed') AS is_installed,
+    json_extract_string(e, '$.is_renting') AS is_renting,
+    json_extract_string(e, '$.is_returning') AS is_returning
+  FROM station_time_entries
+)"""
+
+DAG_SNAPSHOTS_TO_SERIES_SQL = (
+    "WITH "
+    + _STATION_TIME_READINGS
+    + ","
+    + STAGED_READINGS_TEMPLATE.format(source="station_time_readings", passthrough="1 AS one")
+    + ","
+    + BUCKET_MEANS_CTE
+    + """
+SELECT f.station_id, i.name, i.lat, i.lon, f.bucket_ts, f.mechanical, f.ebike, f.docks
+FROM filled f LEFT JOIN station_info i ON i.station_id = f.station_id"""
+)
+
+REFERENCE_SQL["dag_snapshots_to_series"] = DAG_SNAPSHOTS_TO_SERIES_SQL
