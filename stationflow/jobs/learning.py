@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stationflow.operators import learning
 from stationflow.operators.timeseries import bucket_average
 from stationflow.plans import marts, staging
-from stationflow.session import read_table, shared_dir, use_utc
+from stationflow.session import read_fact_table, read_table, shared_dir, use_utc
 
 log = logging.getLogger("stationflow")
 
@@ -20,7 +20,7 @@ SCORE_END = "2025-03-17 00:00:00"
 
 def _staged(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
-    return staging.stage_status(read_table(spark, data_dir, "status_readings"))
+    return staging.stage_status(read_fact_table(spark, data_dir, "status_readings"))
 
 
 def cluster_station_profiles(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:

@@ -13,7 +13,7 @@ from stationflow.operators import quality as q
 from stationflow.operators.dimension import ATTRIBUTES, latest_capacity
 from stationflow.plans import staging
 from stationflow.schemas import STATION_STATUS_COLUMNS, STATION_STATUS_TABLE_DDL
-from stationflow.session import read_table, run_dir, use_utc
+from stationflow.session import read_fact_table, read_table, run_dir, use_utc
 from stationflow.sources.tables import create_database, create_table, insert_select, read_back
 
 log = logging.getLogger("stationflow")
@@ -23,7 +23,7 @@ NAME_LIMIT = 255
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
-    return read_table(spark, data_dir, "status_readings")
+    return read_fact_table(spark, data_dir, "status_readings")
 
 
 def typed_status(raw: DataFrame) -> DataFrame:
@@ -174,22 +174,32 @@ def rejection_reason() -> F.Column:
 def quarantine_rejected_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split raw lines into staged readings and a quarantine of unusable
     lines with their reason; every line lands in exactly one table.
-    Returns the quarantine."""
+
+    Both tables come from one parse and one write: the rows are written
+    partitioned by ``lane``, so ``<root>/lane=quarantine`` and
+    ``<root>/lane=staged`` are the two tables.  Returns the quarantine.
+    """
     root = run_dir(spark, "quarantine")
     typed = staging.typed_readings(_raw(spark, data_dir)).withColumn("reason", rejection_reason())
-    rejected = typed.where(F.col("reason").isNotNull()).select(
-        "record_id", "station_id", "source_file", "reason"
-    )
-    usable = typed.where(F.col("reason").isNull()).select(
+    lanes = typed.select(
+        F.when(F.col("reason").isNull(), "staged").otherwise("quarantine").alias("lane"),
+        "record_id",
+        "source_file",
+        "reason",
         *staging.STAGED_COLUMNS[:6],
         F.col("is_installed_flag").alias("is_installed"),
         F.col("is_renting_flag").alias("is_renting"),
         F.col("is_returning_flag").alias("is_returning"),
-        "record_id",
     )
-    rejected.write.mode("overwrite").parquet(f"{root}/quarantine")
-    usable.write.mode("overwrite").parquet(f"{root}/staged")
-    return read_back(spark, f"{root}/quarantine")
+    lanes.write.mode("overwrite").partitionBy("lane").parquet(root)
+    return read_back(spark, f"{root}/lane=quarantine").select(
+        "record_id", "station_id", "source_file", "reason"
+    )
+
+
+def read_staged_lane(spark: SparkSession, root: str) -> DataFrame:
+    """The usable rows written by ``quarantine_rejected_readings``."""
+    return read_back(spark, f"{root}/lane=staged").select(*staging.STAGED_COLUMNS, "record_id")
 
 
 def _file_loads(raw: DataFrame) -> DataFrame:

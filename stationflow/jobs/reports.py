@@ -12,7 +12,7 @@ from stationflow.operators.dimension import latest_capacity
 from stationflow.operators.sessions import gap_sessions
 from stationflow.operators.topk import top_k_per_group
 from stationflow.plans import marts, staging
-from stationflow.session import read_table, use_utc
+from stationflow.session import read_fact_table, read_table, use_utc
 
 AS_OF_TS = "2025-03-14 08:00:00"
 OUTAGE_GAP_SECONDS = 1200
@@ -20,7 +20,7 @@ OUTAGE_GAP_SECONDS = 1200
 
 def _staged(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
-    return staging.stage_status(read_table(spark, data_dir, "status_readings"))
+    return staging.stage_status(read_fact_table(spark, data_dir, "status_readings"))
 
 
 def _series(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from stationflow.operators import timeseries as ts
 from stationflow.plans import marts, staging
-from stationflow.session import read_table, run_dir, use_utc
+from stationflow.session import read_fact_table, read_table, run_dir, use_utc
 from stationflow.sources.tables import materialize_table, materialize_view, read_back
 
 PROFILE_AS_OF = "2025-03-17"
@@ -16,7 +16,7 @@ PROFILE_AS_OF = "2025-03-17"
 
 def _staged(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
-    return staging.stage_status(read_table(spark, data_dir, "status_readings"))
+    return staging.stage_status(read_fact_table(spark, data_dir, "status_readings"))
 
 
 def _stations(spark: SparkSession, data_dir: str) -> DataFrame:

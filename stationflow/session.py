@@ -52,3 +52,25 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table of a data folder (``<data_dir>/<name>.parquet``)."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread ``df`` over every core when it arrives in fewer splits than the
+    cluster has cores.
+
+    A Parquet row group or a whole-file JSON document is one split, so a
+    small table written as one row group is scanned, and its JSON parsed,
+    by a single task.  Below the default parallelism the rows are
+    redistributed round-robin before the expensive per-row work; an input
+    that is already split widely, as any large table is, is left alone and
+    costs no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def read_fact_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A large input table, spread over the cluster when it has few splits."""
+    return spread(read_table(spark, data_dir, name))
