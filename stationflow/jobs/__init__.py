@@ -63,4 +63,7 @@ REFERENCE_JOBS = {
     "enrich_with_elevation": tables.enrich_with_elevation,
     "availability_by_elevation": tables.availability_by_elevation,
     "dag_snapshots_to_series": snapshots.dag_snapshots_to_series,
+    "empty_spells": reports.empty_spells,
+    "zone_totals_10min": reports.zone_totals_10min,
+    "ebike_share_daily": reports.ebike_share_daily,
 }

@@ -839,3 +839,44 @@ FROM filled f LEFT JOIN station_info i ON i.station_id = f.station_id"""
 )
 
 REFERENCE_SQL["dag_snapshots_to_series"] = DAG_SNAPSHOTS_TO_SERIES_SQL
+
+# ---------------------------------------------------------------------------
+# Further reports.
+
+EMPTY_SPELLS_SQL = (
+    _WITH_SERIES
+    + """,
+empty AS (
+  SELECT station_id, bucket_ts,
+    CAST(epoch(bucket_ts) / 600 AS BIGINT)
+      - row_number() OVER (PARTITION BY station_id ORDER BY bucket_ts) AS run
+  FROM filled WHERE mechanical + ebike = 0
+)
+SELECT station_id, min(bucket_ts) AS spell_start, max(bucket_ts) AS spell_end, count(*) AS buckets
+FROM empty GROUP BY station_id, run"""
+)
+
+ZONE_TOTALS_10MIN_SQL = (
+    _WITH
+    + """
+SELECT regexp_extract(source_file, '^([^/]*)/', 1) AS zone, bucket_ts, count(*) AS readings,
+  count(DISTINCT station_id) AS stations, avg(mechanical + ebike) AS bikes_avg
+FROM staged WHERE station_id IS NOT NULL AND bucket_ts IS NOT NULL
+GROUP BY ALL"""
+)
+
+EBIKE_SHARE_DAILY_SQL = (
+    _WITH_SERIES
+    + """
+SELECT station_id, CAST(bucket_ts AS DATE) AS day, count(*) AS buckets,
+  sum(ebike) / nullif(sum(mechanical + ebike), 0) AS ebike_share
+FROM filled WHERE mechanical + ebike IS NOT NULL GROUP BY ALL"""
+)
+
+REFERENCE_SQL.update(
+    {
+        "empty_spells": EMPTY_SPELLS_SQL,
+        "zone_totals_10min": ZONE_TOTALS_10MIN_SQL,
+        "ebike_share_daily": EBIKE_SHARE_DAILY_SQL,
+    }
+)

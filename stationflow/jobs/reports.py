@@ -251,3 +251,52 @@ def approx_profile_bands(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("_q")[0].cast("double").alias("bikes_p10"),
         F.col("_q")[1].cast("double").alias("bikes_p90"),
     )
+
+
+def empty_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of consecutive 10-minute buckets in which a station's filled
+    series shows no bike at all (mechanical + ebike exactly 0): start, end
+    and length of each run.
+
+    Gaps and islands: among a station's empty buckets, consecutive ones
+    share ``bucket index - row number``.  The window sorts one station's
+    empty buckets, bounded by its time span, not by its readings.
+    """
+    s = _series(spark, data_dir).where(_bikes() == 0)
+    w = Window.partitionBy("station_id").orderBy("bucket_ts")
+    run = (F.unix_seconds("bucket_ts") / 600).cast("bigint") - F.row_number().over(w)
+    return (
+        s.withColumn("_run", run)
+        .groupBy("station_id", "_run")
+        .agg(
+            F.min("bucket_ts").alias("spell_start"),
+            F.max("bucket_ts").alias("spell_end"),
+            F.count(F.lit(1)).alias("buckets"),
+        )
+        .drop("_run")
+    )
+
+
+def zone_totals_10min(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed zone (the landed file's folder) and 10-minute bucket: staged
+    readings, distinct reporting stations and mean bikes."""
+    use_utc(spark)
+    staged = staging.stage_status(
+        read_fact_table(spark, data_dir, "status_readings"), keep=["source_file"]
+    ).where(F.col("station_id").isNotNull() & F.col("bucket_ts").isNotNull())
+    zone = F.regexp_extract("source_file", r"^([^/]*)/", 1)
+    return staged.groupBy(zone.alias("zone"), "bucket_ts").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count_distinct("station_id").alias("stations"),
+        F.avg(_bikes()).alias("bikes_avg"),
+    )
+
+
+def ebike_share_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station and day, the share of e-bikes among available bikes over
+    the filled series (null when no bike was available all day)."""
+    s = _series(spark, data_dir).where(_bikes().isNotNull())
+    return s.groupBy("station_id", F.to_date("bucket_ts").alias("day")).agg(
+        F.count(F.lit(1)).alias("buckets"),
+        (F.sum("ebike") / F.nullif(F.sum(_bikes()), F.lit(0.0))).alias("ebike_share"),
+    )

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stationflow.schemas import STATION_STATUS_TABLE_DDL, STATIONS_TABLE_DDL
+
 
 def materialize_view(df: DataFrame, name: str) -> DataFrame:
     """Publish a DataFrame as a temporary view (staging models are views)."""
@@ -46,3 +48,22 @@ def create_table(spark: SparkSession, table: str, ddl: str, location: str | None
 def insert_select(df: DataFrame, table: str) -> None:
     """Append ``df`` to ``table`` by column position; a rerun appends again."""
     df.write.insertInto(table)
+
+
+def scan_external_json(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """Register the JSON-lines files at ``path`` as temporary view ``name``
+    with an inferred schema (for one-off imports; drop it with
+    ``spark.catalog.dropTempView(name)`` after use)."""
+    df = spark.read.json(path)
+    df.createOrReplaceTempView(name)
+    return df
+
+
+def create_tables(spark: SparkSession, database: str, location: str) -> None:
+    """Create ``database`` and, if absent, its typed ``stations`` and
+    ``station_status`` tables (Parquet, under ``location``)."""
+    create_database(spark, database, location)
+    create_table(spark, f"`{database}`.stations", STATIONS_TABLE_DDL, f"{location}/stations")
+    create_table(
+        spark, f"`{database}`.station_status", STATION_STATUS_TABLE_DDL, f"{location}/station_status"
+    )
