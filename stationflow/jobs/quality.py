@@ -107,40 +107,66 @@ def check_name_length(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def data_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per check with its violation count, zero included."""
+    """One row per check with its violation count, zero included.
+
+    The readings are scanned once: a partial aggregation by station and
+    report time counts rows, rows with a null required column and rows the
+    staging drops; duplicate keys, unknown stations and the per-row checks
+    all derive from that aggregate.  Station information is small and
+    scanned once for its own two checks.
+    """
     raw = _raw(spark, data_dir)
     stations = read_table(spark, data_dir, "station_info")
     typed = staging.typed_readings(raw)
-    per_row = typed.agg(
+    per_key = typed.groupBy("station_id", "last_reported").agg(
+        F.count(F.lit(1)).alias("n"),
         F.count_if(_any_null_typed()).alias("null_required"),
         F.count_if(~staging.complete_counts()).alias("rejected_payload"),
     )
-    dup_readings = (
-        q.check_primary_key(raw, ["station_id", "last_reported"])
-        .agg(F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).alias("duplicate_reading_key"))
+    keyed = F.col("station_id").isNotNull() & F.col("last_reported").isNotNull()
+    per_station = per_key.groupBy("station_id").agg(
+        F.sum("n").alias("n"),
+        F.sum("null_required").alias("null_required"),
+        F.sum("rejected_payload").alias("rejected_payload"),
+        F.sum(F.when(keyed & (F.col("n") > 1), F.col("n") - 1).otherwise(0)).alias("dup"),
     )
-    dup_stations = (
-        stations.groupBy("station_id")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("duplicate_station_key"))
+    known = stations.select("station_id").distinct().withColumn("known", F.lit(True))
+    readings = per_station.join(known, "station_id", "left").agg(
+        F.coalesce(F.sum("null_required"), F.lit(0)).alias("null_required"),
+        F.coalesce(F.sum("dup"), F.lit(0)).alias("duplicate_reading_key"),
+        F.coalesce(
+            F.sum(F.when(F.col("station_id").isNotNull() & F.col("known").isNull(), F.col("n"))),
+            F.lit(0),
+        ).alias("unknown_station"),
+        F.coalesce(F.sum("rejected_payload"), F.lit(0)).alias("rejected_payload"),
     )
-    unknown = q.check_foreign_key(raw, stations, "station_id").agg(
-        F.coalesce(F.sum("readings"), F.lit(0)).alias("unknown_station")
-    )
-    long_names = stations.agg(
-        F.count_if(F.char_length("name") > NAME_LIMIT).alias("long_name")
+    info = (
+        stations.groupBy("station_id")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.count_if(F.char_length("name") > NAME_LIMIT).alias("long"),
+        )
+        .agg(
+            F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("duplicate_station_key"),
+            F.coalesce(F.sum("long"), F.lit(0)).alias("long_name"),
+        )
     )
+    checks = [
+        ("null_required", readings),
+        ("duplicate_reading_key", readings),
+        ("duplicate_station_key", info),
+        ("unknown_station", readings),
+        ("long_name", info),
+        ("rejected_payload", readings),
+    ]
     parts = [
-        per_row.unpivot([], ["null_required", "rejected_payload"], "check_name", "violations"),
-        *[
-            one.unpivot([], one.columns, "check_name", "violations")
-            for one in (dup_readings, dup_stations, unknown, long_names)
-        ],
+        df.select(F.lit(name).alias("check_name"), F.col(name).cast("bigint").alias("violations"))
+        for name, df in checks
     ]
     report = parts[0]
     for part in parts[1:]:
-        report = report.unionByName(part.withColumn("violations", F.col("violations").cast("bigint")))
-    return report.select("check_name", F.col("violations").cast("bigint").alias("violations"))
+        report = report.unionByName(part)
+    return report
 
 
 def _any_null_typed() -> F.Column:

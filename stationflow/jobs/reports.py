@@ -226,7 +226,7 @@ def approx_stations_reporting_daily(spark: SparkSession, data_dir: str) -> DataF
 def approx_availability_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of bikes per station."""
     s = _staged(spark, data_dir).where(F.col("station_id").isNotNull())
-    q = F.percentile_approx(_bikes(), [0.5, 0.9], 10000)
+    q = F.percentile_approx(_bikes(), [0.5, 0.9], 1000)
     return s.groupBy("station_id").agg(F.count(F.lit(1)).alias("readings"), q.alias("_q")).select(
         "station_id",
         "readings",
@@ -241,7 +241,7 @@ def approx_profile_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     s = _series(spark, data_dir).select(
         "station_id", time_of_day("bucket_ts").alias("time_of_day"), _bikes().alias("bikes")
     ).where(F.col("bikes").isNotNull())
-    q = F.percentile_approx("bikes", [0.1, 0.9], 10000)
+    q = F.percentile_approx("bikes", [0.1, 0.9], 1000)
     return s.groupBy("station_id", "time_of_day").agg(
         F.count(F.lit(1)).alias("buckets"), q.alias("_q")
     ).select(
