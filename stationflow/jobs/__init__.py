@@ -66,4 +66,5 @@ REFERENCE_JOBS = {
     "empty_spells": reports.empty_spells,
     "zone_totals_10min": reports.zone_totals_10min,
     "ebike_share_daily": reports.ebike_share_daily,
+    "station_profile_drift": reports.station_profile_drift,
 }

@@ -880,3 +880,31 @@ REFERENCE_SQL.update(
         "ebike_share_daily": EBIKE_SHARE_DAILY_SQL,
     }
 )
+
+STATION_PROFILE_DRIFT_SQL = (
+    _WITH_SERIES
+    + """,
+last_day AS (SELECT CAST(max(bucket_ts) AS DATE) AS end_day FROM filled),
+aged AS (
+  SELECT station_id, strftime(bucket_ts, '%H:%M:%S') AS time_of_day,
+    mechanical + ebike AS bikes,
+    date_diff('day', CAST(bucket_ts AS DATE), end_day) AS age
+  FROM filled, last_day
+  WHERE mechanical + ebike IS NOT NULL
+),
+slots AS (
+  SELECT station_id, time_of_day,
+    avg(bikes) FILTER (WHERE age < 7) AS this_week,
+    avg(bikes) FILTER (WHERE age >= 7) AS last_week
+  FROM aged WHERE age BETWEEN 0 AND 13
+  GROUP BY station_id, time_of_day
+)
+SELECT station_id, count(*) AS slots,
+  avg(this_week) AS this_week_bikes, avg(last_week) AS last_week_bikes,
+  avg(abs(this_week - last_week)) AS mean_abs_change,
+  sqrt(avg((this_week - last_week) * (this_week - last_week))) AS rms_change
+FROM slots WHERE this_week IS NOT NULL AND last_week IS NOT NULL
+GROUP BY station_id"""
+)
+
+REFERENCE_SQL["station_profile_drift"] = STATION_PROFILE_DRIFT_SQL

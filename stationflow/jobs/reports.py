@@ -300,3 +300,56 @@ def ebike_share_daily(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("buckets"),
         (F.sum("ebike") / F.nullif(F.sum(_bikes()), F.lit(0.0))).alias("ebike_share"),
     )
+
+
+def profile_drift(series: DataFrame, end_day, days: int = 7) -> DataFrame:
+    """Per station, how far the latest ``days`` days' typical day moved
+    from the ``days`` days before them.
+
+    The window ending on ``end_day`` (inclusive) is "this week" and the one
+    before it "last week".  For each 10-minute time of day the mean bikes
+    (mechanical + e-bikes) of the filled series is taken in each week; the
+    slots present in both weeks are compared: their count, each week's mean
+    over them, the mean absolute change and the root mean square change.
+    One aggregation per station and slot gives both weeks' means at once,
+    so the series is shuffled once; a station's work is bounded by its
+    144 slots, however many readings it has.
+    """
+    age = F.datediff(F.lit(end_day).cast("date"), F.to_date("bucket_ts"))
+    rows = series.select(
+        "station_id",
+        time_of_day("bucket_ts").alias("time_of_day"),
+        _bikes().alias("bikes"),
+        age.alias("age"),
+    ).where(F.col("bikes").isNotNull() & F.col("age").between(0, 2 * days - 1))
+    slots = rows.groupBy("station_id", "time_of_day").agg(
+        F.avg(F.when(F.col("age") < days, F.col("bikes"))).alias("this_week"),
+        F.avg(F.when(F.col("age") >= days, F.col("bikes"))).alias("last_week"),
+    )
+    change = F.col("this_week") - F.col("last_week")
+    return (
+        slots.where(F.col("this_week").isNotNull() & F.col("last_week").isNotNull())
+        .groupBy("station_id")
+        .agg(
+            F.count(F.lit(1)).alias("slots"),
+            F.avg("this_week").alias("this_week_bikes"),
+            F.avg("last_week").alias("last_week_bikes"),
+            F.avg(F.abs(change)).alias("mean_abs_change"),
+            F.sqrt(F.avg(change * change)).alias("rms_change"),
+        )
+    )
+
+
+def station_profile_drift(
+    spark: SparkSession, data_dir: str, end_day: str | None = None, days: int = 7
+) -> DataFrame:
+    """Stations whose use changed: this week's typical day against last
+    week's, per station.  Weeks end on ``end_day``, by default the day of
+    the latest bucket in the series (one scalar read ahead of the job)."""
+    staged = _staged(spark, data_dir)
+    if end_day is None:
+        latest = staged.where(F.col("station_id").isNotNull()).agg(
+            F.date_format(F.max("bucket_ts"), "yyyy-MM-dd").alias("day")
+        )
+        end_day = latest.first()["day"] or "1970-01-01"
+    return profile_drift(marts.station_series(staged), end_day, days)
