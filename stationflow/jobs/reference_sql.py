@@ -212,7 +212,7 @@ _PLAIN = (
     "ELSE CAST({x} AS VARCHAR) || '.0' END"
 )
 
-DAILY_PROFILE_TAIL = f"""
+SERIES_AND_PROFILE_CTES = """
 series AS (
   SELECT f.station_id, i.name, i.lat, i.lon, f.bucket_ts, f.mechanical, f.ebike, f.docks
   FROM filled f LEFT JOIN station_info i ON i.station_id = f.station_id
@@ -221,7 +221,9 @@ profile AS (
   SELECT station_id, name, lat, lon, strftime(bucket_ts, '%H:%M:%S') AS time_of_day,
     avg(mechanical) AS mechanical_avg, avg(ebike) AS ebike_avg, avg(docks) AS docks_avg
   FROM series GROUP BY ALL
-)
+)"""
+
+DAILY_PROFILE_TAIL = SERIES_AND_PROFILE_CTES + f"""
 SELECT station_id, name, lat, lon, time_of_day, mechanical_avg, ebike_avg, docks_avg,
   CAST(substr(time_of_day, 1, 2) AS BIGINT) AS hour,
   CAST(strptime('2025-03-17 ' || time_of_day, '%Y-%m-%d %H:%M:%S') AS TIMESTAMP) AS display_ts,
@@ -908,3 +910,15 @@ GROUP BY station_id"""
 )
 
 REFERENCE_SQL["station_profile_drift"] = STATION_PROFILE_DRIFT_SQL
+
+REFRESH_MARTS_SQL = (
+    _WITH_SERIES
+    + ","
+    + SERIES_AND_PROFILE_CTES
+    + """
+SELECT 'availability_series' AS table_name, count(*) AS row_count FROM series
+UNION ALL
+SELECT 'daily_profile' AS table_name, count(*) AS row_count FROM profile"""
+)
+
+REFERENCE_SQL["refresh_marts"] = REFRESH_MARTS_SQL
