@@ -76,6 +76,7 @@ JOBS = {
                 "empty_spells",
                 "zone_totals_10min",
                 "ebike_share_daily",
+                "station_profile_drift",
             ],
         ),
         (

@@ -54,9 +54,8 @@ def payload_elements(payload: ColumnOrName) -> Column:
 
 
 # The feed's usual payload, ``[{"mechanical": m}, {"ebike": e}]``, with or
-# without a space after each colon and comma and with plain JSON integers;
-# group 1 is m and group 2 is e.
-_JSON_INTEGER = r"(-?(?:0|[1-9][0-9]*))"
+# without a space after each colon and comma and with plain JSON integers.
+_JSON_INTEGER = r"-?(?:0|[1-9][0-9]*)"
 FEED_PAYLOAD = (
     r'^\[\{"mechanical": ?' + _JSON_INTEGER + r'\}, ?\{"ebike": ?' + _JSON_INTEGER + r"\}\]\z"
 )
@@ -70,16 +69,20 @@ def payload_count(payload: ColumnOrName, position: int, key: str) -> Column:
     or malformed payload yields null rather than a count from the wrong slot.
     Elements beyond the ones read are ignored.
 
-    Payloads of the feed's usual shape are read with one anchored pattern,
-    about twice as fast as the JSON parser; every other payload goes through
-    the parser.  Both give the same count for a payload of the usual shape.
+    Payloads of the feed's usual shape are recognised by one anchored
+    pattern and their counts cut out with plain string functions, several
+    times faster than the JSON parser; every other payload goes through the
+    parser.  Both give the same count for a payload of the usual shape.
     """
     p = _col(payload)
     element = F.get(payload_elements(p), position)
     parsed = whole_number(F.get_json_object(element, f"$.{key}"))
     if position < len(FEED_KEYS) and FEED_KEYS[position] == key:
-        text = F.regexp_extract(p, FEED_PAYLOAD, position + 1)
-        return F.when(text != "", whole_number(text)).otherwise(parsed)
+        # In a payload of the usual shape the count is the text between the
+        # last colon and the closing brace of element ``position``.
+        upto_element = F.substring_index(p, "}", position + 1)
+        text = F.trim(F.substring_index(upto_element, ":", -1))
+        return F.when(p.rlike(FEED_PAYLOAD), whole_number(text)).otherwise(parsed)
     return parsed
 
 
