@@ -100,12 +100,25 @@ def kmeans_fixed_point(
             for i, row in zip(missing, far):
                 means[i] = list(row["features"])
         updated = [means[i] for i in range(len(centres))]
-        if updated == centres:
-            return assigned.select("station_id", "cluster", "distance")
+        if not missing and _moved(centres, updated) <= CONVERGED:
+            # The centres are their members' means (up to summation order),
+            # so assigning to them once more is the fixed point.
+            return assign(profiles, updated).select("station_id", "cluster", "distance")
         centres = updated
     return assign(profiles, centres).select("station_id", "cluster", "distance")
 
 
+# Largest centre coordinate change, relative to the coordinate, below which
+# Lloyd's iteration has stopped: only the order of floating-point sums differs.
+CONVERGED = 1e-12
+
+
+def _moved(old: list[list[float]], new: list[list[float]]) -> float:
+    return max(
+        abs(a - b) / max(1.0, abs(a)) for oc, nc in zip(old, new) for a, b in zip(oc, nc)
+    )
+
+
 # ---------------------------------------------------------------------------
 # Forecast and empty probability.
 
@@ -206,8 +219,7 @@ def fit_empty_model(
     network = train.agg(F.avg("empty")).first()[0] or 0.0
     slot_empty = slot_means(train, "empty", "slot_empty")
     pairs = _ahead(train, "empty", horizon_seconds).where(F.col("target").isNotNull())
-    capped = F.least(F.col("bikes"), F.lit(float(cap)))
-    trans = pairs.groupBy(capped.alias("level")).agg(F.avg("target").alias("trans"))
+    trans = pairs.groupBy(_level(cap).alias("level")).agg(F.avg("target").alias("trans"))
     feats = _empty_features(pairs, share, slot_empty, trans, network, horizon_seconds, cap)
     steps = [i / (grid - 1) for i in range(grid)]
     combos = [(a, c) for a in steps for c in steps if a + c <= 1.0 + 1e-9]
@@ -225,10 +237,16 @@ def _blend(a: float, c: float) -> Column:
     return a * F.col("f_trans") + c * F.col("f_slot") + (1.0 - a - c) * F.col("f_share")
 
 
+def _level(cap: int) -> Column:
+    """Whole bikes at t, capped: at most ``cap + 1`` values (and null)."""
+    return F.floor(F.least(F.col("bikes"), F.lit(float(cap)))).cast("bigint")
+
+
 def _empty_features(rows, share, slot_empty, trans, network, horizon_seconds, cap):
-    capped = F.least(F.col("bikes"), F.lit(float(cap)))
-    keyed = rows.withColumn("level", capped)
-    with_share = keyed.join(share, "station_id", "left").join(trans, "level", "left")
+    keyed = rows.withColumn("level", _level(cap))
+    # The transition table has at most cap + 2 rows, so it is broadcast; a
+    # shuffled join on so few keys would put every row of a level in one task.
+    with_share = keyed.join(share, "station_id", "left").join(F.broadcast(trans), "level", "left")
     with_slot = _with_slot(with_share, slot_empty, "slot_empty", horizon_seconds, "slot_next")
     base = F.coalesce(F.col("share"), F.lit(float(network)))
     return with_slot.withColumns(
