@@ -24,9 +24,14 @@ def station_bucket(buckets: int = SERIES_BUCKETS) -> F.Column:
 
 
 def write_series_buckets(series: DataFrame, path: str, buckets: int = SERIES_BUCKETS) -> None:
-    """Write (or replace buckets of) the series table partitioned by bucket."""
+    """Write (or replace buckets of) the series table partitioned by bucket.
+
+    Rows are rebalanced on the bucket first, so each bucket folder gets
+    files in proportion to its size rather than one from every task.
+    """
     (
         series.withColumn("station_bucket", station_bucket(buckets))
+        .hint("rebalance", "station_bucket")
         .sortWithinPartitions("station_bucket", "station_id", "bucket_ts")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -90,3 +90,35 @@ STATION_STATUS_COLUMNS = [
     "is_renting",
     "is_returning",
 ]
+
+# The input tables, as Parquet.  Reading with a declared schema skips a
+# footer-reading job per scan and fails fast on a table of another shape.
+INPUT_TABLES = {
+    "status_readings": T.StructType(
+        [
+            T.StructField("record_id", T.StringType()),
+            *RAW_STATUS_FIELDS.fields,
+            T.StructField("source_file", T.StringType()),
+            T.StructField("loaded_at", T.TimestampType()),
+        ]
+    ),
+    "status_snapshots": T.StructType(
+        [
+            T.StructField("source_file", T.StringType()),
+            T.StructField("fetched_at", T.TimestampType()),
+            T.StructField("body", T.StringType()),
+        ]
+    ),
+    "station_info": T.StructType(
+        [*STATION_FIELDS.fields, T.StructField("loaded_at", T.TimestampType())]
+    ),
+    "elevation_points": T.StructType(
+        [
+            T.StructField("point_id", T.LongType()),
+            T.StructField("lat", T.DoubleType()),
+            T.StructField("lon", T.DoubleType()),
+            T.StructField("elevation_m", T.DoubleType()),
+            T.StructField("source", T.StringType()),
+        ]
+    ),
+}

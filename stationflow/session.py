@@ -6,6 +6,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stationflow.schemas import INPUT_TABLES
+
 UTC = "UTC"
 
 
@@ -50,8 +52,11 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One input table of a data folder (``<data_dir>/<name>.parquet``)."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """One input table of a data folder (``<data_dir>/<name>.parquet``),
+    read with its declared schema when it is one of the known inputs."""
+    schema = INPUT_TABLES.get(name)
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(table_path(data_dir, name))
 
 
 def spread(df: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from stationflow import MEASURES
 from stationflow.functions import payload_count
 from stationflow.operators.sessions import gap_sessions
 from stationflow.plans import marts, staging
-from stationflow.schemas import RAW_STATUS_FIELDS
+from stationflow.schemas import INPUT_TABLES, RAW_STATUS_FIELDS
 from stationflow.session import use_utc
 from stationflow.sources import snapshots as snap
 from stationflow.sources.tables import read_back
@@ -365,11 +365,4 @@ def stream_refresh_marts(
 
 def _raw_table_schema() -> T.StructType:
     """The raw status table: the eight feed fields plus load columns."""
-    return T.StructType(
-        [
-            T.StructField("record_id", T.StringType()),
-            *RAW_STATUS_FIELDS.fields,
-            T.StructField("source_file", T.StringType()),
-            T.StructField("loaded_at", T.TimestampType()),
-        ]
-    )
+    return INPUT_TABLES["status_readings"]

@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from stationflow.jobs import quality, series, snapshots, tables
-from stationflow.session import read_table
+from stationflow.plans import staging
+from stationflow.session import read_fact_table, read_table
 from stationflow.sources import snapshots as snap
 
 
@@ -114,3 +115,16 @@ def test_quarantine_and_staged_lanes_partition_the_input(spark, sf):
     assert quarantine.count() + staged.count() == raw.count()
     assert quarantine.join(staged, "record_id").count() == 0
     assert staged.where(F.col("station_id").isNull() | F.col("reported_at").isNull()).count() == 0
+
+
+def test_compaction_writes_few_files_per_date(spark, data_root, scratch_dir):
+    # The readings are spread over every core before staging, so without
+    # rebalancing each task would leave a file in every date folder.
+    d = f"{data_root}/sf0.01"
+    staged = staging.stage_status(read_fact_table(spark, d, "status_readings"))
+    path = tables.compact_staged(staged, f"{scratch_dir}/staged")
+    folders = glob.glob(f"{path}/reading_date=*")
+    assert folders
+    for folder in folders:
+        assert len(glob.glob(f"{folder}/*.parquet")) <= 2, folder
+    assert spark.read.parquet(path).count() == staged.count()
