@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stationflow.operators import learning
 from stationflow.operators.timeseries import bucket_average
 from stationflow.plans import marts, staging
-from stationflow.session import read_fact_table, read_table, shared_dir, use_utc
+from stationflow.session import read_fact_table, shared_dir, use_utc
 
 log = logging.getLogger("stationflow")
 
