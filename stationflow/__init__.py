@@ -18,7 +18,9 @@ Layout:
 * ``streaming``  Structured Streaming versions of the ingest and marts
 """
 
-__all__ = ["MEASURES", "STEP_SECONDS"]
+__all__ = ["MEASURES", "OUTAGE_GAP_SECONDS", "STEP_SECONDS"]
 
 MEASURES = ("mechanical", "ebike", "docks")
 STEP_SECONDS = 600
+# Not-renting readings at most this far apart belong to one outage.
+OUTAGE_GAP_SECONDS = 1200

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stationflow import MEASURES
+from stationflow import MEASURES, OUTAGE_GAP_SECONDS
 from stationflow.functions import time_of_day
 from stationflow.operators.dimension import latest_capacity
 from stationflow.operators.sessions import gap_sessions
@@ -15,7 +15,6 @@ from stationflow.plans import marts, staging
 from stationflow.session import read_fact_table, read_table, use_utc
 
 AS_OF_TS = "2025-03-14 08:00:00"
-OUTAGE_GAP_SECONDS = 1200
 
 
 def _staged(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,18 +9,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from stationflow import MEASURES
+from stationflow import MEASURES, OUTAGE_GAP_SECONDS
 from stationflow.functions import payload_count
-from stationflow.operators.sessions import gap_sessions
+from stationflow.operators.sessions import merge_intervals
 from stationflow.plans import marts, staging
 from stationflow.schemas import INPUT_TABLES, RAW_STATUS_FIELDS
 from stationflow.session import use_utc
 from stationflow.sources import snapshots as snap
 from stationflow.sources.tables import read_back
 
-SESSION_BUCKETS = 64
-
-
 # ---------------------------------------------------------------------------
 # Sources and runners.
 
@@ -287,49 +284,56 @@ def read_current_status(spark: SparkSession, out: str) -> DataFrame:
     )
 
 
-def _session_bucket() -> F.Column:
-    return F.pmod(F.xxhash64("station_id"), F.lit(SESSION_BUCKETS))
-
-
 def stream_outage_sessions(
     spark: SparkSession, src: str, out: str, checkpoint: str, poll: str | None = None
 ) -> StreamingQuery:
     """Detect renting outages continuously.
 
-    Each batch's not-renting moments are appended to ``out/down`` and the
-    sessions of every station bucket the batch touches are recomputed from
-    all of that bucket's moments into ``out/sessions``.  A late reading can
-    therefore join or merge sessions already emitted.
+    The sessions are kept as versions: ``out/sessions/batch_id=n`` holds
+    every session after batch ``n``.  Each batch collapses its not-renting
+    readings to one row per station and time and merges them, as points,
+    with the sessions of version ``n - 1`` as intervals, so a late reading
+    joins or merges sessions already emitted.  A batch costs its own rows
+    plus the stored sessions, never the whole reading history, and a
+    replayed batch rewrites the same version from the same inputs.
     """
     use_utc(spark)
 
     def batch(df: DataFrame, batch_id: int) -> None:
         down = _staged_rows(df).where(F.col("is_renting") == F.lit(False))
-        moments = down.groupBy("station_id", "reported_at").agg(F.count(F.lit(1)).alias("n"))
-        moments = moments.withColumn("bucket", _session_bucket()).persist()
-        try:
-            write_batch(moments, f"{out}/down", batch_id, ["bucket"])
-            touched = [r[0] for r in moments.select("bucket").distinct().collect()]
-            if not touched:
-                return
-            history = read_back(spark, f"{out}/down").where(F.col("bucket").isin(touched))
-            sessions = gap_sessions(history, ["bucket", "station_id"], "reported_at", 1200, weight="n")
-            (
-                sessions.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("bucket")
-                .parquet(f"{out}/sessions")
-            )
-        finally:
-            moments.unpersist()
+        points = down.groupBy("station_id", "reported_at").agg(
+            F.count(F.lit(1)).cast("bigint").alias("events")
+        ).select(
+            "station_id",
+            F.col("reported_at").alias("session_start"),
+            F.col("reported_at").alias("session_end"),
+            "events",
+        )
+        if batch_id > 0:
+            previous = read_back(spark, _session_version(out, batch_id - 1))
+            points = previous.select(*SESSION_COLUMNS).unionByName(points)
+        sessions = merge_intervals(
+            points, ["station_id"], "session_start", "session_end", "events", OUTAGE_GAP_SECONDS
+        )
+        sessions.write.mode("overwrite").parquet(_session_version(out, batch_id))
 
     stream = table_stream(spark, src, _raw_table_schema())
     return run(for_each_batch(stream, batch), checkpoint, poll)
 
 
+SESSION_COLUMNS = ["station_id", "session_start", "session_end", "events"]
+
+
+def _session_version(out: str, batch_id: int) -> str:
+    return f"{out}/sessions/batch_id={batch_id}"
+
+
 def read_outage_sessions(spark: SparkSession, out: str) -> DataFrame:
-    s = read_back(spark, f"{out}/sessions")
-    return s.select(
+    """The sessions of the latest version."""
+    table = read_back(spark, f"{out}/sessions")
+    last = table.agg(F.max("batch_id")).first()[0]
+    current = table.where(F.col("batch_id") == F.lit(last))
+    return current.select(
         "station_id", "session_start", "session_end", F.col("events").alias("down_readings")
     )
 
