@@ -110,9 +110,12 @@ def hour_of_time(tod: ColumnOrName) -> Column:
     return F.substring(_col(tod), 1, 2).cast("bigint")
 
 
-def anchor_time_of_day(as_of: str, tod: ColumnOrName) -> Column:
-    """The timestamp of time of day ``tod`` on date ``as_of`` (``yyyy-MM-dd``)."""
-    return F.to_timestamp(F.concat(F.lit(as_of), F.lit(" "), _col(tod)), "yyyy-MM-dd HH:mm:ss")
+def anchor_time_of_day(as_of: str | None, tod: ColumnOrName) -> Column:
+    """The timestamp of time of day ``tod`` on date ``as_of`` (``yyyy-MM-dd``),
+    or on the run date (the session's current date) when ``as_of`` is None.
+    Passing the date keeps reruns reproducible."""
+    day = F.lit(as_of) if as_of is not None else F.date_format(F.current_date(), "yyyy-MM-dd")
+    return F.to_timestamp(F.concat(day, F.lit(" "), _col(tod)), "yyyy-MM-dd HH:mm:ss")
 
 
 def plain_decimal(x: ColumnOrName) -> Column:

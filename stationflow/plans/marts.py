@@ -60,7 +60,7 @@ def sort_series(series: DataFrame) -> DataFrame:
     return series.orderBy("station_id", "bucket_ts")
 
 
-def _profile_columns(grouped: DataFrame, as_of: str) -> DataFrame:
+def _profile_columns(grouped: DataFrame, as_of: str | None) -> DataFrame:
     return grouped.select(
         *STATION_ATTRIBUTES,
         "time_of_day",
@@ -79,18 +79,21 @@ def _slot_means(df: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def daily_profile(series: DataFrame, as_of: str) -> DataFrame:
+def daily_profile(series: DataFrame, as_of: str | None = None) -> DataFrame:
     """Each station's typical day from the availability series.
 
     One row per station, name, lat, lon and 10-minute time of day, the mean
     of the series over all days, observed and filled buckets weighing the
     same.  ``hour`` labels the slot, ``display_ts`` anchors it on ``as_of``
-    for charts and ``location`` is ``"lat,lon"`` for maps.
+    (the run date when None) for charts and ``location`` is ``"lat,lon"``
+    for maps.
     """
     return _profile_columns(_slot_means(series, STATION_ATTRIBUTES), as_of)
 
 
-def daily_profile_from_stations(filled: DataFrame, stations: DataFrame, as_of: str) -> DataFrame:
+def daily_profile_from_stations(
+    filled: DataFrame, stations: DataFrame, as_of: str | None = None
+) -> DataFrame:
     """The same typical day, computed before the dimension join.
 
     Repeated dimension rows only repeat a station's series, so averaging per
