@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -272,10 +273,23 @@ def stream_current_status(
     return run(for_each_batch(stream, batch), checkpoint, poll)
 
 
+_VERSION = re.compile(r"/batch_id=(\d+)/")
+
+
+def latest_version(spark: SparkSession, root: str) -> str:
+    """The folder of the newest version (highest batch id) under ``root``.
+
+    Found from the file listing alone, so no version's data is read and the
+    cost does not grow with the rows of older versions.
+    """
+    ids = {int(m.group(1)) for f in read_back(spark, root).inputFiles() if (m := _VERSION.search(f))}
+    if not ids:
+        raise FileNotFoundError(f"no batch_id=<n> versions under {root}")
+    return f"{root.rstrip('/')}/batch_id={max(ids)}"
+
+
 def read_current_status(spark: SparkSession, out: str) -> DataFrame:
-    table = read_back(spark, out)
-    last = table.agg(F.max("batch_id")).first()[0]
-    current = table.where(F.col("batch_id") == F.lit(last))
+    current = read_back(spark, latest_version(spark, out))
     return current.select(
         "station_id",
         "reported_at",
@@ -330,9 +344,7 @@ def _session_version(out: str, batch_id: int) -> str:
 
 def read_outage_sessions(spark: SparkSession, out: str) -> DataFrame:
     """The sessions of the latest version."""
-    table = read_back(spark, f"{out}/sessions")
-    last = table.agg(F.max("batch_id")).first()[0]
-    current = table.where(F.col("batch_id") == F.lit(last))
+    current = read_back(spark, latest_version(spark, f"{out}/sessions"))
     return current.select(
         "station_id", "session_start", "session_end", F.col("events").alias("down_readings")
     )
