@@ -8,6 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from stationflow import MEASURES, OUTAGE_GAP_SECONDS
@@ -168,22 +169,88 @@ def stream_snapshots(
 # Aggregating streams with partial aggregates as state.
 
 
+_DATED_VERSION = re.compile(r"/window_date=(\d{4}-\d{2}-\d{2})/batch_id=(\d+)/")
+
+
+def _dated_versions(spark: SparkSession, out: str, schema: T.StructType, below: int | None = None) -> dict[str, int]:
+    """Per window date, the newest batch id holding that date's state
+    (below ``below`` when given), from the file listing alone."""
+    try:
+        files = spark.read.schema(schema).parquet(out).inputFiles()
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return {}
+        raise
+    latest: dict[str, int] = {}
+    for f in files:
+        m = _DATED_VERSION.search(f)
+        if m and (below is None or int(m.group(2)) < below):
+            latest[m.group(1)] = max(latest.get(m.group(1), -1), int(m.group(2)))
+    return latest
+
+
+def _read_dated(spark: SparkSession, out: str, schema: T.StructType, versions: dict[str, int]) -> DataFrame:
+    paths = [f"{out}/window_date={d}/batch_id={b}" for d, b in sorted(versions.items())]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(schema).option("basePath", out).parquet(*paths)
+    return rows.select(*schema.fieldNames())
+
+
+def merge_dated_state(
+    spark: SparkSession, partial: DataFrame, out: str, batch_id: int, keys: list[str]
+) -> None:
+    """Fold one batch's partial sums into the state at ``out``.
+
+    The state holds, per window date, versions ``window_date=d/batch_id=n``
+    of summed partials keyed by ``keys``.  The batch's rows are added to the
+    newest earlier version of each date they touch and written as that
+    date's version ``batch_id``, so a batch costs its own rows plus the
+    state of its own dates: state work is bounded by event time, yet a late
+    row for an old date is still merged, never dropped.  A replayed batch
+    reads the same earlier versions and rewrites the same version.
+    """
+    schema = partial.schema
+    partial = partial.persist()
+    try:
+        dates = {r[0].isoformat() for r in partial.select("window_date").distinct().collect()}
+        if not dates:
+            return
+        earlier = _dated_versions(spark, out, schema, below=batch_id)
+        previous = _read_dated(spark, out, schema, {d: b for d, b in earlier.items() if d in dates})
+        sums = [c for c in schema.fieldNames() if c not in (*keys, "window_date")]
+        merged = partial.unionByName(previous).groupBy(*keys, "window_date").agg(
+            *[F.sum(c).alias(c) for c in sums]
+        )
+        write_batch(merged, out, batch_id, ["window_date"])
+    finally:
+        partial.unpersist()
+
+
+def read_dated_state(spark: SparkSession, out: str, schema: T.StructType) -> DataFrame:
+    """The newest version of every window date's state."""
+    return _read_dated(spark, out, schema, _dated_versions(spark, out, schema))
+
+
+def _bucket_partials(staged: DataFrame) -> DataFrame:
+    return staged.groupBy("station_id", F.col("bucket_ts").alias("window_start")).agg(
+        *[F.sum(m).alias(f"{m}_sum") for m in MEASURES],
+        *[F.count(m).alias(f"{m}_n") for m in MEASURES],
+        F.count(F.lit(1)).alias("readings"),
+    ).withColumn("window_date", F.to_date("window_start"))
+
+
 def stream_bucket_average(
     spark: SparkSession, src: str, out: str, checkpoint: str, poll: str | None = None
 ) -> StreamingQuery:
     """Arriving raw status rows (Parquet under ``src``) to per-station
-    10-minute partial sums, partitioned by the window's UTC date (event
-    time) and batch.  ``read_bucket_average`` folds them into means."""
+    10-minute sums and counts, kept per event date (see
+    ``merge_dated_state``).  ``read_bucket_average`` turns them into means."""
     use_utc(spark)
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        staged = _staged_rows(df).withColumnRenamed("bucket_ts", "window_start")
-        partial = staged.groupBy("station_id", "window_start").agg(
-            *[F.sum(m).alias(f"{m}_sum") for m in MEASURES],
-            *[F.count(m).alias(f"{m}_n") for m in MEASURES],
-            F.count(F.lit(1)).alias("readings"),
-        ).withColumn("window_date", F.to_date("window_start"))
-        write_batch(partial, out, batch_id, ["window_date"])
+        partial = _bucket_partials(_staged_rows(df))
+        merge_dated_state(spark, partial, out, batch_id, ["station_id", "window_start"])
 
     stream = table_stream(spark, src, _raw_table_schema())
     return run(for_each_batch(stream, batch), checkpoint, poll)
@@ -191,30 +258,34 @@ def stream_bucket_average(
 
 def read_bucket_average(spark: SparkSession, out: str) -> DataFrame:
     use_utc(spark)
-    p = read_back(spark, out)
-    return p.groupBy("station_id", "window_start").agg(
-        *[(F.sum(f"{m}_sum") / F.sum(f"{m}_n")).cast("double").alias(m) for m in MEASURES],
-        F.sum("readings").alias("readings"),
+    schema = _bucket_partials(spark.createDataFrame([], _STAGED_ROW)).schema
+    state = read_dated_state(spark, out, schema)
+    return state.select(
+        "station_id",
+        "window_start",
+        *[(F.col(f"{m}_sum") / F.col(f"{m}_n")).cast("double").alias(m) for m in MEASURES],
+        "readings",
     )
 
 
+def _window_partials(staged: DataFrame) -> DataFrame:
+    return staged.groupBy(F.col("bucket_ts").alias("window_start"), "station_id").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.sum(F.col("mechanical") + F.col("ebike")).alias("bikes_sum"),
+    ).withColumn("window_date", F.to_date("window_start"))
+
+
 def stream_network_window_stats(
     spark: SparkSession, src: str, out: str, checkpoint: str, poll: str | None = None
 ) -> StreamingQuery:
-    """Arriving raw status rows to per-window, per-station partial counts;
-    ``read_network_window_stats`` gives readings, exact distinct stations
-    and mean bikes per 10-minute window."""
+    """Arriving raw status rows to per-window, per-station counts and bike
+    sums, kept per event date; ``read_network_window_stats`` gives readings,
+    exact distinct stations and mean bikes per 10-minute window."""
     use_utc(spark)
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        staged = _staged_rows(df)
-        partial = staged.groupBy(
-            F.col("bucket_ts").alias("window_start"), "station_id"
-        ).agg(
-            F.count(F.lit(1)).alias("readings"),
-            F.sum(F.col("mechanical") + F.col("ebike")).alias("bikes_sum"),
-        ).withColumn("window_date", F.to_date("window_start"))
-        write_batch(partial, out, batch_id, ["window_date"])
+        partial = _window_partials(_staged_rows(df))
+        merge_dated_state(spark, partial, out, batch_id, ["window_start", "station_id"])
 
     stream = table_stream(spark, src, _raw_table_schema())
     return run(for_each_batch(stream, batch), checkpoint, poll)
@@ -222,14 +293,19 @@ def stream_network_window_stats(
 
 def read_network_window_stats(spark: SparkSession, out: str) -> DataFrame:
     use_utc(spark)
-    p = read_back(spark, out)
-    return p.groupBy("window_start").agg(
+    schema = _window_partials(spark.createDataFrame([], _STAGED_ROW)).schema
+    state = read_dated_state(spark, out, schema)
+    return state.groupBy("window_start").agg(
         F.sum("readings").alias("readings"),
-        F.count_distinct("station_id").alias("stations"),
+        F.count(F.lit(1)).alias("stations"),
         (F.sum("bikes_sum") / F.sum("readings")).cast("double").alias("bikes_avg"),
     )
 
 
+# The staged columns the stream aggregates read.
+_STAGED_ROW = "station_id bigint, bucket_ts timestamp, mechanical bigint, ebike bigint, docks bigint"
+
+
 def _latest_moments(staged: DataFrame) -> DataFrame:
     """Per station, its latest report time and the sums and counts of its
     readings at that time."""
