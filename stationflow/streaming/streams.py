@@ -5,10 +5,10 @@ from __future__ import annotations
 import re
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from stationflow import MEASURES, OUTAGE_GAP_SECONDS
@@ -172,15 +172,31 @@ def stream_snapshots(
 _DATED_VERSION = re.compile(r"/window_date=(\d{4}-\d{2}-\d{2})/batch_id=(\d+)/")
 
 
-def _dated_versions(spark: SparkSession, out: str, schema: T.StructType, below: int | None = None) -> dict[str, int]:
-    """Per window date, the newest batch id holding that date's state
-    (below ``below`` when given), from the file listing alone."""
+def _listed_files(spark: SparkSession, path: str, schema: T.StructType) -> list[str]:
+    """Files under ``path`` from the file listing (no data read); none when
+    the folder does not exist yet."""
     try:
-        files = spark.read.schema(schema).parquet(out).inputFiles()
+        return spark.read.schema(schema).parquet(path).inputFiles()
     except AnalysisException as e:
         if e.getCondition() == "PATH_NOT_FOUND":
-            return {}
+            return []
         raise
+
+
+def _dated_versions(
+    spark: SparkSession,
+    out: str,
+    schema: T.StructType,
+    dates: set[str] | None = None,
+    below: int | None = None,
+) -> dict[str, int]:
+    """Per window date, the newest batch id holding that date's state
+    (below ``below`` when given).  With ``dates`` only those dates' folders
+    are listed, so a batch's listing is bounded by the dates it touches."""
+    if dates is None:
+        files = _listed_files(spark, out, schema)
+    else:
+        files = [f for d in sorted(dates) for f in _listed_files(spark, f"{out}/window_date={d}", schema)]
     latest: dict[str, int] = {}
     for f in files:
         m = _DATED_VERSION.search(f)
@@ -189,7 +205,9 @@ def _dated_versions(spark: SparkSession, out: str, schema: T.StructType, below:
     return latest
 
 
-def _read_dated(spark: SparkSession, out: str, schema: T.StructType, versions: dict[str, int]) -> DataFrame:
+def _read_dated(
+    spark: SparkSession, out: str, schema: T.StructType, versions: dict[str, int]
+) -> DataFrame:
     paths = [f"{out}/window_date={d}/batch_id={b}" for d, b in sorted(versions.items())]
     if not paths:
         return spark.createDataFrame([], schema)
@@ -216,8 +234,8 @@ def merge_dated_state(
         dates = {r[0].isoformat() for r in partial.select("window_date").distinct().collect()}
         if not dates:
             return
-        earlier = _dated_versions(spark, out, schema, below=batch_id)
-        previous = _read_dated(spark, out, schema, {d: b for d, b in earlier.items() if d in dates})
+        earlier = _dated_versions(spark, out, schema, dates=dates, below=batch_id)
+        previous = _read_dated(spark, out, schema, earlier)
         sums = [c for c in schema.fieldNames() if c not in (*keys, "window_date")]
         merged = partial.unionByName(previous).groupBy(*keys, "window_date").agg(
             *[F.sum(c).alias(c) for c in sums]
