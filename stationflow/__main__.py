@@ -1,6 +1,6 @@
 """Run one job from the command line and store its result as Parquet.
 
-    python -m stationflow <job> <data_dir> <output_dir> [--master local[*]]
+    python -m stationflow <job> <data_dir> <output_dir> [--master local[*]] [--ui]
 
 ``<job>`` is a name from ``python -m stationflow --list``; ``<data_dir>``
 holds the input tables as ``<name>.parquet``.
@@ -115,6 +115,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("output_dir", nargs="?")
     parser.add_argument("--master", default=None)
     parser.add_argument("--list", action="store_true")
+    parser.add_argument("--ui", action="store_true", help="start Spark's web UI (off by default)")
     args = parser.parse_args(argv)
     if args.list or not args.job:
         print("\n".join(sorted(JOBS)))
@@ -127,7 +128,11 @@ def main(argv: list[str] | None = None) -> int:
     builder = SparkSession.builder.appName(f"stationflow-{args.job}")
     if args.master:
         builder = builder.master(args.master)
-    spark = builder.config("spark.sql.session.timeZone", "UTC").getOrCreate()
+    spark = (
+        builder.config("spark.sql.session.timeZone", "UTC")
+        .config("spark.ui.enabled", "true" if args.ui else "false")
+        .getOrCreate()
+    )
     JOBS[args.job](spark, args.data_dir).write.mode("overwrite").parquet(args.output_dir)
     spark.stop()
     return 0
