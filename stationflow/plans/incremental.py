@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationflow.plans import marts
+from stationflow.plans import marts, staging
 from stationflow.sources.tables import read_back
 
 SERIES_BUCKETS = 64
@@ -47,23 +47,27 @@ def build_series_table(staged: DataFrame, stations: DataFrame, path: str) -> Non
 def refresh_series_table(
     spark: SparkSession,
     path: str,
-    staged: DataFrame,
-    new_staged: DataFrame,
+    readings: DataFrame,
+    new_readings: DataFrame,
     stations: DataFrame,
     buckets: int = SERIES_BUCKETS,
 ) -> list[int]:
-    """Recompute the buckets touched by ``new_staged`` from ``staged`` (all
-    readings, new ones included) and replace them.  Returns the buckets
-    rewritten; the list is at most ``buckets`` long."""
+    """Recompute the buckets touched by ``new_readings`` from ``readings``
+    (raw status lines; all of them, new ones included) and replace them.
+
+    Raw lines are cut to the touched buckets before staging, so only their
+    payloads are parsed.  Returns the buckets rewritten; the list is at
+    most ``buckets`` long.
+    """
     touched = [
         r[0]
-        for r in new_staged.where(F.col("station_id").isNotNull())
+        for r in new_readings.where(F.col("station_id").isNotNull())
         .select(station_bucket(buckets).alias("b"))
         .distinct()
         .collect()
     ]
     if touched:
-        subset = staged.where(station_bucket(buckets).isin(touched))
+        subset = staging.stage_status(readings.where(station_bucket(buckets).isin(touched)))
         write_series_buckets(marts.availability_series(subset, stations), path, buckets)
     return sorted(touched)
 
