@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stationflow import MEASURES, OUTAGE_GAP_SECONDS
-from stationflow.functions import time_of_day
+from stationflow.functions import epoch_to_timestamp, flag_value, time_of_day
 from stationflow.operators.dimension import latest_capacity
 from stationflow.operators.sessions import gap_sessions
 from stationflow.operators.topk import top_k_per_group
@@ -17,9 +17,13 @@ from stationflow.session import read_fact_table, read_table, use_utc
 AS_OF_TS = "2025-03-14 08:00:00"
 
 
-def _staged(spark: SparkSession, data_dir: str) -> DataFrame:
+def _staged(spark: SparkSession, data_dir: str, raw_filter: F.Column | None = None) -> DataFrame:
+    """Staged readings; ``raw_filter`` first cuts the raw lines with a
+    cheap test on their own columns, so that only the lines kept have their
+    payloads parsed (Spark keeps the order of filter conditions)."""
     use_utc(spark)
-    return staging.stage_status(read_fact_table(spark, data_dir, "status_readings"))
+    raw = read_fact_table(spark, data_dir, "status_readings")
+    return staging.stage_status(raw if raw_filter is None else raw.where(raw_filter))
 
 
 def _series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +72,8 @@ def current_station_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def availability_as_of(spark: SparkSession, data_dir: str, as_of_ts: str = AS_OF_TS) -> DataFrame:
     """Each station's availability at ``as_of_ts`` from its latest reading at
     or before it, with the reading's age in seconds."""
-    latest = latest_readings(_staged(spark, data_dir), upto=as_of_ts)
+    upto = epoch_to_timestamp(F.col("last_reported").cast("bigint")) <= F.to_timestamp(F.lit(as_of_ts))
+    latest = latest_readings(_staged(spark, data_dir, upto), upto=as_of_ts)
     age = F.unix_seconds(F.to_timestamp(F.lit(as_of_ts))) - F.unix_seconds("reported_at")
     return latest.select("station_id", "reported_at", *MEASURES, age.alias("age_s"))
 
@@ -170,8 +175,12 @@ def down_readings(staged: DataFrame) -> DataFrame:
 def outage_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Periods when a station stopped renting: not-renting readings at most
     20 minutes apart form one session."""
+    not_renting = flag_value("is_renting") == F.lit(False)
     sessions = gap_sessions(
-        down_readings(_staged(spark, data_dir)), ["station_id"], "reported_at", OUTAGE_GAP_SECONDS
+        down_readings(_staged(spark, data_dir, not_renting)),
+        ["station_id"],
+        "reported_at",
+        OUTAGE_GAP_SECONDS,
     )
     return sessions.select(
         "station_id", "session_start", "session_end", F.col("events").alias("down_readings")

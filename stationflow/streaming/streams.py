@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from stationflow import MEASURES, OUTAGE_GAP_SECONDS
-from stationflow.functions import payload_count
+from stationflow.functions import flag_value, payload_count
 from stationflow.operators.sessions import merge_intervals
 from stationflow.plans import marts, staging
 from stationflow.schemas import INPUT_TABLES, RAW_STATUS_FIELDS
@@ -408,7 +408,8 @@ def stream_outage_sessions(
     use_utc(spark)
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        down = _staged_rows(df).where(F.col("is_renting") == F.lit(False))
+        # Not-renting lines are picked out before staging parses payloads.
+        down = _staged_rows(df.where(flag_value("is_renting") == F.lit(False)))
         points = down.groupBy("station_id", "reported_at").agg(
             F.count(F.lit(1)).cast("bigint").alias("events")
         ).select(
