@@ -64,11 +64,12 @@ def spread(df: DataFrame) -> DataFrame:
     cluster has cores.
 
     A Parquet row group or a whole-file JSON document is one split, so a
-    small table written as one row group is scanned, and its JSON parsed,
-    by a single task.  Below the default parallelism the rows are
-    redistributed round-robin before the expensive per-row work; an input
-    that is already split widely, as any large table is, is left alone and
-    costs no shuffle.
+    small table written as one row group is scanned by a single task.
+    Below the default parallelism the rows are redistributed round-robin,
+    so the projections and aggregations after the scan use every core
+    (filters are still evaluated below the redistribution, where Catalyst
+    pushes them).  An input that is already split widely, as any large
+    table is, is left alone and costs no shuffle.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
