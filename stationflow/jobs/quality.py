@@ -112,8 +112,8 @@ def data_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     The readings are scanned once: a partial aggregation by station and
     report time counts rows, rows with a null required column and rows the
     staging drops; duplicate keys, unknown stations and the per-row checks
-    all derive from that aggregate.  Station information is small and
-    scanned once for its own two checks.
+    all derive from that aggregate.  Station information is small; it is
+    read for its station ids and for its own two checks.
     """
     raw = _raw(spark, data_dir)
     stations = read_table(spark, data_dir, "station_info")
@@ -151,22 +151,18 @@ def data_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
             F.coalesce(F.sum("long"), F.lit(0)).alias("long_name"),
         )
     )
-    checks = [
-        ("null_required", readings),
-        ("duplicate_reading_key", readings),
-        ("duplicate_station_key", info),
-        ("unknown_station", readings),
-        ("long_name", info),
-        ("rejected_payload", readings),
-    ]
-    parts = [
-        df.select(F.lit(name).alias("check_name"), F.col(name).cast("bigint").alias("violations"))
-        for name, df in checks
-    ]
-    report = parts[0]
-    for part in parts[1:]:
-        report = report.unionByName(part)
-    return report
+    # Each side is one aggregate row turned into one row per check, so each
+    # table is scanned once (a union of per-check selections would prune
+    # each branch differently and scan the readings once per check).
+    reading_checks = ["null_required", "duplicate_reading_key", "unknown_station", "rejected_payload"]
+    info_checks = ["duplicate_station_key", "long_name"]
+    return _check_rows(readings, reading_checks).unionByName(_check_rows(info, info_checks))
+
+
+def _check_rows(totals: DataFrame, names: list[str]) -> DataFrame:
+    """A one-row DataFrame of violation counts as one row per check."""
+    counts = totals.select(*[F.col(n).cast("bigint").alias(n) for n in names])
+    return counts.unpivot([], names, "check_name", "violations")
 
 
 def _any_null_typed() -> F.Column:

@@ -61,3 +61,11 @@ def test_profile_joins_after_aggregating(spark, data_root):
     join_line = next(i for i, l in enumerate(tree.splitlines()) if "Join" in l)
     agg_lines = [i for i, l in enumerate(tree.splitlines()) if "HashAggregate" in l]
     assert any(i > join_line for i in agg_lines)
+
+
+def test_quality_summary_scans_the_readings_once(spark, data_root):
+    from stationflow.jobs.quality import data_quality_summary
+
+    plan = _plan(data_quality_summary(spark, f"{data_root}/sf0.01"))
+    # Each scan's details name its location once.
+    assert len([l for l in plan.splitlines() if "status_readings.parquet" in l]) == 1
