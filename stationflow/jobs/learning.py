@@ -33,8 +33,13 @@ def cluster_station_profiles(spark: SparkSession, data_dir: str, k: int = 8) ->
 
 
 def _observed_bikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observed bikes per station and bucket, checkpointed once to the
+    shared folder: fitting and scoring read them in several passes and
+    joins, which would otherwise each re-read and re-parse the readings."""
+    shared_dir(spark)
     b = bucket_average(_staged(spark, data_dir), count_col=None)
-    return b.select("station_id", "bucket_ts", (F.col("mechanical") + F.col("ebike")).alias("bikes"))
+    bikes = b.select("station_id", "bucket_ts", (F.col("mechanical") + F.col("ebike")).alias("bikes"))
+    return bikes.checkpoint()
 
 
 def forecast_bikes_next_hour(spark: SparkSession, data_dir: str) -> DataFrame:
