@@ -336,11 +336,17 @@ def _latest_moments(staged: DataFrame) -> DataFrame:
 
 
 def _latest_of(moments: DataFrame) -> DataFrame:
-    """Keep each station's latest moment, summing rows that share it."""
-    latest_ts = moments.groupBy("station_id").agg(F.max("reported_at").alias("reported_at"))
-    at_latest = moments.join(latest_ts, ["station_id", "reported_at"], "left_semi")
+    """Keep each station's latest moment, summing rows that share it.
+
+    Two aggregations in a row, per moment and then per station with
+    ``max_by``, so the input is read once and never joined to itself.
+    """
     sums = [c for c in moments.columns if c not in ("station_id", "reported_at")]
-    return at_latest.groupBy("station_id", "reported_at").agg(*[F.sum(c).alias(c) for c in sums])
+    per_moment = moments.groupBy("station_id", "reported_at").agg(*[F.sum(c).alias(c) for c in sums])
+    latest = per_moment.groupBy("station_id").agg(
+        F.max_by(F.struct("reported_at", *sums), F.col("reported_at")).alias("_m")
+    )
+    return latest.select("station_id", *[F.col(f"_m.{c}").alias(c) for c in ["reported_at", *sums]])
 
 
 def stream_current_status(
