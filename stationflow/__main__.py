@@ -77,6 +77,7 @@ JOBS = {
                 "zone_totals_10min",
                 "ebike_share_daily",
                 "station_profile_drift",
+                "rebalancing_cells",
             ],
         ),
         (

@@ -68,4 +68,5 @@ REFERENCE_JOBS = {
     "ebike_share_daily": reports.ebike_share_daily,
     "station_profile_drift": reports.station_profile_drift,
     "refresh_marts": series.refresh_marts,
+    "rebalancing_cells": reports.rebalancing_cells,
 }

@@ -922,3 +922,36 @@ SELECT 'daily_profile' AS table_name, count(*) AS row_count FROM profile"""
 )
 
 REFERENCE_SQL["refresh_marts"] = REFRESH_MARTS_SQL
+
+REBALANCING_CELLS_SQL = (
+    _WITH_SERIES
+    + """,
+slots AS (
+  SELECT station_id, strftime(bucket_ts, '%H:%M:%S') AS time_of_day,
+    avg(CASE WHEN mechanical + ebike IS NOT NULL THEN CAST(mechanical + ebike = 0 AS DOUBLE) END) AS empty_share,
+    avg(CASE WHEN docks IS NOT NULL THEN CAST(docks = 0 AS DOUBLE) END) AS full_share
+  FROM filled GROUP BY ALL
+),
+position AS (
+  SELECT station_id, arg_max({'lat': lat, 'lon': lon}, {'t': loaded_at, 'a': lat, 'o': lon}) AS p
+  FROM station_info WHERE lat IS NOT NULL AND lon IS NOT NULL GROUP BY station_id
+),
+cells AS (
+  SELECT station_id,
+    round(CAST(CAST(p.lat AS VARCHAR) AS DECIMAL(38, 18)), 2) AS cell_lat,
+    round(CAST(CAST(p.lon AS VARCHAR) AS DECIMAL(38, 18)), 2) AS cell_lon
+  FROM position
+),
+per_cell AS (
+  SELECT cell_lat, cell_lon, time_of_day, count(*) AS stations,
+    count(*) FILTER (WHERE empty_share > 0.5) AS empty_stations,
+    count(*) FILTER (WHERE full_share > 0.5) AS full_stations
+  FROM slots JOIN cells USING (station_id)
+  GROUP BY ALL
+)
+SELECT CAST(cell_lat AS DOUBLE) AS cell_lat, CAST(cell_lon AS DOUBLE) AS cell_lon, time_of_day,
+  stations, empty_stations, full_stations
+FROM per_cell WHERE empty_stations > 0 AND full_stations > 0"""
+)
+
+REFERENCE_SQL["rebalancing_cells"] = REBALANCING_CELLS_SQL

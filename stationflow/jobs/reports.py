@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from stationflow import MEASURES, OUTAGE_GAP_SECONDS
 from stationflow.functions import epoch_to_timestamp, flag_value, time_of_day
 from stationflow.operators.dimension import latest_capacity
+from stationflow.operators.elevation import grid_cell
 from stationflow.operators.sessions import gap_sessions
 from stationflow.operators.topk import top_k_per_group
 from stationflow.plans import marts, staging
@@ -361,3 +362,48 @@ def station_profile_drift(
         )
         end_day = latest.first()["day"] or "1970-01-01"
     return profile_drift(marts.station_series(staged), end_day, days)
+
+
+def rebalancing_cells(spark: SparkSession, data_dir: str, places: int = 2) -> DataFrame:
+    """Where bikes could be moved: per coordinate cell and time of day, how
+    many stations are usually empty and how many usually full, for cells
+    holding both at once.
+
+    A station is usually empty at a time of day when its filled series has
+    no bike in more than half of that slot's buckets, and usually full when
+    it has no free dock in more than half.  Its cell is its latest
+    coordinates from station information rounded to ``places`` decimals
+    (about a kilometre).  Counts per cell, never station pairs, so a dense
+    cell adds no rows; a station's work is bounded by its 144 slots.
+    """
+    s = _series(spark, data_dir)
+    slots = s.groupBy("station_id", time_of_day("bucket_ts").alias("time_of_day")).agg(
+        F.avg(F.when(_bikes().isNotNull(), (_bikes() == 0).cast("double"))).alias("empty_share"),
+        F.avg(F.when(F.col("docks").isNotNull(), (F.col("docks") == 0).cast("double"))).alias(
+            "full_share"
+        ),
+    )
+    located = read_table(spark, data_dir, "station_info").where(
+        F.col("lat").isNotNull() & F.col("lon").isNotNull()
+    )
+    position = located.groupBy("station_id").agg(
+        F.max_by(F.struct("lat", "lon"), F.struct("loaded_at", "lat", "lon")).alias("_p")
+    )
+    cells = position.select(
+        "station_id",
+        grid_cell("_p.lat", places).alias("cell_lat"),
+        grid_cell("_p.lon", places).alias("cell_lon"),
+    )
+    per_cell = slots.join(cells, "station_id").groupBy("cell_lat", "cell_lon", "time_of_day").agg(
+        F.count(F.lit(1)).alias("stations"),
+        F.count_if(F.col("empty_share") > 0.5).alias("empty_stations"),
+        F.count_if(F.col("full_share") > 0.5).alias("full_stations"),
+    )
+    return per_cell.where((F.col("empty_stations") > 0) & (F.col("full_stations") > 0)).select(
+        F.col("cell_lat").cast("double").alias("cell_lat"),
+        F.col("cell_lon").cast("double").alias("cell_lon"),
+        "time_of_day",
+        "stations",
+        "empty_stations",
+        "full_stations",
+    )
