@@ -162,7 +162,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     placed = placed.join(placed.groupBy("component").agg(blocks), "component").select(
         F.col("node").alias("doc_id"), "component", "blocks", F.pmod(F.xxhash64("node"), "blocks").alias("block")
     )
-    sets = texts.join(placed, "doc_id").mapInArrow(
+    # The clusters grow with the documents, so they are never held in memory whole.
+    sets = texts.join(placed.hint("merge"), "doc_id").mapInArrow(
         _sets, f"doc_id {kind}, component {kind}, blocks long, block long, shingles binary"
     )
     met = sets.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
