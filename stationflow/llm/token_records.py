@@ -21,6 +21,7 @@ import struct
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +36,7 @@ from stationflow.llm.common import BATCH_ROWS, small_batches, stored
 from stationflow.session import read_table, run_dir
 
 END_ID = 2
-#: Distinct words whose ids a task remembers before it starts anew.
+#: Distinct words whose ids a Python worker keeps at once, twice over.
 _REMEMBERED = 500_000
 _HEAD, _CHECK, _DOC = struct.Struct("<Q"), struct.Struct("<I"), struct.Struct("<Bq")
 
@@ -75,23 +76,35 @@ def unpack_document(payload: bytes) -> tuple[int | None, np.ndarray]:
 
 
 class WordIds(dict):
-    """Token ids, as bytes, of words; each distinct word is encoded once.
+    """Token ids, as bytes, of words; a word is encoded when it is first met.
 
     Right for tokenizers that encode words apart by white space one by one,
-    such as BPE with word ends.
+    such as BPE with word ends.  Of the words met before the last time the
+    table was full, those in use since then stay.
     """
 
-    def __init__(self, tokenizer: Tokenizer, dtype: str):
-        self.tokenizer, self.dtype = tokenizer, dtype
+    def __init__(self, model: str):
+        self.tokenizer, self.older = Tokenizer.from_str(model), {}
+        self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
 
     def __missing__(self, word: bytes) -> bytes:
+        coded = self.older.get(word)
+        if coded is None:
+            ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
+            coded = np.array(ids, f"<u{self.width}").tobytes()
         if len(self) >= _REMEMBERED:
+            self.older = dict(self)
             self.clear()
-        ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
-        coded = self[word] = np.array(ids, self.dtype).tobytes()
+        self[word] = coded
         return coded
 
 
+@lru_cache(maxsize=1)
+def word_ids(model: str) -> WordIds:
+    """The table of a tokenizer, shared by all tasks of a Python worker."""
+    return WordIds(model)
+
+
 def write_records(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text", end_id: int = END_ID) -> DataFrame:
     """Encode whole texts and write them in ascending order of id.
 
@@ -108,9 +121,8 @@ def write_records(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
     folder = run_dir(spark, "token_records")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(model)
-        width = 2 if max(tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else 4
-        ids, end = WordIds(tokenizer, f"<u{width}"), end_id.to_bytes(width, "little")
+        ids = word_ids(model)
+        width, end = ids.width, end_id.to_bytes(ids.width, "little")
         system, at = fs.FileSystem.from_uri(folder)
         system.create_dir(at)
         name = uuid.uuid4().hex
