@@ -53,6 +53,14 @@ def row_key(docs: DataFrame, id_col: str):
     return F.coalesce(F.col(id_col), F.xxhash64(*(F.col(f"`{c}`") for c in docs.columns)))
 
 
+def unused_name(docs: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``docs`` has it."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def text_bytes(column: pa.Array) -> list[bytes]:
     """Whole texts as UTF-8 bytes with A-Z lower-cased; null is empty."""
     return [(x or b"").lower() for x in column.cast(pa.binary()).to_pylist()]

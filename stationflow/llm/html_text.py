@@ -99,6 +99,8 @@ def build_tree(html: str) -> Element:
             continue
         tag = token[2].lower()
         if token[1]:
+            if tag == "p" and not names[tag]:
+                stack[-1].children.append(Element(tag))  # a stray one still breaks the line
             if names[tag]:
                 inner = next((d for d in range(len(stack) - 1, 0, -1) if stack[d].tag == tag or stack[d].tag in _WALLS and tag not in ENDS and tag not in _WALLS), 0)
                 if inner and stack[inner].tag == tag:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from stationflow.llm.common import row_key, stored
+from stationflow.llm.common import row_key, stored, unused_name
 from stationflow.session import read_table
 
 WEIGHTS = (5.0, 2.0, 1.0)
@@ -115,10 +115,10 @@ def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     Rows that repeat an id count once; a row without an id goes by its contents.
     """
-    keyed = docs.withColumn("_key", row_key(docs, id_col)).dropDuplicates(["_key"])
-    plan = plan_mix(keyed, "_key", text_col, source_col, **settings)
-    uses = plan.select(F.col("doc_id").alias("_key"), F.explode("uses").alias("_use"))
-    return keyed.join(uses, "_key").orderBy("_use.position", "_key").select(*docs.columns)
+    key, use = unused_name(docs, "row_key"), unused_name(docs, "use_of_row")
+    keyed = docs.withColumn(key, row_key(docs, id_col)).dropDuplicates([key])
+    uses = plan_mix(keyed, key, text_col, source_col, **settings).select(F.col("doc_id").alias(key), F.explode("uses").alias(use))
+    return keyed.join(uses, key).orderBy(F.col(use)["position"], key).select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationflow.llm.common import mixed, row_key, small_batches, stored, text_bytes, word_hashes
+from stationflow.llm.common import mixed, row_key, small_batches, stored, text_bytes, unused_name, word_hashes
 from stationflow.llm.components import connected_components
 from stationflow.session import read_table
 
@@ -185,11 +185,11 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     Rows that repeat an id count once; a row without an id goes by its contents.
     """
-    key = row_key(docs, id_col)
+    key, name = row_key(docs, id_col), unused_name(docs, "row_key")
     kept = near_duplicates(docs.select(key.alias("key"), text_col), "key", text_col).where("kept")
     return (
-        docs.withColumn("_key", key).join(kept.select(F.col("doc_id").alias("_key")), "_key", "left_semi")
-        .dropDuplicates(["_key"]).select(*docs.columns)
+        docs.withColumn(name, key).join(kept.select(F.col("doc_id").alias(name)), name, "left_semi")
+        .dropDuplicates([name]).select(*docs.columns)
     )
 
 

@@ -200,6 +200,20 @@ def classify(docs: DataFrame, model: QualityModel, text_col: str = "text", thres
     return docs.select(*kept).mapInArrow(score, schema)
 
 
+def drop_poor_texts(docs: DataFrame, model: QualityModel, text_col: str = "text", threshold: float = THRESHOLD) -> DataFrame:
+    """``docs`` without the rows whose text scores below ``threshold``."""
+    small_batches(docs.sparkSession)
+    shared = docs.sparkSession.sparkContext.broadcast(model)  # DIMENSIONS numbers
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codes = WordCodes()
+        for batch in batches:
+            texts = [ngram_indicators(x or b"", codes) for x in batch[text_col].cast(pa.binary()).to_pylist()]
+            yield batch.filter(pa.array(shared.value.score(texts) >= threshold))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """A quality score for every document, learned from four fifths of the
     labelled ones; the rest are marked ``held_out``."""
