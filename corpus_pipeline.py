@@ -24,7 +24,7 @@ from stationflow.session import read_table
 def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose text the classifier, learned from the labelled ones, accepts."""
     model = quality.train(docs, read_table(spark, data_dir, "labels"))
-    return quality.classify(docs, model).where("predicted = 1").select(*docs.columns)
+    return quality.drop_poor_texts(docs, model)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
