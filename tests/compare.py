@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("status_readings", "status_snapshots", "station_info", "elevation_points")
+TABLES = ("status_readings", "status_snapshots", "station_info", "elevation_points", "documents")
 
 
 def duck_connection(data_dir: str) -> duckdb.DuckDBPyConnection:
