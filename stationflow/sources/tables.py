@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from stationflow.schemas import STATION_STATUS_TABLE_DDL, STATIONS_TABLE_DDL
 
@@ -35,6 +37,16 @@ def read_back(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: StructType | str, form: str = "parquet") -> DataFrame:
+    """The table at ``path``; without rows when nothing was written yet."""
+    try:
+        return spark.read.schema(schema).format(form).load(path)
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return spark.createDataFrame([], schema)
+        raise
+
+
 def create_database(spark: SparkSession, database: str, location: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
 

@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -13,17 +11,22 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from stationflow import MEASURES, OUTAGE_GAP_SECONDS
 from stationflow.functions import flag_value, payload_count
-from stationflow.operators.sessions import merge_intervals
+from stationflow.operators.sessions import gap_sessions, merge_intervals
 from stationflow.plans import marts, staging
 from stationflow.schemas import INPUT_TABLES, RAW_STATUS_FIELDS
 from stationflow.session import use_utc
 from stationflow.sources import snapshots as snap
-from stationflow.sources.tables import read_back
+from stationflow.sources.tables import read_back, read_or_empty
 
 # ---------------------------------------------------------------------------
 # Sources and runners.
 
 
+#: Files are taken whatever their age: copies may keep old file times, and
+#: Spark otherwise passes over files a week older than the newest one seen.
+ANY_AGE = "36500d"
+
+
 def status_file_stream(
     spark: SparkSession, path: str, glob: str = "*.jsonl", max_files: int | None = None
 ) -> DataFrame:
@@ -32,6 +35,7 @@ def status_file_stream(
     the file's path relative to ``path``."""
     reader = (
         spark.readStream.schema(RAW_STATUS_FIELDS)
+        .option("maxFileAge", ANY_AGE)
         .option("pathGlobFilter", glob)
         .option("recursiveFileLookup", "true")
     )
@@ -45,7 +49,9 @@ def table_stream(
     spark: SparkSession, path: str, schema, max_files: int | None = None
 ) -> DataFrame:
     """Parquet files of a table as they arrive under ``path`` (any depth)."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+    reader = (
+        spark.readStream.schema(schema).option("recursiveFileLookup", "true").option("maxFileAge", ANY_AGE)
+    )
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(path)
@@ -55,19 +61,17 @@ def snapshot_stream(
     spark: SparkSession, path: str, glob: str = "*.json", max_files: int | None = None
 ) -> DataFrame:
     """Snapshot document files as they arrive: ``source_file`` and ``body``,
-    one row per file."""
+    one row per file, empty files included."""
     reader = (
-        spark.readStream.option("wholetext", "true")
+        spark.readStream.format("binaryFile")
+        .schema(snap.BINARY_FILE_SCHEMA)
         .option("pathGlobFilter", glob)
         .option("recursiveFileLookup", "true")
+        .option("maxFileAge", ANY_AGE)
     )
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    df = reader.text(path)
-    return df.select(
-        snap.relative_name(F.col("_metadata.file_path"), path).alias("source_file"),
-        F.col("value").alias("body"),
-    )
+    return snap.document_files(reader.load(path), path)
 
 
 def run(writer: DataStreamWriter, checkpoint: str, poll: str | None = None) -> StreamingQuery:
@@ -167,87 +171,17 @@ def stream_snapshots(
 
 # ---------------------------------------------------------------------------
 # Aggregating streams with partial aggregates as state.
+#
+# A batch appends what it contributes, under its batch id, and the partial
+# results of all batches are combined on read.  So a batch costs its own rows
+# only, however many came before it, late rows are merged like any others, and
+# a replayed batch replaces its own part.
 
 
-_DATED_VERSION = re.compile(r"/window_date=(\d{4}-\d{2}-\d{2})/batch_id=(\d+)/")
-
-
-def _listed_files(spark: SparkSession, path: str, schema: T.StructType) -> list[str]:
-    """Files under ``path`` from the file listing (no data read); none when
-    the folder does not exist yet."""
-    try:
-        return spark.read.schema(schema).parquet(path).inputFiles()
-    except AnalysisException as e:
-        if e.getCondition() == "PATH_NOT_FOUND":
-            return []
-        raise
-
-
-def _dated_versions(
-    spark: SparkSession,
-    out: str,
-    schema: T.StructType,
-    dates: set[str] | None = None,
-    below: int | None = None,
-) -> dict[str, int]:
-    """Per window date, the newest batch id holding that date's state
-    (below ``below`` when given).  With ``dates`` only those dates' folders
-    are listed, so a batch's listing is bounded by the dates it touches."""
-    if dates is None:
-        files = _listed_files(spark, out, schema)
-    else:
-        files = [f for d in sorted(dates) for f in _listed_files(spark, f"{out}/window_date={d}", schema)]
-    latest: dict[str, int] = {}
-    for f in files:
-        m = _DATED_VERSION.search(f)
-        if m and (below is None or int(m.group(2)) < below):
-            latest[m.group(1)] = max(latest.get(m.group(1), -1), int(m.group(2)))
-    return latest
-
-
-def _read_dated(
-    spark: SparkSession, out: str, schema: T.StructType, versions: dict[str, int]
-) -> DataFrame:
-    paths = [f"{out}/window_date={d}/batch_id={b}" for d, b in sorted(versions.items())]
-    if not paths:
-        return spark.createDataFrame([], schema)
-    rows = spark.read.schema(schema).option("basePath", out).parquet(*paths)
-    return rows.select(*schema.fieldNames())
-
-
-def merge_dated_state(
-    spark: SparkSession, partial: DataFrame, out: str, batch_id: int, keys: list[str]
-) -> None:
-    """Fold one batch's partial sums into the state at ``out``.
-
-    The state holds, per window date, versions ``window_date=d/batch_id=n``
-    of summed partials keyed by ``keys``.  The batch's rows are added to the
-    newest earlier version of each date they touch and written as that
-    date's version ``batch_id``, so a batch costs its own rows plus the
-    state of its own dates: state work is bounded by event time, yet a late
-    row for an old date is still merged, never dropped.  A replayed batch
-    reads the same earlier versions and rewrites the same version.
-    """
-    schema = partial.schema
-    partial = partial.persist()
-    try:
-        dates = {r[0].isoformat() for r in partial.select("window_date").distinct().collect()}
-        if not dates:
-            return
-        earlier = _dated_versions(spark, out, schema, dates=dates, below=batch_id)
-        previous = _read_dated(spark, out, schema, earlier)
-        sums = [c for c in schema.fieldNames() if c not in (*keys, "window_date")]
-        merged = partial.unionByName(previous).groupBy(*keys, "window_date").agg(
-            *[F.sum(c).alias(c) for c in sums]
-        )
-        write_batch(merged, out, batch_id, ["window_date"])
-    finally:
-        partial.unpersist()
-
-
-def read_dated_state(spark: SparkSession, out: str, schema: T.StructType) -> DataFrame:
-    """The newest version of every window date's state."""
-    return _read_dated(spark, out, schema, _dated_versions(spark, out, schema))
+def read_summed(spark: SparkSession, out: str, schema: T.StructType, keys: list[str]) -> DataFrame:
+    """The batches' partial sums at ``out``, added up per ``keys``."""
+    sums = [c for c in schema.fieldNames() if c not in keys]
+    return read_or_empty(spark, out, schema).groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums])
 
 
 def _bucket_partials(staged: DataFrame) -> DataFrame:
@@ -255,20 +189,19 @@ def _bucket_partials(staged: DataFrame) -> DataFrame:
         *[F.sum(m).alias(f"{m}_sum") for m in MEASURES],
         *[F.count(m).alias(f"{m}_n") for m in MEASURES],
         F.count(F.lit(1)).alias("readings"),
-    ).withColumn("window_date", F.to_date("window_start"))
+    )
 
 
 def stream_bucket_average(
     spark: SparkSession, src: str, out: str, checkpoint: str, poll: str | None = None
 ) -> StreamingQuery:
     """Arriving raw status rows (Parquet under ``src``) to per-station
-    10-minute sums and counts, kept per event date (see
-    ``merge_dated_state``).  ``read_bucket_average`` turns them into means."""
+    10-minute sums and counts of each batch.  ``read_bucket_average`` turns
+    them into means."""
     use_utc(spark)
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        partial = _bucket_partials(_staged_rows(df))
-        merge_dated_state(spark, partial, out, batch_id, ["station_id", "window_start"])
+        write_batch(_bucket_partials(_staged_rows(df)), out, batch_id)
 
     stream = table_stream(spark, src, _raw_table_schema())
     return run(for_each_batch(stream, batch), checkpoint, poll)
@@ -277,7 +210,7 @@ def stream_bucket_average(
 def read_bucket_average(spark: SparkSession, out: str) -> DataFrame:
     use_utc(spark)
     schema = _bucket_partials(spark.createDataFrame([], _STAGED_ROW)).schema
-    state = read_dated_state(spark, out, schema)
+    state = read_summed(spark, out, schema, ["station_id", "window_start"])
     return state.select(
         "station_id",
         "window_start",
@@ -290,20 +223,19 @@ def _window_partials(staged: DataFrame) -> DataFrame:
     return staged.groupBy(F.col("bucket_ts").alias("window_start"), "station_id").agg(
         F.count(F.lit(1)).alias("readings"),
         F.sum(F.col("mechanical") + F.col("ebike")).alias("bikes_sum"),
-    ).withColumn("window_date", F.to_date("window_start"))
+    )
 
 
 def stream_network_window_stats(
     spark: SparkSession, src: str, out: str, checkpoint: str, poll: str | None = None
 ) -> StreamingQuery:
     """Arriving raw status rows to per-window, per-station counts and bike
-    sums, kept per event date; ``read_network_window_stats`` gives readings,
+    sums of each batch; ``read_network_window_stats`` gives readings,
     exact distinct stations and mean bikes per 10-minute window."""
     use_utc(spark)
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        partial = _window_partials(_staged_rows(df))
-        merge_dated_state(spark, partial, out, batch_id, ["window_start", "station_id"])
+        write_batch(_window_partials(_staged_rows(df)), out, batch_id)
 
     stream = table_stream(spark, src, _raw_table_schema())
     return run(for_each_batch(stream, batch), checkpoint, poll)
@@ -312,7 +244,7 @@ def stream_network_window_stats(
 def read_network_window_stats(spark: SparkSession, out: str) -> DataFrame:
     use_utc(spark)
     schema = _window_partials(spark.createDataFrame([], _STAGED_ROW)).schema
-    state = read_dated_state(spark, out, schema)
+    state = read_summed(spark, out, schema, ["window_start", "station_id"])
     return state.groupBy("window_start").agg(
         F.sum("readings").alias("readings"),
         F.count(F.lit(1)).alias("stations"),
@@ -321,7 +253,7 @@ def read_network_window_stats(spark: SparkSession, out: str) -> DataFrame:
 
 
 # The staged columns the stream aggregates read.
-_STAGED_ROW = "station_id bigint, bucket_ts timestamp, mechanical bigint, ebike bigint, docks bigint"
+_STAGED_ROW = "station_id bigint, reported_at timestamp, bucket_ts timestamp, mechanical bigint, ebike bigint, docks bigint"
 
 
 def _latest_moments(staged: DataFrame) -> DataFrame:
@@ -355,42 +287,35 @@ def stream_current_status(
     """Keep a current-status table, one row per station, up to date from the
     arriving raw rows by upserting each station's newest reading.
 
-    Version ``n`` of the table is version ``n - 1`` merged with batch ``n``;
-    a replayed batch rebuilds the same version.  Older readings never
-    replace newer ones; more readings at the current time merge into its
-    sums.  The table is as large as the station list, not the history.
+    The table is rewritten in one of two places in turn: batch ``n`` merges
+    its readings into what batch ``n - 1`` left in the other place, so a
+    replayed batch starts from the same table.  Older readings never replace
+    newer ones; more readings at the current time merge into its sums.  The
+    table is as large as the station list, not the history.
     """
     use_utc(spark)
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        fresh = _latest_moments(_staged_rows(df))
-        if batch_id > 0:
-            previous = read_back(spark, out).where(F.col("batch_id") == batch_id - 1).drop("batch_id")
-            fresh = _latest_of(previous.unionByName(fresh))
-        write_batch(fresh, out, batch_id)
+        previous = _current_table(spark, out, (batch_id - 1) % 2).where(F.col("batch_id") == batch_id - 1)
+        current = _latest_of(previous.drop("batch_id").unionByName(_latest_moments(_staged_rows(df))))
+        current.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
+            f"{out}/table-{batch_id % 2}"
+        )
 
     stream = table_stream(spark, src, _raw_table_schema())
     return run(for_each_batch(stream, batch), checkpoint, poll)
 
 
-_VERSION = re.compile(r"/batch_id=(\d+)/")
-
-
-def latest_version(spark: SparkSession, root: str) -> str:
-    """The folder of the newest version (highest batch id) under ``root``.
-
-    Found from the file listing alone, so no version's data is read and the
-    cost does not grow with the rows of older versions.
-    """
-    ids = {int(m.group(1)) for f in read_back(spark, root).inputFiles() if (m := _VERSION.search(f))}
-    if not ids:
-        raise FileNotFoundError(f"no batch_id=<n> versions under {root}")
-    return f"{root.rstrip('/')}/batch_id={max(ids)}"
+def _current_table(spark: SparkSession, out: str, place: int) -> DataFrame:
+    schema = _latest_moments(spark.createDataFrame([], _STAGED_ROW)).schema.add("batch_id", "long")
+    return read_or_empty(spark, f"{out}/table-{place}", schema)
 
 
 def read_current_status(spark: SparkSession, out: str) -> DataFrame:
-    current = read_back(spark, latest_version(spark, out))
-    return current.select(
+    """The table as the latest batch left it."""
+    both = _current_table(spark, out, 0).unionByName(_current_table(spark, out, 1))
+    latest = both.agg(F.max("batch_id")).first()[0]
+    return both.where(F.col("batch_id").eqNullSafe(F.lit(latest))).select(
         "station_id",
         "reported_at",
         *[(F.col(f"{m}_sum") / F.col(f"{m}_n")).cast("double").alias(m) for m in MEASURES],
@@ -403,52 +328,32 @@ def stream_outage_sessions(
 ) -> StreamingQuery:
     """Detect renting outages continuously.
 
-    The sessions are kept as versions: ``out/sessions/batch_id=n`` holds
-    every session after batch ``n``.  Each batch collapses its not-renting
-    readings to one row per station and time and merges them, as points,
-    with the sessions of version ``n - 1`` as intervals, so a late reading
-    joins or merges sessions already emitted.  A batch costs its own rows
-    plus the stored sessions, never the whole reading history, and a
-    replayed batch rewrites the same version from the same inputs.
+    Each batch appends the sessions that its own not-renting readings form.
+    ``read_outage_sessions`` merges them: a session is an interval, and
+    merging intervals gives the same sessions as all readings together, so a
+    late reading joins or connects sessions found earlier.
     """
     use_utc(spark)
 
     def batch(df: DataFrame, batch_id: int) -> None:
         # Not-renting lines are picked out before staging parses payloads.
         down = _staged_rows(df.where(flag_value("is_renting") == F.lit(False)))
-        points = down.groupBy("station_id", "reported_at").agg(
-            F.count(F.lit(1)).cast("bigint").alias("events")
-        ).select(
-            "station_id",
-            F.col("reported_at").alias("session_start"),
-            F.col("reported_at").alias("session_end"),
-            "events",
-        )
-        if batch_id > 0:
-            previous = read_back(spark, _session_version(out, batch_id - 1))
-            points = previous.select(*SESSION_COLUMNS).unionByName(points)
-        sessions = merge_intervals(
-            points, ["station_id"], "session_start", "session_end", "events", OUTAGE_GAP_SECONDS
-        )
-        sessions.write.mode("overwrite").parquet(_session_version(out, batch_id))
+        write_batch(gap_sessions(down, ["station_id"], "reported_at", OUTAGE_GAP_SECONDS), out, batch_id)
 
     stream = table_stream(spark, src, _raw_table_schema())
     return run(for_each_batch(stream, batch), checkpoint, poll)
 
 
-SESSION_COLUMNS = ["station_id", "session_start", "session_end", "events"]
-
-
-def _session_version(out: str, batch_id: int) -> str:
-    return f"{out}/sessions/batch_id={batch_id}"
+_SESSIONS = "station_id bigint, session_start timestamp, session_end timestamp, events bigint"
 
 
 def read_outage_sessions(spark: SparkSession, out: str) -> DataFrame:
-    """The sessions of the latest version."""
-    current = read_back(spark, latest_version(spark, f"{out}/sessions"))
-    return current.select(
-        "station_id", "session_start", "session_end", F.col("events").alias("down_readings")
+    """The sessions over all batches so far."""
+    found = read_or_empty(spark, out, _SESSIONS)
+    merged = merge_intervals(
+        found, ["station_id"], "session_start", "session_end", "events", OUTAGE_GAP_SECONDS
     )
+    return merged.withColumnRenamed("events", "down_readings")
 
 
 def stream_refresh_marts(

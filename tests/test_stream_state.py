@@ -1,48 +1,108 @@
-"""Per-date stream state: each batch rewrites only the dates it touches,
-late rows for an old date are merged, and replaying a batch changes
-nothing."""
+"""Streams over arriving files: nothing is skipped for its age, empty
+batches do no harm, and restarts and replays change nothing."""
 
 import datetime as dt
-import glob
+import json
+import os
+import time
 
+import pytest
 from pyspark.sql import functions as F
 
-from stationflow.streaming.streams import merge_dated_state, read_dated_state
+from stationflow.schemas import INPUT_TABLES
+from stationflow.streaming import streams
 
-SCHEMA = "k bigint, window_start timestamp, total bigint, n bigint, window_date date"
+FIELDS = INPUT_TABLES["status_readings"]
+PAYLOAD = '[{"mechanical": 3}, {"ebike": 2}]'
 
 
-def _batch(spark, rows):
-    data = [(k, ts, v, 1, ts.date()) for k, ts, v in rows]
-    return spark.createDataFrame(data, SCHEMA)
+def readings(spark, *times, station=1, payload=PAYLOAD, renting="true"):
+    """Raw rows made up for these tests, one per epoch second."""
+    rows = [(f"r{t}", station, t, 5, 7, payload, "true", renting, "true", "zone-000/f.jsonl", dt.datetime(2025, 3, 6)) for t in times]
+    names = ["record_id", "station_id", "last_reported", "num_bikes_available", "num_docks_available", "num_bikes_available_types",
+             "is_installed", "is_renting", "is_returning", "source_file", "loaded_at"]
+    df = spark.createDataFrame(rows, "record_id string, station_id long, last_reported long, num_bikes_available long, num_docks_available long,"
+                               " num_bikes_available_types string, is_installed string, is_renting string, is_returning string, source_file string, loaded_at timestamp")
+    return df.select(*[F.col(f.name) for f in FIELDS.fields if f.name in names])
 
 
-def _state(spark, out):
-    schema = spark.createDataFrame([], SCHEMA).schema
-    rows = read_dated_state(spark, out, schema).collect()
-    return sorted((r.k, r.window_start, r.total, r.n) for r in rows)
+def age(folder, days):
+    for root, _, files in os.walk(folder):
+        for name in files:
+            then = time.time() - days * 86_400
+            os.utime(os.path.join(root, name), (then, then))
 
 
-def test_batches_merge_per_date_and_replay_is_idempotent(spark, scratch_dir):
-    out = f"{scratch_dir}/state"
-    d1, d2, d3 = dt.datetime(2025, 3, 6, 8), dt.datetime(2025, 3, 7, 8), dt.datetime(2025, 3, 8, 8)
-    merge_dated_state(spark, _batch(spark, [(1, d1, 5), (1, d1, 7), (2, d2, 1)]), out, 0, ["k", "window_start"])
-    late = _batch(spark, [(1, d1, 3), (3, d3, 4)])  # a late row for the first date, and a new date
-    merge_dated_state(spark, late, out, 1, ["k", "window_start"])
-    merge_dated_state(spark, late, out, 1, ["k", "window_start"])  # the same batch replayed
+def test_old_table_files_are_read(spark, scratch_dir):
+    src, out, cp = (f"{scratch_dir}/{x}" for x in ("src", "out", "cp"))
+    readings(spark, 1_000).write.parquet(f"{src}/a")
+    streams.stream_bucket_average(spark, src, out, cp)
+    readings(spark, 2_000).write.parquet(f"{src}/b")
+    age(f"{src}/b", 30)
+    readings(spark, 3_000, 3_001).write.parquet(f"{src}/c")
+    streams.stream_bucket_average(spark, src, out, cp)
+    found = streams.read_bucket_average(spark, out).collect()
+    assert sorted(r.readings for r in found) == [1, 1, 2]
 
-    assert _state(spark, out) == [(1, d1, 15, 3), (2, d2, 1, 1), (3, d3, 4, 1)]
-    assert glob.glob(f"{out}/window_date=2025-03-07/batch_id=*") == [f"{out}/window_date=2025-03-07/batch_id=0"]
-    assert sorted(glob.glob(f"{out}/window_date=2025-03-06/batch_id=*")) == [
-        f"{out}/window_date=2025-03-06/batch_id=0",
-        f"{out}/window_date=2025-03-06/batch_id=1",
-    ]
 
+def test_old_landed_files_and_documents_are_read(spark, scratch_dir):
+    def put(name, text, days=0):
+        path = f"{scratch_dir}/src/zone-000/{name}"
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w") as file:
+            file.write(text)
+        then = time.time() - days * 86_400
+        os.utime(path, (then, then))
 
-def test_empty_batch_leaves_state_alone(spark, scratch_dir):
-    out = f"{scratch_dir}/state"
-    d1 = dt.datetime(2025, 3, 6, 8)
-    merge_dated_state(spark, _batch(spark, []), out, 0, ["k", "window_start"])
-    merge_dated_state(spark, _batch(spark, [(1, d1, 2)]), out, 1, ["k", "window_start"])
-    merge_dated_state(spark, _batch(spark, []).where(F.lit(False)), out, 2, ["k", "window_start"])
-    assert _state(spark, out) == [(1, d1, 2, 1)]
+    # Made-up documents: readable ones, an empty one and one cut short.
+    document = lambda t: json.dumps({"lastUpdatedOther": t, "data": {"stations": [{"station_id": 1}]}})
+    src, table, out = f"{scratch_dir}/src", f"{scratch_dir}/table", f"{scratch_dir}/out"
+    put("a.jsonl", '{"station_id": 1}\n')
+    put("a.json", document(100))
+    for wave in range(2):
+        streams.load_status_files(spark, src, table, f"{scratch_dir}/cp1")
+        streams.stream_snapshots(spark, src, out, f"{scratch_dir}/cp2", poll=None)
+        if not wave:
+            put("b.jsonl", '{"station_id": 2}\n', 30)
+            put("c.jsonl", '{"station_id": 3}\n')
+            put("b.json", document(200), 30)
+            put("c.json", "")
+            put("d.json", document(300)[:40])
+    assert sorted(r.station_id for r in spark.read.parquet(table).collect()) == [1, 2, 3]
+    assert sorted(r.last_reported for r in spark.read.parquet(f"{out}/readings").collect()) == [100, 200]
+    counts = spark.read.parquet(f"{out}/documents").agg(F.sum("readable"), F.sum("unreadable")).first()
+    assert tuple(counts) == (2, 2)
+
+
+@pytest.mark.parametrize(
+    ("start", "read"),
+    [
+        (streams.stream_current_status, streams.read_current_status),
+        (streams.stream_bucket_average, streams.read_bucket_average),
+        (streams.stream_network_window_stats, streams.read_network_window_stats),
+        (streams.stream_outage_sessions, streams.read_outage_sessions),
+    ],
+)
+def test_a_first_batch_without_usable_rows(spark, scratch_dir, start, read):
+    src, out, cp = (f"{scratch_dir}/{x}" for x in ("src", "out", "cp"))
+    readings(spark, 1_000, payload=None, renting="false").write.parquet(f"{src}/a")
+    start(spark, src, out, cp)
+    assert read(spark, out).count() == 0
+    readings(spark, 2_000, renting="false").write.parquet(f"{src}/b")
+    start(spark, src, out, cp)
+    start(spark, src, out, cp)
+    assert read(spark, out).count() == 1
+
+
+def test_late_readings_join_sessions_and_keep_the_current_status(spark, scratch_dir):
+    src = f"{scratch_dir}/src"
+    # The last wave lies between the first two and connects them.
+    for wave, times in enumerate([(10_000,), (12_000, 12_100), (11_000,)]):
+        readings(spark, *times, renting="false").write.parquet(f"{src}/{wave}")
+        streams.stream_outage_sessions(spark, src, f"{scratch_dir}/s", f"{scratch_dir}/cp1")
+        streams.stream_current_status(spark, src, f"{scratch_dir}/c", f"{scratch_dir}/cp2")
+    session = streams.read_outage_sessions(spark, f"{scratch_dir}/s").collect()
+    assert [(r.session_start.timestamp(), r.session_end.timestamp(), r.down_readings) for r in session] == [(10_000, 12_100, 4)]
+    current = streams.read_current_status(spark, f"{scratch_dir}/c").collect()
+    assert [(r.reported_at.timestamp(), r.readings) for r in current] == [(12_100, 1)]
+    assert sorted(x for x in os.listdir(f"{scratch_dir}/c")) == ["table-0", "table-1"]
