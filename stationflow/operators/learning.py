@@ -61,7 +61,7 @@ def assign(profiles: DataFrame, centres: list[list[float]]) -> DataFrame:
     )
 
 
-def _centroids(assigned: DataFrame, k: int) -> dict[int, list[float]]:
+def _centroids(assigned: DataFrame) -> dict[int, list[float]]:
     exploded = assigned.select("cluster", F.posexplode("features").alias("pos", "v"))
     means = exploded.groupBy("cluster", "pos").agg(F.avg("v").alias("v"))
     rows = means.groupBy("cluster").agg(
@@ -70,12 +70,10 @@ def _centroids(assigned: DataFrame, k: int) -> dict[int, list[float]]:
     return {r["cluster"]: [e["v"] for e in r["c"]] for r in rows}
 
 
-def kmeans_fixed_point(
-    profiles: DataFrame, k: int, seed: int = 7, max_rounds: int = 200
-) -> DataFrame:
-    """Cluster profile vectors into ``k`` groups (or fewer stations' worth)
-    and return ``station_id, cluster, distance`` at a fixed point of Lloyd's
-    iteration: every centroid is its members' mean and no profile is
+def kmeans_fixed_point(profiles: DataFrame, k: int, seed: int = 7) -> DataFrame:
+    """Cluster profile vectors into ``k`` groups (or as many as there are
+    stations) and return ``station_id, cluster, distance`` at a fixed point of
+    Lloyd's iteration: every centroid is its members' mean and no profile is
     strictly nearer another centroid.
 
     MLlib's k-means|| gives the starting centroids; Lloyd rounds then run
@@ -84,28 +82,41 @@ def kmeans_fixed_point(
     checkpointed by the caller, so no round re-reads its lineage.  An empty
     cluster is re-seeded with the profile farthest from its centroid.
     """
-    n = profiles.count()
-    if n == 0:
-        return profiles.select("station_id", F.lit(0).cast("bigint").alias("cluster"), F.lit(0.0).alias("distance"))
-    k = min(k, n)
-    vectors = profiles.select(array_to_vector("features").alias("features"))
-    model = KMeans(k=k, seed=seed, maxIter=50, tol=0.0).fit(vectors)
+    distinct = profiles.select("features").distinct()
+    few = [list(r[0]) for r in distinct.limit(k + 1).collect()]
+    if len(few) <= k:
+        return _share_out(profiles, sorted(few), k)
+    model = KMeans(k=k, seed=seed, maxIter=50, tol=0.0).fit(distinct.select(array_to_vector("features").alias("features")))
     centres = [list(map(float, c)) for c in model.clusterCenters()]
-    for _ in range(max_rounds):
+    least = math.inf
+    while True:
         assigned = assign(profiles, centres)
-        means = _centroids(assigned, len(centres))
-        missing = [i for i in range(len(centres)) if i not in means]
-        if missing:
-            far = assigned.orderBy(F.desc("distance")).limit(len(missing)).collect()
-            for i, row in zip(missing, far):
-                means[i] = list(row["features"])
-        updated = [means[i] for i in range(len(centres))]
-        if not missing and _moved(centres, updated) <= CONVERGED:
-            # The centres are their members' means (up to summation order),
-            # so assigning to them once more is the fixed point.
+        means, spread = _centroids(assigned), assigned.agg(F.sum(F.col("distance") ** 2)).first()[0]
+        updated = [means[i] for i in sorted(means)]
+        if len(updated) < k:
+            far = assigned.groupBy("features").agg(F.max("distance").alias("distance")).orderBy(F.desc("distance"), "features")
+            centres = updated + [list(r["features"]) for r in far.limit(k - len(updated)).collect()]
+            continue
+        # Each round brings profiles and centres nearer, until only the order
+        # of floating-point sums differs.
+        if _moved(centres, updated) <= CONVERGED or spread >= least:
             return assign(profiles, updated).select("station_id", "cluster", "distance")
-        centres = updated
-    return assign(profiles, centres).select("station_id", "cluster", "distance")
+        centres, least = updated, spread
+
+
+def _share_out(profiles: DataFrame, distinct: list[list[float]], k: int) -> DataFrame:
+    """Clusters of at most ``k`` distinct profiles, each its own centroid.
+    Clusters left over take stations whose profile others have too."""
+    if not distinct:
+        return profiles.select("station_id", F.lit(0).cast("bigint").alias("cluster"), F.lit(0.0).alias("distance"))
+    assigned = assign(profiles, distinct).select("station_id", "cluster", F.lit(0.0).alias("distance"))
+    first = assigned.groupBy("cluster").agg(F.min("station_id").alias("station_id"))
+    others = assigned.join(first, ["cluster", "station_id"], "left_anti").orderBy("station_id").limit(k - len(distinct))
+    moved = {r["station_id"]: len(distinct) + i for i, r in enumerate(others.collect())}
+    cluster = F.col("cluster")
+    for station, number in moved.items():
+        cluster = F.when(F.col("station_id") == station, F.lit(number).cast("bigint")).otherwise(cluster)
+    return assigned.withColumn("cluster", cluster)
 
 
 # Largest centre coordinate change, relative to the coordinate, below which
