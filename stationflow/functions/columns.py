@@ -49,8 +49,14 @@ def whole_number(text: ColumnOrName) -> Column:
 
 def payload_elements(payload: ColumnOrName) -> Column:
     """The payload, a JSON array meant to be ``[{"mechanical": m}, {"ebike": e}]``,
-    as an array of its elements' JSON texts; null when it is not a JSON array."""
-    return F.from_json(_col(payload), "array<string>")
+    as an array of its elements' JSON texts; null when it is not a JSON array.
+
+    The parser stops at the array's end, so text after it would pass unseen;
+    as the first of two elements, only a payload that is whole parses.
+    """
+    p = _col(payload)
+    whole = F.size(F.from_json(F.concat(F.lit("["), p, F.lit(",0]")), "array<string>")) == 2
+    return F.when(whole, F.from_json(p, "array<string>"))
 
 
 # The feed's usual payload, ``[{"mechanical": m}, {"ebike": e}]``, with or
