@@ -1,11 +1,10 @@
 """Incremental refresh of the stored availability series.
 
 The series table is partitioned into station buckets (a hash of the
-station id).  When new readings arrive, only the buckets holding a station
-with new readings are recomputed, from all readings of those buckets, and
-replaced with dynamic partition overwrite; every other bucket's files are
-left as they are.  Stations that share a bucket with a touched station are
-recomputed from the same readings and come out identical.
+station id).  When new readings arrive, only stations with new readings are
+recomputed, from all their readings.  Their buckets are replaced with dynamic
+partition overwrite, in which the other stations' stored rows are carried
+over as they are; all other buckets' files stay.
 """
 
 from __future__ import annotations
@@ -14,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationflow.plans import marts, staging
-from stationflow.sources.tables import read_back
+from stationflow.session import run_dir
+from stationflow.sources.tables import materialize_table, read_back
 
 SERIES_BUCKETS = 64
 
@@ -52,23 +52,24 @@ def refresh_series_table(
     stations: DataFrame,
     buckets: int = SERIES_BUCKETS,
 ) -> list[int]:
-    """Recompute the buckets touched by ``new_readings`` from ``readings``
-    (raw status lines; all of them, new ones included) and replace them.
+    """Recompute the stations in ``new_readings`` from ``readings`` (raw status
+    lines; all of them, new ones included) and replace their stored rows.
 
-    Raw lines are cut to the touched buckets before staging, so only their
+    Raw lines are cut to the touched stations before staging, so only their
     payloads are parsed.  Returns the buckets rewritten; the list is at
     most ``buckets`` long.
     """
-    touched = [
-        r[0]
-        for r in new_readings.where(F.col("station_id").isNotNull())
-        .select(station_bucket(buckets).alias("b"))
-        .distinct()
-        .collect()
-    ]
+    ids = new_readings.where(F.col("station_id").isNotNull()).select("station_id").distinct()
+    # Stored first: knowing the list's size, Spark can broadcast it or split hot stations.
+    renewed = read_back(spark, materialize_table(ids, run_dir(spark, "touched_stations")))
+    touched = [r[0] for r in renewed.select(station_bucket(buckets)).distinct().collect()]
     if touched:
-        subset = staging.stage_status(readings.where(station_bucket(buckets).isin(touched)))
-        write_series_buckets(marts.availability_series(subset, stations), path, buckets)
+        in_touched = station_bucket(buckets).isin(touched)
+        own = readings.where(in_touched).join(renewed, "station_id", "left_semi")
+        series = marts.availability_series(staging.stage_status(own), stations)
+        stored = read_back(spark, path).where(F.col("station_bucket").isin(touched)).select(*series.columns)
+        carried = stored.join(renewed, "station_id", "left_anti")
+        write_series_buckets(series.unionByName(carried), path, buckets)
     return sorted(touched)
 
 
