@@ -144,9 +144,11 @@ def station_occupancy_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     capacity = latest_capacity(read_table(spark, data_dir, "station_info")).where(
         F.col("capacity") > 0
     )
-    s = _series(spark, data_dir).join(capacity, "station_id")
-    return s.groupBy("station_id", F.to_date("bucket_ts").alias("day")).agg(
-        F.avg(_bikes() / F.col("capacity")).alias("occupancy"), F.first("capacity").alias("capacity")
+    days = _series(spark, data_dir).groupBy("station_id", F.to_date("bucket_ts").alias("day")).agg(
+        F.avg(_bikes()).alias("bikes")
+    )
+    return days.join(capacity, "station_id").select(
+        "station_id", "day", (F.col("bikes") / F.col("capacity")).alias("occupancy"), "capacity"
     )
 
 

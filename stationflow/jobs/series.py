@@ -99,9 +99,9 @@ def series_fill_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_series(spark: SparkSession, series: DataFrame, path: str) -> DataFrame:
-    """Overwrite the series table at ``path`` in station and bucket order and
-    return it read back in that order."""
-    materialize_table(marts.sort_series(series), path)
+    """Overwrite the series table at ``path``, each file in station and bucket
+    order, and return it read back in that order."""
+    materialize_table(series.sortWithinPartitions(*marts.SERIES_ORDER), path)
     return marts.sort_series(read_back(spark, path))
 
 
@@ -111,20 +111,24 @@ def write_profile(spark: SparkSession, profile: DataFrame, path: str) -> DataFra
     return marts.sort_profile_latest_first(read_back(spark, path))
 
 
-def build_availability_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_availability_series(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The flagship mart: the gap-filled series with station attributes,
-    rebuilt in full and ordered by station and bucket."""
+    rebuilt in full and ordered by station and bucket.
+
+    ``out`` is the table's place, which each run overwrites; without it the
+    run gets a folder of its own."""
     series = marts.availability_series(_staged(spark, data_dir), _stations(spark, data_dir))
-    return write_series(spark, series, run_dir(spark, "availability_series") + "/table")
+    return write_series(spark, series, out or run_dir(spark, "availability_series") + "/table")
 
 
 def build_daily_profile(
-    spark: SparkSession, data_dir: str, as_of: str = PROFILE_AS_OF
+    spark: SparkSession, data_dir: str, as_of: str = PROFILE_AS_OF, out: str | None = None
 ) -> DataFrame:
-    """Each station's typical day, rebuilt in full, latest slot first."""
+    """Each station's typical day, rebuilt in full, latest slot first.  ``out``
+    is the table's place, which each run overwrites."""
     filled = marts.station_series(_staged(spark, data_dir))
     profile = marts.daily_profile_from_stations(filled, _stations(spark, data_dir), as_of)
-    return write_profile(spark, profile, run_dir(spark, "daily_profile") + "/table")
+    return write_profile(spark, profile, out or run_dir(spark, "daily_profile") + "/table")
 
 
 def profile_sorted_by_station(
@@ -136,21 +140,33 @@ def profile_sorted_by_station(
     return marts.sort_profile_by_station(profile)
 
 
-def refresh_marts(spark: SparkSession, data_dir: str, as_of: str = PROFILE_AS_OF) -> DataFrame:
-    """Transform-only run: publish the staged readings and the stations as
-    views, overwrite the series table, then overwrite the profile table from
-    the stored series.  Returns each table's row count."""
+def rebuild_marts(
+    spark: SparkSession, data_dir: str, as_of: str = PROFILE_AS_OF, out: str | None = None
+) -> tuple[str, str]:
+    """Publish the staged readings and the stations as views, overwrite the
+    series table, then overwrite the profile table from the stored series.
+
+    Both tables lie in ``out``, by default a new folder.  Returns their paths.
+    """
     staged = materialize_view(_staged(spark, data_dir), "stage_status")
     stations = materialize_view(_stations(spark, data_dir), "stg_stations")
-    root = run_dir(spark, "marts")
+    root = out or run_dir(spark, "marts")
     series_path, profile_path = f"{root}/availability_series", f"{root}/daily_profile"
-    materialize_table(marts.sort_series(marts.availability_series(staged, stations)), series_path)
+    series = marts.availability_series(staged, stations)
+    materialize_table(series.sortWithinPartitions(*marts.SERIES_ORDER), series_path)
     stored = read_back(spark, series_path)
     materialize_table(
         marts.sort_profile_latest_first(marts.daily_profile(stored, as_of)), profile_path
     )
-    counts = [
-        (name, read_back(spark, path).count())
-        for name, path in (("availability_series", series_path), ("daily_profile", profile_path))
-    ]
+    return series_path, profile_path
+
+
+def refresh_marts(
+    spark: SparkSession, data_dir: str, as_of: str = PROFILE_AS_OF, out: str | None = None
+) -> DataFrame:
+    """Transform-only run: rebuild both marts (see ``rebuild_marts``) and
+    return each table's row count."""
+    paths = rebuild_marts(spark, data_dir, as_of, out)
+    names = ("availability_series", "daily_profile")
+    counts = [(name, read_back(spark, path).count()) for name, path in zip(names, paths)]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")

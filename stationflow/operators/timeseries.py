@@ -297,21 +297,19 @@ def series_gaps(
 
 def trim_to_bounds(
     staged: DataFrame,
+    bounds: DataFrame | None = None,
     keys: str | Sequence[str] = "station_id",
     ts: str = "bucket_ts",
+    last: str = "last_bucket",
 ) -> DataFrame:
-    """Rows at or before their key's last bucket.
+    """Rows at or before their key's last bucket; a null key or bucket has none.
 
-    A null key or bucket matches no bound and is dropped.  The bound is a
-    per-key aggregate joined back, a semi join on the key, so the readings
-    are not sorted.
+    ``bounds`` gives each key's ``last`` bucket.  Without it the rows' own last
+    buckets count, which every row with a key and a bucket meets, so nothing
+    is aggregated or joined.
     """
     ks = _keys(keys)
-    bounds = (
-        staged.where(F.col(ts).isNotNull())
-        .groupBy(*ks)
-        .agg(F.max(ts).alias("_max_ts"))
-        .where(F.col("_max_ts").isNotNull())
-    )
-    cond = [staged[k] == bounds[k] for k in ks] + [staged[ts] <= bounds["_max_ts"]]
+    if bounds is None:
+        return staged.dropna(subset=[*ks, ts])
+    cond = [staged[k] == bounds[k] for k in ks] + [staged[ts] <= bounds[last]]
     return staged.join(bounds, cond, "left_semi")

@@ -56,8 +56,11 @@ def availability_series(
     return enrich_with_station(station_series(staged, method), stations).select(*SERIES_COLUMNS)
 
 
+SERIES_ORDER = ("station_id", "bucket_ts")
+
+
 def sort_series(series: DataFrame) -> DataFrame:
-    return series.orderBy("station_id", "bucket_ts")
+    return series.orderBy(*SERIES_ORDER)
 
 
 def _profile_columns(grouped: DataFrame, as_of: str | None) -> DataFrame:
@@ -74,9 +77,10 @@ def _profile_columns(grouped: DataFrame, as_of: str | None) -> DataFrame:
 
 
 def _slot_means(df: DataFrame, keys: list[str]) -> DataFrame:
-    return df.groupBy(*keys, time_of_day("bucket_ts").alias("time_of_day")).agg(
-        *[F.avg(m).alias(f"{m}_avg") for m in MEASURES]
-    )
+    # Grouped by number; only the few slots left are formatted as text.
+    second = F.pmod(F.unix_seconds("bucket_ts"), F.lit(86_400))
+    means = df.groupBy(*keys, second.alias("_second")).agg(*[F.avg(m).alias(f"{m}_avg") for m in MEASURES])
+    return means.withColumn("time_of_day", time_of_day(F.timestamp_seconds("_second"))).drop("_second")
 
 
 def daily_profile(series: DataFrame, as_of: str | None = None) -> DataFrame:
