@@ -52,6 +52,8 @@ JOBS = {
                 "station_dimension_conflicts",
                 "bike_count_mismatches",
                 "capacity_violations",
+                "missing_polls",
+                "check_marts",
             ],
         ),
         (

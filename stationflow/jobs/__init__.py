@@ -69,4 +69,6 @@ REFERENCE_JOBS = {
     "station_profile_drift": reports.station_profile_drift,
     "refresh_marts": series.refresh_marts,
     "rebalancing_cells": reports.rebalancing_cells,
+    "missing_polls": quality.missing_polls,
+    "test_marts": quality.check_marts,
 }

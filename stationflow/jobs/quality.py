@@ -8,13 +8,16 @@ import uuid
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from stationflow.functions import payload_elements
+from stationflow import STEP_SECONDS
+from stationflow.functions import bucket_floor, payload_elements
+from stationflow.jobs.series import rebuild_marts
 from stationflow.operators import quality as q
 from stationflow.operators.dimension import ATTRIBUTES, latest_capacity
+from stationflow.operators.timeseries import series_gaps
 from stationflow.plans import staging
 from stationflow.schemas import STATION_STATUS_COLUMNS, STATION_STATUS_TABLE_DDL
 from stationflow.session import read_fact_table, read_table, run_dir, use_utc
-from stationflow.sources.tables import create_database, create_table, insert_select, read_back
+from stationflow.sources.tables import create_database, create_table, insert_select, materialize_table, read_back
 
 log = logging.getLogger("stationflow")
 
@@ -214,7 +217,9 @@ def quarantine_rejected_readings(spark: SparkSession, data_dir: str) -> DataFram
         F.col("is_returning_flag").alias("is_returning"),
     )
     lanes.write.mode("overwrite").partitionBy("lane").parquet(root)
-    return read_back(spark, f"{root}/lane=quarantine").select(
+    # Clean input writes no quarantine folder, so the schema can't come from one.
+    written = spark.read.schema(lanes.schema).parquet(root)
+    return written.where(F.col("lane") == "quarantine").select(
         "record_id", "station_id", "source_file", "reason"
     )
 
@@ -289,9 +294,13 @@ def bike_count_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def capacity_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged readings with more bikes plus free docks than the station has
-    docks (capacity from its latest station information)."""
+    docks (capacity from its latest station information).
+
+    The capacities are stored first: knowing their size, Spark broadcasts them
+    or, if they are many, splits the stations with the most readings."""
     staged = staging.stage_status(_raw(spark, data_dir), keep=["record_id"])
-    capacity = latest_capacity(read_table(spark, data_dir, "station_info"))
+    latest = latest_capacity(read_table(spark, data_dir, "station_info"))
+    capacity = read_back(spark, materialize_table(latest, run_dir(spark, "station_capacity")))
     occupied = (F.col("mechanical") + F.col("ebike") + F.col("docks")).alias("occupied")
     rows = staged.where(F.col("station_id").isNotNull() & F.col("docks").isNotNull()).select(
         "record_id", "station_id", "reported_at", occupied
@@ -299,3 +308,55 @@ def capacity_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.join(capacity, "station_id").where(F.col("occupied") > F.col("capacity")).select(
         "record_id", "station_id", "reported_at", "occupied", "capacity"
     )
+
+
+def missing_polls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stretch of 10-minute buckets in which a zone's feed was not
+    collected, between two that were.  Poll times come from the files' names,
+    so late and repeated loads make no difference."""
+    files = _raw(spark, data_dir).select("source_file").distinct()
+    polled = files.select(
+        F.substring_index("source_file", "/", 1).alias("zone"),
+        bucket_floor(F.unix_seconds(file_time(F.col("source_file")))).alias("bucket_ts"),
+    )
+    gaps = series_gaps(polled.dropna(subset=["bucket_ts"]).distinct(), "zone")
+    return gaps.withColumnRenamed("missing_buckets", "missing_polls")
+
+
+def _per_key(table: DataFrame, key: str, slot: str, *more: F.Column) -> DataFrame:
+    """Per ``key``: its rows, rows beyond the first of each slot, and slots."""
+    slots = table.groupBy(key, slot).agg(F.count(F.lit(1)).alias("n"))
+    return slots.groupBy(key).agg(
+        F.sum("n").alias("rows"), F.sum(F.col("n") - 1).alias("repeated"), F.count(slot).alias("slots"), *more
+    )
+
+
+def mart_failures(series: DataFrame, profile: DataFrame, stations: DataFrame) -> DataFrame:
+    """Tests of stored marts, one row each with its number of failures:
+    null, repeated and missing keys, and stations without information."""
+    total = lambda value: F.coalesce(F.sum(value), F.lit(0))
+    no_bucket = F.sum(F.when(F.col("bucket_ts").isNull(), F.col("n")).otherwise(0)).alias("no_bucket")
+    span = (F.unix_seconds(F.max("bucket_ts")) - F.unix_seconds(F.min("bucket_ts"))) / STEP_SECONDS + 1
+    known = stations.select("station_id").distinct().withColumn("known", F.lit(True))
+    per_station = _per_key(series, "station_id", "bucket_ts", no_bucket, span.alias("span")).join(known, "station_id", "left")
+    no_station = F.col("station_id").isNull()
+    tests = per_station.agg(
+        total(F.when(no_station, F.col("rows")).otherwise(F.col("no_bucket"))).alias("series_null_key"),
+        total("repeated").alias("series_repeated_key"),
+        total(F.when(~no_station, F.col("span") - F.col("slots"))).alias("series_missing_bucket"),
+        total(F.when(F.col("known").isNull(), F.col("rows"))).alias("series_unknown_station"),
+    ).crossJoin(  # one row each
+        _per_key(profile, "station_id", "time_of_day").agg(
+            total("repeated").alias("profile_repeated_key"), total(144 - F.col("slots")).alias("profile_missing_slot")
+        )
+    )
+    counts = tests.select(*[F.col(c).cast("bigint").alias(c) for c in tests.columns])
+    return counts.unpivot([], counts.columns, "test_name", "failures")
+
+
+def check_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild both marts, then test the stored tables."""
+    series_path, profile_path = rebuild_marts(spark, data_dir)
+    return mart_failures(
+        read_back(spark, series_path), read_back(spark, profile_path), read_table(spark, data_dir, "station_info")
+    )

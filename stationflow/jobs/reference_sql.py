@@ -955,3 +955,39 @@ FROM per_cell WHERE empty_stations > 0 AND full_stations > 0"""
 )
 
 REFERENCE_SQL["rebalancing_cells"] = REBALANCING_CELLS_SQL
+
+MISSING_POLLS_SQL = r"""
+WITH polled AS (
+  SELECT DISTINCT split_part(source_file, '/', 1) AS zone,
+    time_bucket(INTERVAL 10 MINUTE, strptime(regexp_extract(source_file, '(\d{4}-\d\d-\d\d_\d\d-\d\d-\d\d)\.jsonl$', 1), '%Y-%m-%d_%H-%M-%S')) AS t
+  FROM status_readings WHERE regexp_matches(source_file, '\d{4}-\d\d-\d\d_\d\d-\d\d-\d\d\.jsonl$')
+), following AS (
+  SELECT zone, t, lead(t) OVER (PARTITION BY zone ORDER BY t) AS n FROM polled
+)
+SELECT zone, t + INTERVAL 10 MINUTE AS gap_start, n - INTERVAL 10 MINUTE AS gap_end,
+  CAST(epoch(n - t) AS BIGINT) // 600 - 1 AS missing_polls
+FROM following WHERE n > t + INTERVAL 10 MINUTE"""
+
+REFERENCE_SQL["missing_polls"] = MISSING_POLLS_SQL
+
+CHECK_MARTS_SQL = (
+    _WITH_SERIES
+    + ","
+    + SERIES_AND_PROFILE_CTES
+    + """
+SELECT 'series_null_key' AS test_name, count(*) AS failures FROM series WHERE station_id IS NULL OR bucket_ts IS NULL
+UNION ALL
+SELECT 'series_repeated_key', coalesce(sum(n - 1), 0)::BIGINT FROM (SELECT count(*) AS n FROM series GROUP BY station_id, bucket_ts)
+UNION ALL
+SELECT 'series_missing_bucket', coalesce(sum(n), 0)::BIGINT FROM (
+  SELECT epoch(max(bucket_ts) - min(bucket_ts)) / 600 + 1 - count(DISTINCT bucket_ts) AS n FROM series GROUP BY station_id)
+UNION ALL
+SELECT 'series_unknown_station', count(*) FROM series s WHERE NOT EXISTS (FROM station_info i WHERE i.station_id = s.station_id)
+UNION ALL
+SELECT 'profile_repeated_key', coalesce(sum(n - 1), 0)::BIGINT FROM (SELECT count(*) AS n FROM profile GROUP BY station_id, time_of_day)
+UNION ALL
+SELECT 'profile_missing_slot', coalesce(sum(n), 0)::BIGINT FROM (
+  SELECT 144 - count(DISTINCT time_of_day) AS n FROM profile GROUP BY station_id)"""
+)
+
+REFERENCE_SQL["test_marts"] = CHECK_MARTS_SQL
