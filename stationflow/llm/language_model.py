@@ -33,7 +33,9 @@ from stationflow.session import read_table, run_dir
 #: Weight of a word's own probability after any context, in observations.
 PRIOR = 50.0
 #: Characters of training text per file of a level, and tokens a task counts at once.
-FILE_CHARS, COUNTED_TOKENS = 48_000_000, 4_000_000
+FILE_CHARS, COUNTED_TOKENS = 24_000_000, 4_000_000
+#: Tokens a task scores at once: each such part looks into all files.
+SCORED_TOKENS = 1_000_000
 #: Stand for the end of a text as a word, and for its beginning as a context.
 END, BEGIN = np.uint64(0x5EED0E4D), np.uint64(0x5EED0B61)
 _STEPS, _LEAST = 65_535, -12.0
@@ -69,10 +71,19 @@ def _file_of(keys: np.ndarray, files: int) -> np.ndarray:
     return (scaled(keys, files) >> np.uint64(32)).astype(np.int64)
 
 
-def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sorted distinct keys, where each first stands, and the sums of their counts."""
-    distinct, first, inverse = np.unique(keys, return_index=True, return_inverse=True)
-    return distinct, first, np.bincount(inverse, counts, len(distinct)).astype(np.int64)
+def _summed(keys: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sorted distinct keys, where one of each stands, and the sums of their
+    counts (by default 1 each)."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    new = np.ones(len(keys), bool)
+    np.not_equal(keys[1:], keys[:-1], out=new[1:])
+    starts = np.flatnonzero(new)
+    if counts is None:
+        sums = np.diff(np.append(starts, len(keys)))
+    else:
+        sums = np.add.reduceat(counts[order], starts, dtype=np.int64)
+    return keys[starts], order[starts], sums
 
 
 def _counter(files: int, pairs: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -81,7 +92,7 @@ def _counter(files: int, pairs: bool) -> Callable[[Iterator[pa.RecordBatch]], It
 
     def counted(tokens: np.ndarray) -> pa.RecordBatch:
         contexts = contexts_of(tokens) if pairs else tokens[:0]
-        keys, first, counts = _summed(pair_keys(contexts, tokens) if pairs else mixed(tokens), np.ones(len(tokens)))
+        keys, first, counts = _summed(pair_keys(contexts, tokens) if pairs else mixed(tokens))
         cuts = np.searchsorted(_file_of(keys, files), np.arange(files + 1))
         slices = [(k, slice(a, b)) for k, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
         column = lambda values: pa.array([values[part].tobytes() for _, part in slices], pa.binary())
@@ -98,7 +109,9 @@ def _counter(files: int, pairs: bool) -> Callable[[Iterator[pa.RecordBatch]], It
 
 
 def _gathered(table: pa.Table, name: str, dtype: type) -> np.ndarray:
-    return np.frombuffer(b"".join(table[name].to_pylist()), dtype)
+    """The arrays in a column of bytes, end to end, copied once."""
+    parts = [np.frombuffer(value.as_buffer(), dtype) for value in table[name]]
+    return np.concatenate(parts) if parts else np.zeros(0, dtype)
 
 
 def _by_file(keys: np.ndarray, files: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -111,10 +124,6 @@ def _by_file(keys: np.ndarray, files: int) -> Iterator[tuple[int, np.ndarray]]:
     yield from zip(present.tolist(), np.split(order, starts[1:]))
 
 
-def _gathered(table: pa.Table, name: str, dtype: type) -> np.ndarray:
-    return np.frombuffer(b"".join(table[name].to_pylist()), dtype)
-
-
 class Trie:
     """The two levels of the model, over the files of a folder."""
 
@@ -221,7 +230,7 @@ def score_texts(docs: DataFrame, trie: Trie, tokens: int, distinct: int, id_col:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = Trie(trie.folder, trie.files)
         at_begin = model.counts(np.array([END]))[0]
-        for words, parts in _tokenised(batches, COUNTED_TOKENS // 8):
+        for words, parts in _tokenised(batches, SCORED_TOKENS):
             distinct_words, inverse = np.unique(words, return_inverse=True)
             counts = model.counts(distinct_words)[inverse]
             alone = (counts + 0.1) / (tokens + 0.1 * (distinct + 1))
