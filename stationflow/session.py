@@ -24,8 +24,9 @@ def use_utc(spark: SparkSession) -> SparkSession:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and job tables.
 
-    Read from ``spark.checkpoint.dir``.  Where the session has none, one is
-    set under the warehouse folder, which a cluster keeps on shared storage.
+    Read from ``spark.checkpoint.dir``.  A local session without one gets a
+    folder under its warehouse; on a cluster that could be one machine's own
+    disk, so there the setting is required.
     """
     sc = spark.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir", None)
@@ -37,6 +38,8 @@ def shared_dir(spark: SparkSession) -> str:
     if current:
         # setCheckpointDir appends a random child folder; use its parent.
         return current.rstrip("/").rsplit("/", 1)[0]
+    if not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
     base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_stationflow"
     sc.setCheckpointDir(base)
     return base
