@@ -61,7 +61,7 @@ def snapshot_stream(
     spark: SparkSession, path: str, glob: str = "*.json", max_files: int | None = None
 ) -> DataFrame:
     """Snapshot document files as they arrive: ``source_file`` and ``body``,
-    one row per file, empty files included."""
+    one row per file that holds anything."""
     reader = (
         spark.readStream.format("binaryFile")
         .schema(snap.BINARY_FILE_SCHEMA)
@@ -151,15 +151,20 @@ def stream_snapshots(
 ) -> StreamingQuery:
     """Turn arriving snapshot documents into readings at ``out/readings``
     and per-batch counts of readable and unreadable documents at
-    ``out/documents``."""
+    ``out/documents``.  Empty files are unreadable ones; ``out/empty`` has
+    their names, so that each counts once."""
     use_utc(spark)
 
     def batch(df: DataFrame, batch_id: int) -> None:
+        counted = read_or_empty(spark, f"{out}/empty", "source_file string, batch_id long")
+        earlier = counted.where(F.col("batch_id") < batch_id)
+        empty = snap.empty_files(spark, src).join(earlier, "source_file", "left_anti").collect()
         docs = snap.parse_documents(df).persist()
         try:
+            write_batch(spark.createDataFrame(empty, "source_file string"), f"{out}/empty", batch_id)
             counts = docs.agg(
                 F.count_if(F.col("readable")).alias("readable"),
-                F.count_if(~F.col("readable")).alias("unreadable"),
+                (F.count_if(~F.col("readable")) + len(empty)).alias("unreadable"),
             )
             write_batch(counts, f"{out}/documents", batch_id)
             write_batch(document_readings(docs), f"{out}/readings", batch_id)
