@@ -87,6 +87,7 @@ JOBS = {
             [
                 "snapshots_to_profile",
                 "series_from_archive_and_files",
+                "consolidate_readings",
                 "report_lag_by_station",
                 "snapshot_field_inventory",
                 "backfill_snapshot_archive",

@@ -70,5 +70,6 @@ REFERENCE_JOBS = {
     "refresh_marts": series.refresh_marts,
     "rebalancing_cells": reports.rebalancing_cells,
     "missing_polls": quality.missing_polls,
+    "consolidate_readings": snapshots.consolidate_readings,
     "test_marts": quality.check_marts,
 }

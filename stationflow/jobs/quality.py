@@ -247,12 +247,13 @@ def duplicate_file_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_file.where(F.col("loads") > 1)
 
 
-FILE_TIME_PATTERN = r"(\d{4}-\d{2}-\d{2}_\d{2}-\d{2}-\d{2})\.jsonl$"
+FILE_TIME_PATTERN = r"(\d{4}-\d{2}-\d{2}_\d{2}-\d{2}-\d{2})"
 
 
-def file_time(name: F.Column) -> F.Column:
-    """Poll time written in a landed file's name, or null."""
-    stamp = F.regexp_extract(F.regexp_extract(name, r"([^/]*)$", 1), FILE_TIME_PATTERN, 1)
+def file_time(name: F.Column, extension: str = "jsonl") -> F.Column:
+    """Poll time written in a file's name before its extension (a regular
+    expression), or null."""
+    stamp = F.regexp_extract(F.regexp_extract(name, r"([^/]*)$", 1), rf"{FILE_TIME_PATTERN}\.{extension}$", 1)
     return F.when(stamp != "", F.try_to_timestamp(stamp, F.lit("yyyy-MM-dd_HH-mm-ss")))
 
 

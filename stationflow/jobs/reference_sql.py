@@ -970,6 +970,39 @@ FROM following WHERE n > t + INTERVAL 10 MINUTE"""
 
 REFERENCE_SQL["missing_polls"] = MISSING_POLLS_SQL
 
+CONSOLIDATE_READINGS_SQL = (
+    r"""
+WITH landed_files AS (
+  SELECT source_file, min(loaded_at) AS loaded_at, split_part(source_file, '/', 1) AS zone,
+    try_strptime(regexp_extract(source_file, '(\d{4}-\d\d-\d\d_\d\d-\d\d-\d\d)\.[^./]+$', 1), '%Y-%m-%d_%H-%M-%S') AS polled_at
+  FROM status_readings GROUP BY source_file
+), archived_files AS (
+  SELECT source_file, body, split_part(source_file, '/', 1) AS zone,
+    try_strptime(regexp_extract(source_file, '(\d{4}-\d\d-\d\d_\d\d-\d\d-\d\d)\.[^./]+$', 1), '%Y-%m-%d_%H-%M-%S') AS polled_at
+  FROM status_snapshots WHERE json_valid(body) AND json_type(body, '$.data.stations') = 'ARRAY'
+), elements AS (
+  SELECT source_file, polled_at, unnest(json_extract(body, '$.data.stations[*]')) AS e
+  FROM archived_files a
+  WHERE polled_at IS NOT NULL AND NOT EXISTS (
+    SELECT 1 FROM landed_files l WHERE l.zone = a.zone
+      AND time_bucket(INTERVAL 10 MINUTE, l.polled_at) = time_bucket(INTERVAL 10 MINUTE, a.polled_at))
+), lines AS (
+  SELECT source_file, 'landed' AS origin, polled_at, station_id, num_docks_available, num_bikes_available_types,
+    0 AS last_reported, NULL::VARCHAR AS is_installed, NULL::VARCHAR AS is_renting, NULL::VARCHAR AS is_returning
+  FROM status_readings JOIN landed_files USING (source_file, loaded_at) WHERE polled_at IS NOT NULL
+  UNION ALL
+  SELECT source_file, 'archive', polled_at, TRY_CAST(json_extract_string(e, '$.station_id') AS BIGINT),
+    TRY_CAST(json_extract_string(e, '$.num_docks_available') AS BIGINT),
+    CAST(json_extract(e, '$.num_bikes_available_types') AS VARCHAR), 0, NULL, NULL, NULL
+  FROM elements
+),"""
+    + STAGED_READINGS_TEMPLATE.format(source="lines", passthrough="source_file, origin, polled_at")
+    + """
+SELECT source_file, origin, polled_at, station_id, mechanical, ebike, docks FROM staged"""
+)
+
+REFERENCE_SQL["consolidate_readings"] = CONSOLIDATE_READINGS_SQL
+
 CHECK_MARTS_SQL = (
     _WITH_SERIES
     + ","

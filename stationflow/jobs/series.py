@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from stationflow.operators import timeseries as ts
 from stationflow.plans import marts, staging
+from stationflow.schemas import RAW_STATUS_FIELDS
 from stationflow.session import read_fact_table, read_table, run_dir, use_utc
+from stationflow.sources.files import read_station_file, scan_jsonl
 from stationflow.sources.tables import materialize_table, materialize_view, read_back
 
 PROFILE_AS_OF = "2025-03-17"
@@ -140,18 +142,12 @@ def profile_sorted_by_station(
     return marts.sort_profile_by_station(profile)
 
 
-def rebuild_marts(
-    spark: SparkSession, data_dir: str, as_of: str = PROFILE_AS_OF, out: str | None = None
+def publish_marts(
+    spark: SparkSession, staged: DataFrame, stations: DataFrame, as_of: str | None, out: str
 ) -> tuple[str, str]:
-    """Publish the staged readings and the stations as views, overwrite the
-    series table, then overwrite the profile table from the stored series.
-
-    Both tables lie in ``out``, by default a new folder.  Returns their paths.
-    """
-    staged = materialize_view(_staged(spark, data_dir), "stage_status")
-    stations = materialize_view(_stations(spark, data_dir), "stg_stations")
-    root = out or run_dir(spark, "marts")
-    series_path, profile_path = f"{root}/availability_series", f"{root}/daily_profile"
+    """Overwrite the series table, then the profile table from the stored
+    series, both in ``out``.  Returns their paths."""
+    series_path, profile_path = f"{out}/availability_series", f"{out}/daily_profile"
     series = marts.availability_series(staged, stations)
     materialize_table(series.sortWithinPartitions(*marts.SERIES_ORDER), series_path)
     stored = read_back(spark, series_path)
@@ -161,6 +157,31 @@ def rebuild_marts(
     return series_path, profile_path
 
 
+def rebuild_marts(
+    spark: SparkSession, data_dir: str, as_of: str = PROFILE_AS_OF, out: str | None = None
+) -> tuple[str, str]:
+    """Publish the staged readings and the stations as views, then rebuild both
+    marts in ``out``, by default a new folder.  Returns their paths."""
+    staged = materialize_view(_staged(spark, data_dir), "stage_status")
+    stations = materialize_view(_stations(spark, data_dir), "stg_stations")
+    return publish_marts(spark, staged, stations, as_of, out or run_dir(spark, "marts"))
+
+
+def landed_files_to_marts(
+    spark: SparkSession, landed: str, station_file: str, out: str, as_of: str | None = None
+) -> DataFrame:
+    """Both marts from files: the ``.jsonl`` status files at any depth under
+    ``landed`` and the station file.  Other files are ignored.
+
+    The tables in ``out``, ``availability_series`` and ``daily_profile``, are
+    replaced by each run.  ``as_of`` is the day the profile's chart times lie
+    on, by default today.  Returns the profile."""
+    use_utc(spark)
+    staged = staging.stage_status(scan_jsonl(spark, landed, RAW_STATUS_FIELDS))
+    _, profile_path = publish_marts(spark, staged, read_station_file(spark, station_file), as_of, out)
+    return marts.sort_profile_latest_first(read_back(spark, profile_path))
+
+
 def refresh_marts(
     spark: SparkSession, data_dir: str, as_of: str = PROFILE_AS_OF, out: str | None = None
 ) -> DataFrame:
