@@ -2,6 +2,7 @@
 only equal rows.  All rows are made up for these tests."""
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from stationflow.operators import timeseries
 from stationflow.operators.learning import kmeans_fixed_point
 from stationflow.plans import incremental, staging
 from stationflow.schemas import INPUT_TABLES
+from stationflow.sources.files import write_station_file
 from tests.test_stream_state import readings
 
 STATIONS = INPUT_TABLES["station_info"]
@@ -38,6 +40,19 @@ def test_a_second_run_replaces_the_marts(spark, folder):
     assert spark.read.parquet(f"{out}/availability_series").count() == 1
 
 
+def test_landed_files_give_the_marts_of_the_tables(spark, folder):
+    lines = "\n".join(spark.read.parquet(f"{folder}/status_readings.parquet").drop("record_id", "source_file", "loaded_at").toJSON().collect())
+    zone = Path(folder) / "landed" / "zone-000"
+    zone.mkdir(parents=True)
+    (zone / "status_2025-03-06_00-00-00.jsonl").write_text(lines)
+    (zone / "notes.txt").write_text(lines)
+    station_file = write_station_file(stations(spark, (1, "One")), f"{folder}/stations")
+    for _ in range(2):  # the second run replaces the first one's tables
+        found = series.landed_files_to_marts(spark, f"{folder}/landed", station_file, f"{folder}/marts", series.PROFILE_AS_OF)
+    assert found.collect() == series.build_daily_profile(spark, folder).collect()
+    assert spark.read.parquet(f"{folder}/marts/availability_series").count() == 2
+
+
 def test_a_second_load_updates_the_dimension(spark, folder):
     out = f"{folder}/dimension"
     tables.upsert_station_dimension(spark, folder, out)
