@@ -40,17 +40,6 @@ SNAPSHOT_STATION = T.StructType(
     ]
 )
 
-SNAPSHOT_DOCUMENT = T.StructType(
-    [
-        T.StructField("lastUpdatedOther", T.LongType()),
-        T.StructField("ttl", T.LongType()),
-        T.StructField(
-            "data",
-            T.StructType([T.StructField("stations", T.ArrayType(SNAPSHOT_STATION))]),
-        ),
-    ]
-)
-
 # One line of the station information feed.
 STATION_FIELDS = T.StructType(
     [
