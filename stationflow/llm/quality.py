@@ -1,9 +1,10 @@
 """Text quality: a linear classifier with naive Bayes features.
 
-A text is the set of the n-grams (one to three) of its words' shapes, hashed
-to a fixed number of dimensions.  A shape keeps a word's case and punctuation
-but not its letters, and marks a word that repeats the one before it.  Each indicator
-is scaled by the log-count ratio of its n-gram between the two classes; on
+A text is the set of the n-grams (one to three) of its words and of their
+shapes, hashed to a fixed number of dimensions.  Words count whole, in lower
+case and without the punctuation around them.  A shape keeps a word's case and
+punctuation but not its letters, and marks a word that repeats the one before
+it.  Each indicator is scaled by the log-count ratio of its n-gram between the two classes; on
 these features a linear support-vector machine is fitted by dual coordinate
 descent.  Its margin becomes a probability through a logistic curve fitted on
 labelled texts that the machine did not see.
@@ -20,15 +21,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationflow.llm.common import mixed, remainder_of_id, small_batches
 from stationflow.session import read_table
 
-#: Most labelled texts the fit uses, and dimensions that n-grams are hashed to.
+#: Most labelled texts the fit uses.
 SAMPLE = 12_000
-DIMENSIONS = 1 << 18
+#: Dimensions that n-grams are hashed to: first those of shapes, then those of
+#: words, of which there are far more.
+SHAPE_DIMENSIONS, WORD_DIMENSIONS = 1 << 18, 1 << 22
+DIMENSIONS = SHAPE_DIMENSIONS + WORD_DIMENSIONS
 #: A text is predicted good from this score on.
 THRESHOLD = 0.3
 
@@ -37,32 +42,42 @@ _SHAPES = bytes.maketrans(
     bytes(65 if 65 <= c <= 90 else 97 if 97 <= c <= 122 or c >= 128 else 48 if 48 <= c <= 57 else c for c in range(256)),
 )
 _RUN = re.compile(rb"(.)\1+", re.DOTALL)
+_AROUND = re.compile(r"^[\W_]+|[\W_]+$")
 #: Distinct words whose codes a task remembers before it starts anew.
 _REMEMBERED = 500_000
 
 
 class WordCodes(dict):
-    """Codes of words' shapes, worked out once per distinct word."""
+    """Codes of words, worked out once per distinct word: eight bytes for the
+    shape and eight for the word itself."""
 
-    def __missing__(self, word: bytes) -> int:
+    def __missing__(self, word: bytes) -> bytes:
         if len(self) >= _REMEMBERED:
             self.clear()
         shape = _RUN.sub(rb"\1", word.translate(_SHAPES))
-        code = self[word] = int.from_bytes(shape[:8].ljust(8, b"\0"), "little")
+        lower = word.decode("utf-8", "replace").lower()
+        code = self[word] = shape[:8].ljust(8, b"\0") + xxhash.xxh3_64_digest(_AROUND.sub("", lower) or lower)
         return code
 
 
+def hashed_ngrams(codes: np.ndarray, dimensions: int) -> np.ndarray:
+    """The sorted distinct dimensions of the n-grams of a text's codes, and of
+    one that every text has."""
+    pairs = mixed(codes[:-1]) + codes[1:] * np.uint64(3)
+    triples = mixed(pairs[:-1]) + codes[2:] * np.uint64(5)
+    grams = mixed(np.concatenate([codes, pairs, triples, np.zeros(1, np.uint64)]))
+    found = np.sort((grams % np.uint64(dimensions)).astype(np.uint32))
+    return found[np.append(True, found[1:] != found[:-1])]
+
+
 def ngram_indicators(text: bytes, codes: WordCodes) -> np.ndarray:
     """The sorted distinct dimensions of a text's n-grams, whole text."""
     words = text.split()
-    shapes = np.fromiter(map(codes.__getitem__, words), np.uint64, len(words))
+    shapes, whole = np.frombuffer(b"".join(map(codes.__getitem__, words)), np.uint64).reshape(-1, 2).T.copy()
     if len(words) > 1:
         repeats = np.fromiter(map(bytes.__eq__, words[1:], words), bool, len(words) - 1)
         shapes[1:][repeats] = 1
-    pairs = mixed(shapes[:-1]) + shapes[1:] * np.uint64(3)
-    triples = mixed(pairs[:-1]) + shapes[2:] * np.uint64(5)
-    grams = mixed(np.concatenate([shapes, pairs, triples, np.zeros(1, np.uint64)]))
-    return np.unique((grams % np.uint64(DIMENSIONS)).astype(np.uint32))
+    return np.concatenate([hashed_ngrams(shapes, SHAPE_DIMENSIONS), hashed_ngrams(whole, WORD_DIMENSIONS) + np.uint32(SHAPE_DIMENSIONS)])
 
 
 @dataclass
@@ -84,10 +99,9 @@ class QualityModel:
 
 def log_count_ratios(texts: list[np.ndarray], good: np.ndarray, smoothing: float = 1.0) -> np.ndarray:
     """Per dimension, the log ratio of its share among good and bad texts."""
-    counts = [
-        smoothing + np.bincount(np.concatenate([x for x, y in zip(texts, good) if y == side] or [[]]).astype(np.int64), minlength=DIMENSIONS)
-        for side in (True, False)
-    ]
+    counts = np.full((2, DIMENSIONS), smoothing)
+    for x, y in zip(texts, good):
+        counts[0 if y else 1][x] += 1  # a text's dimensions are distinct
     return np.log(counts[0] / counts[0].sum()) - np.log(counts[1] / counts[1].sum())
 
 

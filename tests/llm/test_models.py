@@ -29,6 +29,17 @@ def test_descent_separates_what_can_be_separated():
     assert all((weights[x].sum() / np.sqrt(len(x)) + bias > 0) == y for x, y in zip(texts, good))
 
 
+def test_texts_that_differ_only_in_their_words_are_told_apart(spark):
+    # Made-up texts: sentences of equal case and punctuation, about two subjects.
+    random.seed(5)
+    subjects = "cheap pills casino bonus winner jackpot click".split(), "river valley stone bridge meadow harbour forest".split()
+    texts = [" ".join(random.choices([*subjects[k % 2], "the", "and", "with", "under"], k=30)).capitalize() + "." for k in range(200)]
+    docs = documents(spark, texts)
+    labels = spark.createDataFrame([(k, k % 2) for k in range(100)], "doc_id long, quality int")
+    scored = quality.classify(docs, quality.train(docs, labels), threshold=0.5).where("doc_id >= 100").collect()
+    assert [r.predicted for r in scored] == [r.doc_id % 2 for r in scored]
+
+
 def test_quality_of_odd_tables(spark):
     docs = odd(spark)
     labels = spark.createDataFrame([(i, i % 2) for i in range(8)] + [(4, 0), (None, 1), (99, 1), (5, None)], "doc_id long, quality int")
