@@ -31,14 +31,20 @@ _MARKUP = re.compile(
     re.DOTALL,
 )
 _SPACE = re.compile(r"[ \t\n\r\f]+")
-_UNSEEN = re.compile(
-    r"""(?:^|\s)hidden(?=$|[\s/=])|\bstyle\s*=\s*["']?[^"'>]*?(?:display\s*:\s*none|visibility\s*:\s*hidden)|\btype\s*=\s*["']?hidden\b""", re.I
-)
-_NUMBER = {name: re.compile(rf"""\b{name}\s*=\s*["']?\s*(\d{{1,4}})""", re.I) for name in ("colspan", "rowspan", "start")}
+_ATTRIBUTE = re.compile(r"""([^\s/>=][^\s/>=]*+)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|([^\s>"']+)))?""")
+_SHOWN = re.compile(r"(?:^|;)\s*(display|visibility)\s*:\s*([a-z-]+)\s*(!\s*important)?", re.I)
+_DIGITS = re.compile(r"\s*(\d{1,4})")
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 RAW = frozenset("script style textarea title iframe noembed noframes xmp".split())
-INVISIBLE = frozenset("head script style template title iframe noembed noframes datalist object audio video canvas svg".split())
+INVISIBLE = frozenset("head script style template title iframe noembed noframes datalist object audio video canvas".split())
+#: Parts of a drawing whose text is not shown where it stands.
+UNDRAWN = INVISIBLE | frozenset("defs symbol clippath mask pattern marker desc metadata".split())
+#: Start tags that end a drawing left open.
+ENDS_DRAWING = frozenset(
+    "b big blockquote body br center code dd div dl dt em embed h1 h2 h3 h4 h5 h6 head hr i img li menu meta ol p pre ruby s small"
+    " span strong strike sub sup table tt u ul var".split()
+)
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure hr fieldset".split())
 BLOCK = SPACED | frozenset(
     "html body div section article nav aside header footer main address form li dt dd tr td th caption thead tbody tfoot"
@@ -64,12 +70,27 @@ class Element:
     __slots__ = ("tag", "attributes", "children")
 
     def __init__(self, tag: str, attributes: str = ""):
-        self.tag, self.attributes, self.children = tag, attributes, []
+        self.tag, self.attributes, self.children = tag, {}, []
+        if attributes and not attributes.isspace():
+            for name, *values in _ATTRIBUTE.findall(attributes):
+                self.attributes.setdefault(name.lower(), "".join(values))
 
     def number(self, name: str, default: int = 1) -> int:
-        found = _NUMBER[name].search(self.attributes)
+        found = _DIGITS.match(self.attributes.get(name, ""))
         return int(found[1]) if found else default
 
+    def hidden(self) -> bool:
+        """Whether the element's own attributes hide it."""
+        if "hidden" in self.attributes:
+            return True
+        if "style" not in self.attributes:
+            return False
+        shown = {}
+        for name, value, important in _SHOWN.findall(unescape(self.attributes["style"])):
+            if important or not shown.get(name.lower(), ("", ""))[1]:
+                shown[name.lower()] = value.lower(), important
+        return shown.get("display", ("",))[0] == "none" or shown.get("visibility", ("",))[0] in ("hidden", "collapse")
+
 
 def build_tree(html: str) -> Element:
     """The element tree of a page.  Unclosed comments and scripts reach to the
@@ -107,12 +128,18 @@ def build_tree(html: str) -> Element:
                     names.subtract(element.tag for element in stack[inner:])
                     del stack[inner:]
             continue
+        drawing = names["svg"] > names["foreignobject"]
+        if drawing and tag in ENDS_DRAWING:
+            end({"svg"}, {"foreignobject", "desc"})
+            drawing = False
         if tag in BLOCK:
             end({"p"}, _WALLS | {"button"})
         if tag in ENDS:
             end(*ENDS[tag])
         element = Element(tag, token[3])
         stack[-1].children.append(element)
+        if (drawing or tag == "svg") and token[3].endswith("/"):
+            continue  # only in drawings does the slash end an element
         if tag in RAW:
             close = re.compile(rf"</{re.escape(tag)}(?=[\s/>])[^>]*>?", re.I).search(html, at)
             element.children.append(unescape(html[at : close.start() if close else len(html)]))
@@ -156,9 +183,14 @@ def lay_out(element: Element, page: Page, tables: int = 0) -> None:
             page.inline.append(child)
             continue
         tag = child.tag
-        if tag in INVISIBLE or child.attributes and _UNSEEN.search(child.attributes):
+        if tag in INVISIBLE or child.attributes and child.hidden():
             continue
-        if tag == "br":
+        if tag == "svg":
+            for text in drawn_texts(child):
+                page.inline.append(" ")
+                lay_out(text, page, tables)
+                page.inline.append(" ")
+        elif tag == "br":
             if not "".join(page.inline).strip():
                 page.gap = page.gap or bool(page.lines)
             page.end_line()
@@ -186,6 +218,31 @@ def lay_out(element: Element, page: Page, tables: int = 0) -> None:
             page.end_line(tag in SPACED and not nested)
 
 
+def drawn_texts(element: Element) -> Iterator[Element]:
+    """The shown elements of a drawing that hold text or markup.  Pieces of a
+    text that have a place of their own are set apart by a blank."""
+    for child in element.children:
+        if isinstance(child, str) or child.tag in UNDRAWN or child.hidden():
+            continue
+        if child.tag == "foreignobject":
+            yield child
+        elif child.tag == "text":
+            yield _placed(child)
+        else:
+            yield from drawn_texts(child)
+
+
+def _placed(element: Element) -> Element:
+    """A text of a drawing without its descriptions."""
+    copy = Element(element.tag)
+    for child in element.children:
+        if isinstance(child, str):
+            copy.children.append(child)
+        elif child.tag not in UNDRAWN and not child.hidden():
+            copy.children += [" ", _placed(child)] if child.attributes.keys() & {"x", "y"} else [_placed(child)]
+    return copy
+
+
 def _plain(element: Element) -> str:
     """Text with its line breaks, for preformatted elements."""
     parts = []
@@ -194,7 +251,9 @@ def _plain(element: Element) -> str:
             parts.append(child)
         elif child.tag == "br":
             parts.append("\n")
-        elif child.tag not in INVISIBLE and not _UNSEEN.search(child.attributes):
+        elif child.tag == "svg":
+            parts += [f" {_plain(text)} " for text in drawn_texts(child)]
+        elif child.tag not in INVISIBLE and not child.hidden():
             parts.append(_plain(child))
     return "".join(parts)
 
@@ -205,7 +264,7 @@ def _rows(element: Element) -> Iterator[Element]:
         if isinstance(child, str):
             if not child.strip():
                 continue
-        elif child.tag in INVISIBLE or _UNSEEN.search(child.attributes):
+        elif child.tag in INVISIBLE or child.hidden():
             continue
         elif child.tag in ("thead", "tbody", "tfoot"):
             yield from _rows(child)
@@ -231,7 +290,7 @@ def table_lines(table: Element, tables: int) -> list[str]:
                 if not child.strip():
                     continue
                 cell.children = [child]
-            elif cell.attributes and _UNSEEN.search(cell.attributes):
+            elif cell.hidden():
                 continue
             while filled.get(column, 0):
                 column += 1

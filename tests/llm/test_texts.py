@@ -25,6 +25,10 @@ from tests.llm.rows import documents, odd
         ("<table><tr><th>Name<th>Qty<tr><td>Apples<td>10</table>", "Name    Qty\nApples  10"),
         ("<title>t</title><script>a<b</script><div hidden>no</div><p style='display: none'>no</p>yes", "yes"),
         ("<pre>\n a  b\n   c</pre>", " a  b\n   c"),
+        ('<body class="a hidden b"><a title="Five hidden gems">Five</a> <b data-style="display:none" title="type=hidden">gems</b>', "Five gems"),
+        ("<p class=x HIDDEN>no</p><p style='color:red;visibility:hidden'>no</p><p style='display:none;display:block'>yes</p>", "yes"),
+        ("a<svg><title/><defs><text>no</text></defs><g><path d='M0 0'/><text x=1>Q1<tspan x=5>up</tspan></text></g></svg>b", "a Q1 up b"),
+        ("<svg hidden><text>no</text></svg><svg><path><p>after</p>", "after"),
         ("a</b></p> < b", "a\n\n< b"),
     ],
 )
