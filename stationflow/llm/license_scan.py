@@ -1,19 +1,22 @@
-"""Licence notices in documents, by similarity to known templates.
-
-A text's lines are lower-cased and stripped of punctuation.  Lines that share
-at least half of their word pairs with some template are suspects; each
-suspect line, and each run of neighbouring ones, is compared with the
-templates by the Dice coefficient of their sets of word pairs.  Two sets can
-only reach a coefficient if their sizes are close enough, so most templates
-are ruled out by size alone.
+"""Licence notices and texts in documents, by similarity to known templates.
+
+A text is lower-cased and stripped of punctuation and line breaks.  Windows
+slide over its words and are compared with each template by the Dice
+coefficient of their sets of word pairs.  Two sets can only reach a
+coefficient if they share enough pairs, so templates that have too few of
+theirs in the text are ruled out at once, and windows begin and end only at a
+template's pairs.  Where windows of several licences meet, the one that shares
+the most pairs with its template stands.
 """
 
 from __future__ import annotations
 
 import re
-from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from heapq import heapify, heappop, heappush
+from itertools import repeat
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,9 +77,43 @@ TEMPLATES = [
 _APART = re.compile(r"[\W_]+")
 
 
-def word_pairs(text: str) -> set[tuple[str, str]]:
-    words = _APART.sub(" ", text.lower()).split()
-    return set(zip(words, words[1:]))
+def plain_words(text: str) -> list[str]:
+    return _APART.sub(" ", text.lower()).split()
+
+
+def similar_windows(known: np.ndarray, before: np.ndarray, size: int, reach: int, dice: float) -> list[tuple[int, float, int, int]]:
+    """The windows most similar to a template, best first and none overlapping
+    another: shared pairs, coefficient, start and end.
+
+    ``known`` marks the text's word pairs that the template has, ``before``
+    gives where each pair last stood.  The template has ``size`` distinct pairs;
+    windows hold at most ``reach`` pairs.
+    """
+    at = np.flatnonzero(known)
+    # The distinct known pairs within reach of a start bound what it can attain.
+    count = len(known) + 1
+    shared = np.cumsum(np.bincount(np.maximum(before[at], at - reach) + 1, minlength=count) - np.bincount(at + 1, minlength=count))[at]
+    bounds = 2 * shared / (shared + size)
+    heap = [(-bound, start, 0, 0) for bound, start in zip(bounds.tolist(), at.tolist()) if bound >= dice]
+    heapify(heap)
+    taken, windows = np.zeros(len(known), bool), []
+    while heap:
+        value, start, end, hits = heappop(heap)
+        if taken[start]:
+            continue
+        if end and not taken[start:end].any():
+            taken[start:end] = True
+            windows.append((hits, -value, start, end))
+            continue
+        rest = taken[start : start + reach]
+        stop = start + (int(rest.argmax()) if rest.any() else len(rest))
+        new = before[start:stop] < start
+        found = np.cumsum(new & known[start:stop])
+        values = 2 * found / (np.cumsum(new) + size)
+        best = int(values.argmax())
+        if values[best] >= dice:
+            heappush(heap, (-float(values[best]), start, start + best + 1, int(found[best])))
+    return windows
 
 
 class LicenseMatcher:
@@ -84,46 +121,60 @@ class LicenseMatcher:
 
     def __init__(self, templates: list[tuple[str, str]] = TEMPLATES, dice: float = DICE):
         self.dice = dice
-        self.templates = sorted(((len(pairs), name, pairs) for name, text in templates if (pairs := word_pairs(text))), key=lambda x: x[:2])
-        self.sizes = [size for size, _, _ in self.templates]
-        self.known = frozenset().union(*(pairs for _, _, pairs in self.templates))
-
-    def best(self, pairs: set[tuple[str, str]]) -> tuple[float, str]:
-        """The most similar template's coefficient and licence; (0, "") if none
-        reaches the threshold.  Of equals the smaller template wins."""
-        size, most = len(pairs), (0.0, "")
-        low = bisect_left(self.sizes, size * self.dice / (2 - self.dice) - 1e-9)
-        high = bisect_right(self.sizes, size * (2 - self.dice) / self.dice + 1e-9)
-        for other, name, template in self.templates[low:high]:
-            score = 2 * len(pairs & template) / (size + other)
-            if score >= self.dice and score > most[0]:
-                most = (score, name)
-        return most
+        split = [(name, words) for name, text in templates if len(words := plain_words(text)) > 1]
+        self.names = [name for name, _ in split]
+        self.numbers: dict[str, int] = {}
+        for _, words in split:
+            for word in words:
+                self.numbers.setdefault(word, len(self.numbers) + 1)
+        own = [np.unique(self.codes(words)) for _, words in split]
+        self.pairs = np.unique(np.concatenate([*own, np.zeros(1, np.int64)]))  # 0 stands for every unknown pair
+        self.has = np.stack([np.isin(self.pairs, codes) for codes in own], 1) if own else np.zeros((1, 0), bool)
+        self.sizes = self.has.sum(0)
+        self.needed = self.sizes * dice / (2 - dice) - 1e-9
+        self.reach = [int(np.ceil((len(words) - 1) * (2 - dice) / dice)) for _, words in split]
+
+    def codes(self, words: list[str]) -> np.ndarray:
+        """A number for each pair of neighbouring words, 0 if one is unknown."""
+        numbers = np.fromiter(map(self.numbers.get, words, repeat(0)), np.int64, len(words))
+        return ((numbers[:-1] << 32) | numbers[1:]) * ((numbers[:-1] > 0) & (numbers[1:] > 0))
 
     def scan(self, text: str | None) -> dict[str, tuple[float, int]]:
         """By licence, its best coefficient in the text and the first line (from
         0) where that occurs."""
-        found: dict[str, tuple[float, int]] = {}
-
-        def compare(pairs: set[tuple[str, str]], line: int) -> None:
-            score, name = self.best(pairs)
-            if score > found.get(name, (0.0, 0))[0]:
-                found[name] = (score, line)
-
-        run, begun, lines = [], 0, 0
-        for number, line in enumerate([*(text or "").splitlines(), "."]):
-            words = _APART.sub(" ", line.lower()).split()
-            pairs = set(zip(words, words[1:]))
-            if pairs and not self.known.isdisjoint(pairs) and 2 * len(pairs & self.known) >= len(pairs):
-                compare(pairs, number)
-                begun = begun if run else number
-                lines += 1
-                run += words
-            elif words or line == ".":
-                if lines > 1:
-                    compare(set(zip(run, run[1:])), begun)
-                run, lines = [], 0
-        return found
+        words = plain_words(text or "")
+        codes = self.codes(words)
+        places = np.flatnonzero(codes)
+        rows = np.searchsorted(self.pairs, codes[places])
+        rows[rows == len(self.pairs)] = 0
+        rows[self.pairs[rows] != codes[places]] = 0
+        likely = np.flatnonzero(self.has[np.unique(rows)].sum(0) >= self.needed)
+        if not len(likely):
+            return {}
+        of_pair = np.zeros(len(codes), np.int64)
+        of_pair[places] = rows
+        last: dict[tuple[str, str], int] = {}
+        before = np.empty(len(codes), np.int64)
+        for at, pair in enumerate(zip(words, words[1:])):
+            before[at] = last.get(pair, -1)
+            last[pair] = at
+        windows = [
+            (*window, self.names[k])
+            for k in likely.tolist()
+            for window in similar_windows(self.has[of_pair, k], before, int(self.sizes[k]), self.reach[k], self.dice)
+        ]
+        owners, best = np.zeros(len(codes), np.int64), {}
+        owner = {name: number for number, name in enumerate(self.names, 1)}
+        for _, value, start, end, name in sorted(windows, key=lambda w: (-w[0], -w[1], w[2], w[4])):
+            held = owners[start:end]
+            if 2 * np.count_nonzero((held > 0) & (held != owner[name])) > end - start:
+                continue
+            held[held == 0] = owner[name]
+            best[name] = max(best.get(name, (0.0, 0)), (value, -start))
+        if not best:
+            return {}
+        ends = np.cumsum([len(plain_words(line)) for line in text.splitlines()])
+        return {name: (value, int(np.searchsorted(ends, -start, "right"))) for name, (value, start) in best.items()}
 
 
 def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", templates: list[tuple[str, str]] | None = None, dice: float = DICE) -> DataFrame:

@@ -53,6 +53,19 @@ def test_licences_are_found_in_lines_and_across_them():
     assert matcher.scan(None) == {} == matcher.scan("MIT")
 
 
+def test_licences_are_found_regardless_of_line_breaks():
+    matcher = license_scan.LicenseMatcher()
+    longest = {name: text for name, text in sorted(license_scan.TEMPLATES, key=lambda t: len(t[1]))}
+    notice = "Licensed under the MIT License. See LICENSE in the project root for license information."
+    assert set(matcher.scan(notice)) == {"MIT"}
+    for first, second in (("ISC", "GPL-3.0"), ("MIT", "ISC")):
+        found = matcher.scan(f"Some prose.\n{longest[first]}\n\n{longest[second]}")
+        assert {name: score for name, (score, _) in found.items()} == {first: 1.0, second: 1.0}
+        assert found[first][1] == 1
+    one_line = " ".join(f"Some prose. {longest['ISC']} More prose.".split())
+    assert matcher.scan(one_line) == {"ISC": (1.0, 0)}
+
+
 def distance(pattern, text):
     """Fewest edits from ``pattern`` to a part of ``text``, by the full table."""
     row = [0] * (len(text) + 1)
