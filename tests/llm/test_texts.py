@@ -58,7 +58,7 @@ def test_licences_are_found_regardless_of_line_breaks():
     longest = {name: text for name, text in sorted(license_scan.TEMPLATES, key=lambda t: len(t[1]))}
     notice = "Licensed under the MIT License. See LICENSE in the project root for license information."
     assert set(matcher.scan(notice)) == {"MIT"}
-    for first, second in (("ISC", "GPL-3.0"), ("MIT", "ISC")):
+    for first, second in (("ISC", "GPL-3.0"), ("MIT", "ISC"), ("BSD-2-Clause", "MIT")):
         found = matcher.scan(f"Some prose.\n{longest[first]}\n\n{longest[second]}")
         assert {name: score for name, (score, _) in found.items()} == {first: 1.0, second: 1.0}
         assert found[first][1] == 1
@@ -66,6 +66,14 @@ def test_licences_are_found_regardless_of_line_breaks():
     assert matcher.scan(one_line) == {"ISC": (1.0, 0)}
 
 
+def test_every_template_is_found_as_its_own_licence():
+    matcher = license_scan.LicenseMatcher()
+    for name, text in license_scan.TEMPLATES:
+        assert {k: score for k, (score, _) in matcher.scan(f"It says:\n{text}\nThat is all.").items()} == {name: 1.0}
+    names = {name for name, _ in license_scan.TEMPLATES}
+    assert {"BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "LGPL-2.1", "LGPL-3.0", "AGPL-3.0", "Unlicense", "CC0-1.0", "MPL-2.0"} <= names
+
+
 def distance(pattern, text):
     """Fewest edits from ``pattern`` to a part of ``text``, by the full table."""
     row = [0] * (len(text) + 1)
