@@ -102,7 +102,9 @@ def log_count_ratios(texts: list[np.ndarray], good: np.ndarray, smoothing: float
     counts = np.full((2, DIMENSIONS), smoothing)
     for x, y in zip(texts, good):
         counts[0 if y else 1][x] += 1  # a text's dimensions are distinct
-    return np.log(counts[0] / counts[0].sum()) - np.log(counts[1] / counts[1].sum())
+    counts /= counts.sum(1, keepdims=True)
+    np.log(counts, out=counts)
+    return counts[0] - counts[1]
 
 
 def dual_coordinate_descent(
@@ -113,13 +115,13 @@ def dual_coordinate_descent(
     Each step solves one text's dual variable exactly, within 0 and ``cost``.
     """
     signs = np.where(good, 1.0, -1.0)
-    values = [(ratios[x] / np.sqrt(len(x))) for x in texts]
-    norms = np.array([v @ v + 1.0 for v in values])
+    scaled = lambda x: ratios[x] / np.sqrt(len(x))  # worked out anew each time, to save memory
+    norms = np.array([v @ v + 1.0 for v in map(scaled, texts)])
     alpha, weights, bias = np.zeros(len(texts)), np.zeros(DIMENSIONS), 0.0
     random = np.random.default_rng(seed)
     for _ in range(passes):
         for i in random.permutation(len(texts)):
-            x, v, sign = texts[i], values[i], signs[i]
+            x, v, sign = texts[i], scaled(texts[i]), signs[i]
             gradient = sign * (weights[x] @ v + bias) - 1
             now = min(max(alpha[i] - gradient / norms[i], 0.0), cost)
             if now != alpha[i]:
