@@ -59,6 +59,23 @@ STAGED_COLUMNS = (
     "is_installed, is_renting, is_returning"
 )
 
+def _nearest_known(measure: str) -> tuple[str, str]:
+    """A measure's values around each bucket of the spine, and the joins that find them."""
+    known = f"(SELECT station_id, bucket_ts AS ts, {measure} AS v FROM bucket_means WHERE {measure} IS NOT NULL)"
+    columns = (
+        f"m.{measure} AS {measure}_actual, {measure}_b.v AS {measure}_prev, {measure}_b.ts AS {measure}_prev_ts, "
+        f"{measure}_a.v AS {measure}_after, {measure}_a.ts AS {measure}_after_ts"
+    )
+    joins = "".join(
+        f"\n  ASOF LEFT JOIN {known} {measure}_{side} "
+        f"ON s.station_id = {measure}_{side}.station_id AND s.bucket_ts {comparison} {measure}_{side}.ts"
+        for side, comparison in (("b", ">"), ("a", "<"))
+    )
+    return columns, joins
+
+
+_NEAREST = [_nearest_known(m) for m in ("mechanical", "ebike", "docks")]
+
 BUCKET_MEANS_CTE = """
 bucket_means AS (
   SELECT station_id, bucket_ts,
@@ -76,32 +93,14 @@ spine AS (
   SELECT station_id, unnest(generate_series(lo, hi, INTERVAL 10 MINUTE)) AS bucket_ts
   FROM bounds
 ),
-grid AS (
-  SELECT s.station_id, s.bucket_ts,
-    b.mechanical AS mechanical_actual, b.ebike AS ebike_actual, b.docks AS docks_actual
-  FROM spine s LEFT JOIN bucket_means b USING (station_id, bucket_ts)
-),
 neighbours AS (
-  SELECT *,
-    last_value(mechanical_actual IGNORE NULLS) OVER prior AS mechanical_prev,
-    first_value(mechanical_actual IGNORE NULLS) OVER later AS mechanical_after,
-    last_value(ebike_actual IGNORE NULLS) OVER prior AS ebike_prev,
-    first_value(ebike_actual IGNORE NULLS) OVER later AS ebike_after,
-    last_value(docks_actual IGNORE NULLS) OVER prior AS docks_prev,
-    first_value(docks_actual IGNORE NULLS) OVER later AS docks_after,
-    last_value(CASE WHEN mechanical_actual IS NOT NULL THEN bucket_ts END IGNORE NULLS) OVER prior AS mechanical_prev_ts,
-    first_value(CASE WHEN mechanical_actual IS NOT NULL THEN bucket_ts END IGNORE NULLS) OVER later AS mechanical_after_ts,
-    last_value(CASE WHEN ebike_actual IS NOT NULL THEN bucket_ts END IGNORE NULLS) OVER prior AS ebike_prev_ts,
-    first_value(CASE WHEN ebike_actual IS NOT NULL THEN bucket_ts END IGNORE NULLS) OVER later AS ebike_after_ts,
-    last_value(CASE WHEN docks_actual IS NOT NULL THEN bucket_ts END IGNORE NULLS) OVER prior AS docks_prev_ts,
-    first_value(CASE WHEN docks_actual IS NOT NULL THEN bucket_ts END IGNORE NULLS) OVER later AS docks_after_ts,
-    lag(bucket_ts) OVER (PARTITION BY station_id ORDER BY bucket_ts) AS time_before,
-    lead(bucket_ts) OVER (PARTITION BY station_id ORDER BY bucket_ts) AS time_after
-  FROM grid
-  WINDOW prior AS (PARTITION BY station_id ORDER BY bucket_ts
-                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
-         later AS (PARTITION BY station_id ORDER BY bucket_ts
-                   ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING)
+  SELECT s.station_id, s.bucket_ts,
+    """ + ",\n    ".join(columns for columns, _ in _NEAREST) + """,
+    CASE WHEN s.bucket_ts > e.lo THEN s.bucket_ts - INTERVAL 10 MINUTE END AS time_before,
+    CASE WHEN s.bucket_ts < e.hi THEN s.bucket_ts + INTERVAL 10 MINUTE END AS time_after
+  FROM spine s
+  JOIN bounds e ON e.station_id = s.station_id
+  LEFT JOIN bucket_means m ON m.station_id = s.station_id AND m.bucket_ts = s.bucket_ts""" + "".join(joins for _, joins in _NEAREST) + """
 ),
 filled AS (
   SELECT station_id, bucket_ts,
@@ -198,12 +197,11 @@ FROM (SELECT station_id, count(*) AS n FROM spine GROUP BY 1) s
 JOIN (SELECT station_id, count(*) AS n FROM bucket_means GROUP BY 1) o USING (station_id)"""
 )
 
-BUILD_AVAILABILITY_SERIES_SQL = (
-    _WITH_SERIES
-    + """
+SERIES_TAIL = """
 SELECT f.station_id, i.name, i.lat, i.lon, f.bucket_ts, f.mechanical, f.ebike, f.docks
 FROM filled f LEFT JOIN station_info i ON i.station_id = f.station_id"""
-)
+
+BUILD_AVAILABILITY_SERIES_SQL = _WITH_SERIES + SERIES_TAIL
 
 # Shortest round-trip decimal, at least one digit after the point.
 _PLAIN = (

@@ -105,7 +105,12 @@ def daily_profile_from_stations(
     versions gives the profile of ``daily_profile(availability_series(...))``
     while the join handles 144 rows per station instead of the whole series.
     """
-    means = _slot_means(filled, ["station_id"])
+    return profile_of_stations(_slot_means(filled, ["station_id"]), stations, as_of)
+
+
+def profile_of_stations(means: DataFrame, stations: DataFrame, as_of: str | None = None) -> DataFrame:
+    """The typical day from each station's slot means, once per distinct version
+    of the station's attributes."""
     versions = stations.select(*STATION_ATTRIBUTES).distinct()
     return _profile_columns(means.join(versions, "station_id", "left"), as_of)
 
