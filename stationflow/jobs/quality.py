@@ -17,7 +17,7 @@ from stationflow.operators.timeseries import series_gaps
 from stationflow.plans import staging
 from stationflow.schemas import STATION_STATUS_COLUMNS, STATION_STATUS_TABLE_DDL
 from stationflow.session import read_fact_table, read_table, run_dir, use_utc
-from stationflow.sources.tables import create_database, create_table, insert_select, materialize_table, read_back
+from stationflow.sources.tables import create_database, create_table, insert_select, kept, read_back
 
 log = logging.getLogger("stationflow")
 
@@ -301,7 +301,7 @@ def capacity_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     or, if they are many, splits the stations with the most readings."""
     staged = staging.stage_status(_raw(spark, data_dir), keep=["record_id"])
     latest = latest_capacity(read_table(spark, data_dir, "station_info"))
-    capacity = read_back(spark, materialize_table(latest, run_dir(spark, "station_capacity")))
+    capacity = kept(latest, run_dir(spark, "station_capacity"))
     occupied = (F.col("mechanical") + F.col("ebike") + F.col("docks")).alias("occupied")
     rows = staged.where(F.col("station_id").isNotNull() & F.col("docks").isNotNull()).select(
         "record_id", "station_id", "reported_at", occupied
@@ -357,7 +357,7 @@ def mart_failures(series: DataFrame, profile: DataFrame, stations: DataFrame) ->
 
 def check_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild both marts, then test the stored tables."""
-    series_path, profile_path = rebuild_marts(spark, data_dir)
+    built = rebuild_marts(spark, data_dir)
     return mart_failures(
-        read_back(spark, series_path), read_back(spark, profile_path), read_table(spark, data_dir, "station_info")
+        built.read("availability_series"), built.read("daily_profile"), read_table(spark, data_dir, "station_info")
     )

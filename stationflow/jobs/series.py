@@ -11,7 +11,8 @@ from stationflow.plans import marts, staging
 from stationflow.schemas import RAW_STATUS_FIELDS
 from stationflow.session import read_fact_table, read_table, run_dir, use_utc
 from stationflow.sources.files import read_station_file, scan_jsonl
-from stationflow.sources.tables import materialize_table, materialize_view, read_back
+from stationflow.sources.tables import materialize_table, materialize_view
+from stationflow.sources.tableset import TableSet
 
 PROFILE_AS_OF = "2025-03-17"
 
@@ -103,14 +104,12 @@ def series_fill_share(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_series(spark: SparkSession, series: DataFrame, path: str) -> DataFrame:
     """Overwrite the series table at ``path``, each file in station and bucket
     order, and return it read back in that order."""
-    materialize_table(series.sortWithinPartitions(*marts.SERIES_ORDER), path)
-    return marts.sort_series(read_back(spark, path))
+    return marts.sort_series(materialize_table(series.sortWithinPartitions(*marts.SERIES_ORDER), path))
 
 
 def write_profile(spark: SparkSession, profile: DataFrame, path: str) -> DataFrame:
     """Overwrite the profile table at ``path``, latest time of day first."""
-    materialize_table(marts.sort_profile_latest_first(profile), path)
-    return marts.sort_profile_latest_first(read_back(spark, path))
+    return marts.sort_profile_latest_first(materialize_table(marts.sort_profile_latest_first(profile), path))
 
 
 def build_availability_series(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -142,29 +141,14 @@ def profile_sorted_by_station(
     return marts.sort_profile_by_station(profile)
 
 
-def publish_marts(
-    spark: SparkSession, staged: DataFrame, stations: DataFrame, as_of: str | None, out: str
-) -> tuple[str, str]:
-    """Overwrite the series table, then the profile table from the stored
-    series, both in ``out``.  Returns their paths."""
-    series_path, profile_path = f"{out}/availability_series", f"{out}/daily_profile"
-    series = marts.availability_series(staged, stations)
-    materialize_table(series.sortWithinPartitions(*marts.SERIES_ORDER), series_path)
-    stored = read_back(spark, series_path)
-    materialize_table(
-        marts.sort_profile_latest_first(marts.daily_profile(stored, as_of)), profile_path
-    )
-    return series_path, profile_path
-
-
 def rebuild_marts(
     spark: SparkSession, data_dir: str, as_of: str = PROFILE_AS_OF, out: str | None = None
-) -> tuple[str, str]:
+) -> TableSet:
     """Publish the staged readings and the stations as views, then rebuild both
-    marts in ``out``, by default a new folder.  Returns their paths."""
+    marts in ``out``, by default a new folder."""
     staged = materialize_view(_staged(spark, data_dir), "stage_status")
     stations = materialize_view(_stations(spark, data_dir), "stg_stations")
-    return publish_marts(spark, staged, stations, as_of, out or run_dir(spark, "marts"))
+    return marts.publish(spark, staged, stations, as_of, out or run_dir(spark, "marts"))
 
 
 def landed_files_to_marts(
@@ -178,8 +162,8 @@ def landed_files_to_marts(
     on, by default today.  Returns the profile."""
     use_utc(spark)
     staged = staging.stage_status(scan_jsonl(spark, landed, RAW_STATUS_FIELDS))
-    _, profile_path = publish_marts(spark, staged, read_station_file(spark, station_file), as_of, out)
-    return marts.sort_profile_latest_first(read_back(spark, profile_path))
+    built = marts.publish(spark, staged, read_station_file(spark, station_file), as_of, out)
+    return marts.sort_profile_latest_first(built.read("daily_profile"))
 
 
 def refresh_marts(
@@ -187,7 +171,6 @@ def refresh_marts(
 ) -> DataFrame:
     """Transform-only run: rebuild both marts (see ``rebuild_marts``) and
     return each table's row count."""
-    paths = rebuild_marts(spark, data_dir, as_of, out)
-    names = ("availability_series", "daily_profile")
-    counts = [(name, read_back(spark, path).count()) for name, path in zip(names, paths)]
+    built = rebuild_marts(spark, data_dir, as_of, out)
+    counts = [(name, built.read(name).count()) for name in ("availability_series", "daily_profile")]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")

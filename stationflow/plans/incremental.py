@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from stationflow.plans import marts, staging
 from stationflow.session import run_dir
-from stationflow.sources.tables import materialize_table, read_back
+from stationflow.sources.tables import kept, read_back
 
 SERIES_BUCKETS = 64
 
@@ -61,7 +61,7 @@ def refresh_series_table(
     """
     ids = new_readings.where(F.col("station_id").isNotNull()).select("station_id").distinct()
     # Stored first: knowing the list's size, Spark can broadcast it or split hot stations.
-    renewed = read_back(spark, materialize_table(ids, run_dir(spark, "touched_stations")))
+    renewed = kept(ids, run_dir(spark, "touched_stations"))
     touched = [r[0] for r in renewed.select(station_bucket(buckets)).distinct().collect()]
     if touched:
         in_touched = station_bucket(buckets).isin(touched)

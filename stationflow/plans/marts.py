@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationflow import MEASURES
 from stationflow.functions import anchor_time_of_day, hour_of_time, location_label, time_of_day
 from stationflow.operators.timeseries import bucket_average, fill_gaps
+from stationflow.sources.tableset import TableSet
 
 SERIES_COLUMNS = ["station_id", "name", "lat", "lon", "bucket_ts", *MEASURES]
 PROFILE_COLUMNS = [
@@ -121,3 +122,16 @@ def sort_profile_latest_first(profile: DataFrame) -> DataFrame:
 
 def sort_profile_by_station(profile: DataFrame) -> DataFrame:
     return profile.orderBy("station_id", "time_of_day")
+
+
+def publish(
+    spark: SparkSession, staged: DataFrame, stations: DataFrame, as_of: str | None, out: str
+) -> TableSet:
+    """Rebuild ``availability_series`` and, from the stored series, ``daily_profile``
+    in ``out``.  Both switch to their new rows together, once both are whole."""
+    tables = TableSet(spark, out)
+    tables.stage(availability_series(staged, stations), "availability_series", order=SERIES_ORDER)
+    profile = daily_profile(tables.read("availability_series"), as_of)
+    tables.stage(sort_profile_latest_first(profile), "daily_profile")
+    tables.commit()
+    return tables

@@ -57,8 +57,9 @@ def lowered(sums: DataFrame) -> DataFrame:
     return sums.select("station_id", "bucket_ts", *[(-F.col(c)).alias(c) for c in [*SUMS, "readings"]])
 
 
-def bucket_means(sums: DataFrame) -> DataFrame:
-    return sums.select("station_id", "bucket_ts", *[(F.col(f"{m}_sum") / F.nullif(F.col(f"{m}_n"), F.lit(0))).cast("double").alias(m) for m in MEASURES])
+def bucket_means(sums: DataFrame, *keep: str) -> DataFrame:
+    """Each bucket's means, with the columns ``keep`` after them."""
+    return sums.select("station_id", "bucket_ts", *[(F.col(f"{m}_sum") / F.nullif(F.col(f"{m}_n"), F.lit(0))).cast("double").alias(m) for m in MEASURES], *keep)
 
 
 def days_in(rows: DataFrame, *days: Column) -> list[str]:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from stationflow.schemas import STATION_STATUS_TABLE_DDL, STATIONS_TABLE_DDL
+from stationflow.sources.tableset import TableSet
 
 
 def materialize_view(df: DataFrame, name: str) -> DataFrame:
@@ -15,22 +16,29 @@ def materialize_view(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
-def materialize_table(
-    df: DataFrame, path: str, partition_by: list[str] | None = None, dynamic: bool = False
-) -> str:
-    """Write a table as Parquet at ``path``, replacing it.
+def materialize_table(df: DataFrame, path: str) -> DataFrame:
+    """Replace the table at ``path`` by ``df`` and return it read back.
 
-    With ``dynamic`` and ``partition_by`` only the partitions present in
-    ``df`` are replaced.  Never call this with a path that ``df`` itself
-    reads: Spark would delete its own input.
+    The rows go to a new folder first (see ``TableSet``), so ``df`` may read the
+    table itself, and a write that fails leaves the earlier rows in place.
     """
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    if dynamic:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path)
-    return path
+    tables = TableSet(df.sparkSession, path)
+    tables.stage(df, "rows")
+    tables.commit()
+    return tables.read("rows")
+
+
+def read_materialized(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+    """The table at ``path`` as ``materialize_table`` left it last; with ``schema``,
+    a table that was never written has no rows."""
+    return TableSet(spark, path).read("rows", schema)
+
+
+def kept(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written to the new folder ``path`` and read again, for steps that use
+    it more than once and a planner that knows its size."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def read_back(spark: SparkSession, path: str) -> DataFrame:

@@ -4,7 +4,7 @@ Every write goes to a new folder, so what readers see stays as it is until
 ``commit`` names the new folders in one small state file.  A run that fails
 before that leaves the old tables readable and is simply repeated.
 
-    <path>/<table>/version=<id>/part=<part>/   rows, as Parquet
+    <path>/<table>/version=<id>/part=<part>/   rows
     <path>/states/<number>-<id>/               which versions and parts count
 
 A table is replaced as a whole or by parts, such as days; the parts that a run
@@ -30,11 +30,11 @@ class TableSet:
     """The tables under ``path`` as the latest commit left them.
 
     ``mark`` is a number that the committing job keeps with its tables, such as
-    the last batch they hold; -1 at first.
+    the last batch they hold; -1 at first.  ``form`` is the files' format.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark, self.path = spark, path.rstrip("/")
+    def __init__(self, spark: SparkSession, path: str, form: str = "parquet"):
+        self.spark, self.path, self.form = spark, path.rstrip("/"), form
         self.number, self.mark = 0, -1
         self.live: dict[str, list[tuple[str, str]]] = {}
         self.staged: dict[str, list[tuple[str, str]]] = {}
@@ -76,12 +76,12 @@ class TableSet:
         version = f"{self.number + 1:08d}-{uuid.uuid4().hex[:8]}"
         folder = f"{self.path}/{name}/version={version}"
         if part is None:
-            (rows.sortWithinPartitions(*order) if order else rows).write.parquet(f"{folder}/part={WHOLE}")
+            (rows.sortWithinPartitions(*order) if order else rows).write.format(self.form).save(f"{folder}/part={WHOLE}", ignoreNullFields=False)
             self.staged[name] = [(version, WHOLE)]
             return
         (
             rows.withColumn("part", part).hint("rebalance", "part")
-            .sortWithinPartitions("part", *order).write.partitionBy("part").parquet(folder)
+            .sortWithinPartitions("part", *order).write.partitionBy("part").format(self.form).save(folder, ignoreNullFields=False)
         )
         kept = [(v, p) for v, p in self._parts(name) if p not in parts]
         self.staged[name] = kept + [(version, p) for p in parts]
@@ -94,17 +94,22 @@ class TableSet:
         held = [(v, p) for v, p in self._parts(name) if parts is None or p in parts]
         if len(held) == 1 and held[0][1] == WHOLE:
             reader = self.spark.read.schema(schema) if schema else self.spark.read
-            return reader.parquet(f"{self.path}/{name}/version={held[0][0]}/part={WHOLE}")
+            return reader.format(self.form).load(self.folder(name))
         fields = self.spark.createDataFrame([], schema).schema
         if not held:
             return self.spark.createDataFrame([], fields)
         found = (
             self.spark.read.schema(StructType([*fields.fields]).add("version", "string").add("part", "string"))
             .option("basePath", f"{self.path}/{name}")
-            .parquet(*sorted({f"{self.path}/{name}/version={v}" for v, _ in held}))
+            .format(self.form).load(sorted({f"{self.path}/{name}/version={v}" for v, _ in held}))
         )
         return found.where(F.expr(_live_rows(held))).select(*fields.names)
 
+    def folder(self, name: str) -> str:
+        """Where the files of table ``name``, written as a whole, lie at present."""
+        ((version, part),) = self._parts(name)
+        return f"{self.path}/{name}/version={version}/part={part}"
+
     def commit(self, mark: int = -1) -> None:
         """Switch every staged table at once, and keep ``mark`` with them."""
         live = self.live | self.staged
@@ -119,7 +124,7 @@ class TableSet:
         held = self.live[name]
         columns = self.read(name, schema).schema.fields
         if held:
-            source = f"parquet.`{self.path}/{name}`"
+            source = f"{self.form}.`{self.path}/{name}`"
             names = ", ".join(f"`{c.name}`" for c in columns)
             query = f"SELECT {names} FROM {source} WHERE {_live_rows(held)}"
         else:

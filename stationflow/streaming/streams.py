@@ -12,11 +12,12 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from stationflow import MEASURES, OUTAGE_GAP_SECONDS
 from stationflow.functions import flag_value, payload_count
 from stationflow.operators.sessions import gap_sessions, merge_intervals
-from stationflow.plans import marts, staging
+from stationflow.plans import marts, revisions, staging
 from stationflow.schemas import INPUT_TABLES, RAW_STATUS_FIELDS
 from stationflow.session import use_utc
 from stationflow.sources import snapshots as snap
 from stationflow.sources.tables import read_back, read_or_empty
+from stationflow.sources.tableset import TableSet
 
 # ---------------------------------------------------------------------------
 # Sources and runners.
@@ -175,85 +176,58 @@ def stream_snapshots(
 
 
 # ---------------------------------------------------------------------------
-# Aggregating streams with partial aggregates as state.
+# Aggregating streams.
 #
-# A batch appends what it contributes, under its batch id, and the partial
-# results of all batches are combined on read.  So a batch costs its own rows
-# only, however many came before it, late rows are merged like any others, and
-# a replayed batch replaces its own part.
+# The state is one row of sums per station and 10-minute bucket, parted by day.
+# A batch merges its readings into the days they fall on and leaves the others
+# alone, so late rows count like any others and a read opens one folder a day,
+# however many batches there were.
 
 
-def read_summed(spark: SparkSession, out: str, schema: T.StructType, keys: list[str]) -> DataFrame:
-    """The batches' partial sums at ``out``, added up per ``keys``."""
-    sums = [c for c in schema.fieldNames() if c not in keys]
-    return read_or_empty(spark, out, schema).groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums])
+def _stream_bucket_sums(spark: SparkSession, src: str, out: str, checkpoint: str, poll: str | None) -> StreamingQuery:
+    use_utc(spark)
 
+    def batch(df: DataFrame, batch_id: int) -> None:
+        tables = TableSet(spark, out)
+        if batch_id > tables.mark:  # otherwise a replay of what the tables hold
+            revisions.merge_sums(tables, revisions.bucket_sums(_staged_rows(df)))
+            tables.commit(mark=batch_id)
 
-def _bucket_partials(staged: DataFrame) -> DataFrame:
-    return staged.groupBy("station_id", F.col("bucket_ts").alias("window_start")).agg(
-        *[F.sum(m).alias(f"{m}_sum") for m in MEASURES],
-        *[F.count(m).alias(f"{m}_n") for m in MEASURES],
-        F.count(F.lit(1)).alias("readings"),
-    )
+    stream = table_stream(spark, src, _raw_table_schema())
+    return run(for_each_batch(stream, batch), checkpoint, poll)
 
 
 def stream_bucket_average(
     spark: SparkSession, src: str, out: str, checkpoint: str, poll: str | None = None
 ) -> StreamingQuery:
-    """Arriving raw status rows (Parquet under ``src``) to per-station
-    10-minute sums and counts of each batch.  ``read_bucket_average`` turns
-    them into means."""
-    use_utc(spark)
-
-    def batch(df: DataFrame, batch_id: int) -> None:
-        write_batch(_bucket_partials(_staged_rows(df)), out, batch_id)
-
-    stream = table_stream(spark, src, _raw_table_schema())
-    return run(for_each_batch(stream, batch), checkpoint, poll)
+    """Arriving raw status rows (Parquet under ``src``) to per-station 10-minute
+    sums and counts, which ``read_bucket_average`` turns into means.  ``out`` and
+    ``checkpoint`` belong together: start both anew or neither."""
+    return _stream_bucket_sums(spark, src, out, checkpoint, poll)
 
 
 def read_bucket_average(spark: SparkSession, out: str) -> DataFrame:
     use_utc(spark)
-    schema = _bucket_partials(spark.createDataFrame([], _STAGED_ROW)).schema
-    state = read_summed(spark, out, schema, ["station_id", "window_start"])
-    return state.select(
-        "station_id",
-        "window_start",
-        *[(F.col(f"{m}_sum") / F.col(f"{m}_n")).cast("double").alias(m) for m in MEASURES],
-        "readings",
-    )
-
-
-def _window_partials(staged: DataFrame) -> DataFrame:
-    return staged.groupBy(F.col("bucket_ts").alias("window_start"), "station_id").agg(
-        F.count(F.lit(1)).alias("readings"),
-        F.sum(F.col("mechanical") + F.col("ebike")).alias("bikes_sum"),
-    )
+    sums = TableSet(spark, out).read("bucket_sums", revisions.SUMS_SCHEMA)
+    return revisions.bucket_means(sums, "readings").withColumnRenamed("bucket_ts", "window_start")
 
 
 def stream_network_window_stats(
     spark: SparkSession, src: str, out: str, checkpoint: str, poll: str | None = None
 ) -> StreamingQuery:
-    """Arriving raw status rows to per-window, per-station counts and bike
-    sums of each batch; ``read_network_window_stats`` gives readings,
-    exact distinct stations and mean bikes per 10-minute window."""
-    use_utc(spark)
-
-    def batch(df: DataFrame, batch_id: int) -> None:
-        write_batch(_window_partials(_staged_rows(df)), out, batch_id)
-
-    stream = table_stream(spark, src, _raw_table_schema())
-    return run(for_each_batch(stream, batch), checkpoint, poll)
+    """Arriving raw status rows to the same sums; ``read_network_window_stats`` gives
+    readings, exact distinct stations and mean bikes per 10-minute window."""
+    return _stream_bucket_sums(spark, src, out, checkpoint, poll)
 
 
 def read_network_window_stats(spark: SparkSession, out: str) -> DataFrame:
     use_utc(spark)
-    schema = _window_partials(spark.createDataFrame([], _STAGED_ROW)).schema
-    state = read_summed(spark, out, schema, ["window_start", "station_id"])
-    return state.groupBy("window_start").agg(
+    sums = TableSet(spark, out).read("bucket_sums", revisions.SUMS_SCHEMA)
+    bikes = F.sum(F.col("mechanical_sum") + F.col("ebike_sum"))
+    return sums.groupBy(F.col("bucket_ts").alias("window_start")).agg(
         F.sum("readings").alias("readings"),
         F.count(F.lit(1)).alias("stations"),
-        (F.sum("bikes_sum") / F.sum("readings")).cast("double").alias("bikes_avg"),
+        (bikes / F.sum("readings")).cast("double").alias("bikes_avg"),
     )
 
 
@@ -371,20 +345,15 @@ def stream_refresh_marts(
     poll: str | None = None,
 ) -> StreamingQuery:
     """After each arriving batch of raw status rows, store the batch in
-    ``out/raw`` (replayable by batch id) and rebuild the series table
-    (``out/series``) and, from it, the profile table (``out/profile``) in
-    full, so late readings are reflected."""
+    ``out/raw`` (replayable by batch id) and rebuild both marts in ``out`` in full,
+    so late readings are reflected.  Where files can be read instead of rows,
+    ``jobs.deliveries`` does the same without the rebuild."""
     use_utc(spark)
 
     def batch(df: DataFrame, batch_id: int) -> None:
         write_batch(df, f"{out}/raw", batch_id)
         raw = read_back(spark, f"{out}/raw")
-        series = marts.availability_series(staging.stage_status(raw), stations)
-        marts.sort_series(series).write.mode("overwrite").parquet(f"{out}/series")
-        stored = read_back(spark, f"{out}/series")
-        marts.sort_profile_latest_first(marts.daily_profile(stored, as_of)).write.mode(
-            "overwrite"
-        ).parquet(f"{out}/profile")
+        marts.publish(spark, staging.stage_status(raw), stations, as_of, out)
 
     stream = table_stream(spark, src, _raw_table_schema())
     return run(for_each_batch(stream, batch), checkpoint, poll)

@@ -14,6 +14,7 @@ from stationflow.operators.learning import kmeans_fixed_point
 from stationflow.plans import incremental, staging
 from stationflow.schemas import INPUT_TABLES
 from stationflow.sources.files import write_station_file
+from stationflow.sources.tableset import TableSet
 from tests.test_stream_state import readings
 
 STATIONS = INPUT_TABLES["station_info"]
@@ -37,7 +38,7 @@ def test_a_second_run_replaces_the_marts(spark, folder):
     readings(spark, 600).write.mode("overwrite").parquet(f"{folder}/status_readings.parquet")
     counts = series.refresh_marts(spark, folder, out=out)
     assert {r.table_name: r.row_count for r in counts.collect()} == {"availability_series": 1, "daily_profile": 1}
-    assert spark.read.parquet(f"{out}/availability_series").count() == 1
+    assert TableSet(spark, out).read("availability_series").count() == 1
 
 
 def test_landed_files_give_the_marts_of_the_tables(spark, folder):
@@ -50,7 +51,7 @@ def test_landed_files_give_the_marts_of_the_tables(spark, folder):
     for _ in range(2):  # the second run replaces the first one's tables
         found = series.landed_files_to_marts(spark, f"{folder}/landed", station_file, f"{folder}/marts", series.PROFILE_AS_OF)
     assert found.collect() == series.build_daily_profile(spark, folder).collect()
-    assert spark.read.parquet(f"{folder}/marts/availability_series").count() == 2
+    assert TableSet(spark, f"{folder}/marts").read("availability_series").count() == 2
 
 
 def test_a_second_load_updates_the_dimension(spark, folder):

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stationflow.schemas import INPUT_TABLES
+from stationflow.sources.tableset import TableSet
 from stationflow.streaming import streams
 
 FIELDS = INPUT_TABLES["status_readings"]
@@ -106,3 +107,20 @@ def test_late_readings_join_sessions_and_keep_the_current_status(spark, scratch_
     current = streams.read_current_status(spark, f"{scratch_dir}/c").collect()
     assert [(r.reported_at.timestamp(), r.readings) for r in current] == [(12_100, 1)]
     assert sorted(x for x in os.listdir(f"{scratch_dir}/c")) == ["table-0", "table-1"]
+
+
+def test_a_replayed_batch_counts_once_and_a_day_stays_one_folder(spark, scratch_dir):
+    src, out, cp = (f"{scratch_dir}/{x}" for x in ("src", "out", "cp"))
+    for batch in range(3):
+        readings(spark, 1_000, 90_000).write.parquet(f"{src}/{batch}")
+        streams.stream_bucket_average(spark, src, out, cp)
+    before = sorted(streams.read_bucket_average(spark, out).collect())
+    assert [r.readings for r in before] == [3, 3]
+    # Without its commit mark, the last batch runs again after a restart.
+    last = max((f for f in os.listdir(f"{cp}/commits") if f.isdigit()), key=int)
+    for name in (last, f".{last}.crc"):
+        if os.path.exists(f"{cp}/commits/{name}"):
+            os.remove(f"{cp}/commits/{name}")
+    streams.stream_bucket_average(spark, src, out, cp)
+    assert sorted(streams.read_bucket_average(spark, out).collect()) == before
+    assert len(TableSet(spark, out).live["bucket_sums"]) == 2
