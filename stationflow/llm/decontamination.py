@@ -22,6 +22,8 @@ from stationflow.session import read_table
 
 #: Edits allowed, as a share of an item's characters.
 ERROR_SHARE = 0.08
+#: Items of fewer words match nothing: "yes" or "42" stands in any text.
+MIN_WORDS = 5
 #: Characters of items that one pass over the documents looks for.
 BLOCK_CHARS = 4_000_000
 
@@ -56,11 +58,11 @@ def nearest(pattern: str, text: str) -> tuple[int, int]:
 
 
 class LeakFinder:
-    """Finds items, given as (id, text), in texts.  Items without a letter or
-    digit match nothing."""
+    """Finds items, given as (id, text), in texts.  Items of fewer than
+    ``min_words`` words match nothing."""
 
-    def __init__(self, items: list[tuple[object, str]], error_share: float = ERROR_SHARE):
-        self.items = [(key, pattern) for key, text in items if len(pattern := normalised(text)) > 2]
+    def __init__(self, items: list[tuple[object, str]], error_share: float = ERROR_SHARE, min_words: int = MIN_WORDS):
+        self.items = [(key, pattern) for key, text in items if len((pattern := normalised(text)).split()) >= max(1, min_words)]
         self.budgets = [int(len(pattern) * error_share) for _, pattern in self.items]
         pieces: dict[str, list[tuple[int, int]]] = {}
         for i, (_, pattern) in enumerate(self.items):
@@ -106,19 +108,19 @@ def _blocks(items: DataFrame, id_col: str, text_col: str) -> Iterator[list[tuple
     yield block
 
 
-def _finder(spark: SparkSession, block: list, error_share: float) -> Callable[[], LeakFinder]:
+def _finder(spark: SparkSession, block: list, error_share: float, min_words: int) -> Callable[[], LeakFinder]:
     shared = spark.sparkContext.broadcast(block)  # at most BLOCK_CHARS and one item
-    return lambda: LeakFinder(shared.value, error_share)
+    return lambda: LeakFinder(shared.value, error_share, min_words)
 
 
 def find_leaks(
     docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id",
-    item_text_col: str = "text", error_share: float = ERROR_SHARE,
+    item_text_col: str = "text", error_share: float = ERROR_SHARE, min_words: int = MIN_WORDS,
 ) -> DataFrame:
     """Which documents hold which items: doc_id, item_id, edits.
 
     One row per row of ``docs`` and item found in it; null and empty texts
-    give none.  Items are taken in blocks of bounded size, one pass over the
+    give none, nor do items of fewer than ``min_words`` words.  Items are taken in blocks of bounded size, one pass over the
     documents each.
     """
     spark = docs.sparkSession
@@ -128,7 +130,7 @@ def find_leaks(
     item_type = items.select(item_col).limit(0).toArrow().schema.field(0).type
     found = None
     for block in _blocks(items, item_col, item_text_col):
-        finder = _finder(spark, block, error_share)
+        finder = _finder(spark, block, error_share, min_words)
 
         def search(batches: Iterator[pa.RecordBatch], finder=finder) -> Iterator[pa.RecordBatch]:
             known = finder()
@@ -145,11 +147,14 @@ def find_leaks(
     return found
 
 
-def drop_leaks(docs: DataFrame, items: DataFrame, text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text", error_share: float = ERROR_SHARE) -> DataFrame:
+def drop_leaks(
+    docs: DataFrame, items: DataFrame, text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text",
+    error_share: float = ERROR_SHARE, min_words: int = MIN_WORDS,
+) -> DataFrame:
     """``docs`` without the rows whose text holds an item."""
     small_batches(docs.sparkSession)
     for block in _blocks(items, item_col, item_text_col):
-        finder = _finder(docs.sparkSession, block, error_share)
+        finder = _finder(docs.sparkSession, block, error_share, min_words)
 
         def clean(batches: Iterator[pa.RecordBatch], finder=finder) -> Iterator[pa.RecordBatch]:
             known = finder()

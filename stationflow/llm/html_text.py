@@ -9,6 +9,7 @@ indented behind a bullet or number, and table cells stand in aligned columns.
 from __future__ import annotations
 
 import re
+import sys
 from collections import Counter
 from collections.abc import Iterator
 from html import unescape
@@ -21,10 +22,12 @@ from stationflow.llm.common import small_batches
 from stationflow.session import read_table
 
 #: Elements nested deeper than this are treated as siblings, as browsers do.
-MAX_DEPTH = 200
-#: Cells wider than this don't widen their column; tables nested deeper than
-#: this are laid out as plain blocks.
-MAX_COLUMN, MAX_TABLES = 40, 3
+MAX_DEPTH = 512
+#: Cells wider than this don't widen their column, so that one long text doesn't
+#: push the rest of its table far to the right.
+MAX_COLUMN = 40
+#: Columns and rows that a cell may span, as the HTML standard has it.
+MAX_COLSPAN, MAX_ROWSPAN = 1000, 65534
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>?|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>""",
@@ -33,7 +36,7 @@ _MARKUP = re.compile(
 _SPACE = re.compile(r"[ \t\n\r\f]+")
 _ATTRIBUTE = re.compile(r"""([^\s/>=][^\s/>=]*+)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|([^\s>"']+)))?""")
 _SHOWN = re.compile(r"(?:^|;)\s*(display|visibility)\s*:\s*([a-z-]+)\s*(!\s*important)?", re.I)
-_DIGITS = re.compile(r"\s*(\d{1,4})")
+_DIGITS = re.compile(r"\s*(\d{1,9})")
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 RAW = frozenset("script style textarea title iframe noembed noframes xmp".split())
@@ -79,17 +82,41 @@ class Element:
         found = _DIGITS.match(self.attributes.get(name, ""))
         return int(found[1]) if found else default
 
-    def hidden(self) -> bool:
-        """Whether the element's own attributes hide it."""
+    def shown(self, inherited: bool) -> bool | None:
+        """Whether the element's own text is visible, given whether its parent's is;
+        None if nothing in the element can be."""
         if "hidden" in self.attributes:
-            return True
+            return None
         if "style" not in self.attributes:
-            return False
+            return inherited
         shown = {}
         for name, value, important in _SHOWN.findall(unescape(self.attributes["style"])):
             if important or not shown.get(name.lower(), ("", ""))[1]:
                 shown[name.lower()] = value.lower(), important
-        return shown.get("display", ("",))[0] == "none" or shown.get("visibility", ("",))[0] in ("hidden", "collapse")
+        if shown.get("display", ("",))[0] == "none":
+            return None
+        own = shown.get("visibility", ("inherit",))[0]
+        return own == "visible" if own in ("visible", "hidden", "collapse") else inherited
+
+
+def drop_hidden(element: Element, visible: bool = True) -> bool:
+    """Take out what attributes hide below ``element``; whether anything is left.
+
+    An element without ``display`` goes with all it holds.  Visibility passes down,
+    and an element inside a hidden one may be visible again.  Rules in style sheets
+    aren't known and don't count.
+    """
+    kept = []
+    for child in element.children:
+        if isinstance(child, str):
+            if visible:
+                kept.append(child)
+        else:
+            shown = child.shown(visible)
+            if shown is not None and (drop_hidden(child, shown) or shown):
+                kept.append(child)
+    element.children = kept
+    return bool(kept)
 
 
 def build_tree(html: str) -> Element:
@@ -175,7 +202,7 @@ class Page:
         self.gap, self.bullet = False, ""
 
 
-def lay_out(element: Element, page: Page, tables: int = 0) -> None:
+def lay_out(element: Element, page: Page) -> None:
     """Add an element's visible text to ``page``."""
     number = element.number("start") if element.tag == "ol" else 0
     for child in element.children:
@@ -183,38 +210,38 @@ def lay_out(element: Element, page: Page, tables: int = 0) -> None:
             page.inline.append(child)
             continue
         tag = child.tag
-        if tag in INVISIBLE or child.attributes and child.hidden():
+        if tag in INVISIBLE:
             continue
         if tag == "svg":
             for text in drawn_texts(child):
                 page.inline.append(" ")
-                lay_out(text, page, tables)
+                lay_out(text, page)
                 page.inline.append(" ")
         elif tag == "br":
             if not "".join(page.inline).strip():
                 page.gap = page.gap or bool(page.lines)
             page.end_line()
         elif tag not in BLOCK:
-            lay_out(child, page, tables)
+            lay_out(child, page)
         else:
             nested = tag in ("ul", "ol") and page.indent > 0
             page.end_line(tag in SPACED and not nested)
             if tag == "pre":
                 for line in _plain(child).strip("\n").split("\n"):
                     page.add(line.rstrip())
-            elif tag == "table" and tables < MAX_TABLES:
-                for line in table_lines(child, tables + 1):
+            elif tag == "table":
+                for line in table_lines(child):
                     page.add(line)
             elif tag == "li" or tag in ("dd", "blockquote"):
                 bullet = "" if tag != "li" else f"{number}. " if element.tag == "ol" else "* "
                 number += 1
                 before = page.indent
                 page.indent, page.bullet = min(before, 40) + max(2, len(bullet)), bullet
-                lay_out(child, page, tables)
+                lay_out(child, page)
                 page.end_line()
                 page.indent, page.bullet = before, ""
             else:
-                lay_out(child, page, tables)
+                lay_out(child, page)
             page.end_line(tag in SPACED and not nested)
 
 
@@ -222,7 +249,7 @@ def drawn_texts(element: Element) -> Iterator[Element]:
     """The shown elements of a drawing that hold text or markup.  Pieces of a
     text that have a place of their own are set apart by a blank."""
     for child in element.children:
-        if isinstance(child, str) or child.tag in UNDRAWN or child.hidden():
+        if isinstance(child, str) or child.tag in UNDRAWN:
             continue
         if child.tag == "foreignobject":
             yield child
@@ -238,7 +265,7 @@ def _placed(element: Element) -> Element:
     for child in element.children:
         if isinstance(child, str):
             copy.children.append(child)
-        elif child.tag not in UNDRAWN and not child.hidden():
+        elif child.tag not in UNDRAWN:
             copy.children += [" ", _placed(child)] if child.attributes.keys() & {"x", "y"} else [_placed(child)]
     return copy
 
@@ -253,7 +280,7 @@ def _plain(element: Element) -> str:
             parts.append("\n")
         elif child.tag == "svg":
             parts += [f" {_plain(text)} " for text in drawn_texts(child)]
-        elif child.tag not in INVISIBLE and not child.hidden():
+        elif child.tag not in INVISIBLE:
             parts.append(_plain(child))
     return "".join(parts)
 
@@ -264,7 +291,7 @@ def _rows(element: Element) -> Iterator[Element]:
         if isinstance(child, str):
             if not child.strip():
                 continue
-        elif child.tag in INVISIBLE or child.hidden():
+        elif child.tag in INVISIBLE:
             continue
         elif child.tag in ("thead", "tbody", "tfoot"):
             yield from _rows(child)
@@ -277,7 +304,7 @@ def _rows(element: Element) -> Iterator[Element]:
         yield other
 
 
-def table_lines(table: Element, tables: int) -> list[str]:
+def table_lines(table: Element) -> list[str]:
     """A table's rows with cells in aligned columns, two spaces apart."""
     grid: list[list[tuple[int, int, list[str]]]] = []
     widths: Counter = Counter()
@@ -290,27 +317,25 @@ def table_lines(table: Element, tables: int) -> list[str]:
                 if not child.strip():
                     continue
                 cell.children = [child]
-            elif cell.hidden():
-                continue
             while filled.get(column, 0):
                 column += 1
             page = Page()
             holder = cell if cell.tag in _CELL else Element("td")
             if holder is not cell:
                 holder.children = [cell]
-            lay_out(holder, page, tables)
+            lay_out(holder, page)
             page.end_line()
-            span = min(max(1, cell.number("colspan")), 100)
+            span = min(max(1, cell.number("colspan")), MAX_COLSPAN)
             cells.append((column, span, page.lines))
             if span == 1:
                 widths[column] = max([widths[column], *(n for n in map(len, page.lines) if n <= MAX_COLUMN)])
             for spanned in range(column, column + span):
-                filled[spanned] = min(max(1, cell.number("rowspan")), 1000)
+                filled[spanned] = min(max(1, cell.number("rowspan")), MAX_ROWSPAN)
             column += span
         filled = {c: n - 1 for c, n in filled.items() if n > 1}
         grid.append(cells)
     starts, total = {}, 0
-    for column in range(max(widths, default=0) + 101):
+    for column in range(max(widths, default=-1) + 1):
         starts[column] = total
         total += widths[column] + 2 if column in widths else 0
     lines = []
@@ -319,7 +344,7 @@ def table_lines(table: Element, tables: int) -> list[str]:
             line = ""
             for column, _, own in cells:
                 if k < len(own) and own[k]:
-                    line = (line + "  " if line else line).ljust(starts.get(column, 0)) + own[k]
+                    line = (line + "  " if line else line).ljust(starts.get(column, total)) + own[k]
             lines.append(line)
     return lines
 
@@ -328,8 +353,11 @@ def visible_text(html: str | None) -> str:
     """All visible text of a page; empty for a null or empty one."""
     if not html:
         return ""
-    page = Page()
-    lay_out(build_tree(html), page)
+    # One level of nesting takes at most three calls.
+    sys.setrecursionlimit(max(sys.getrecursionlimit(), 4 * MAX_DEPTH))
+    page, tree = Page(), build_tree(html)
+    drop_hidden(tree)
+    lay_out(tree, page)
     page.end_line()
     return "\n".join(page.lines)
 

@@ -64,10 +64,10 @@ def plan_mix(
     """One row per document, sorted by the position of its first use.
 
     Columns: doc_id, size (words; null text: 0), source_size, target, taken
-    (words the mix takes, repeats counted), uses (array of pass, position and
-    words; empty if the mix leaves the document out).  Where a source's
-    target ends inside a document, only the words before that end count as
-    taken.  The same rows give the same mix on every run.
+    (words the mix takes, repeats counted), uses (array of pass and position;
+    empty if the mix leaves the document out).  Documents are taken whole: where a
+    source's target ends inside one, it is taken if at least half of it lies before
+    that end.  The same rows give the same mix on every run.
     """
     sizes = stored(
         docs.select(
@@ -94,14 +94,14 @@ def plan_mix(
 
     def use(k):
         begins = k * F.col("source_size") + F.col("ahead")
-        words = F.least(F.floor("target") - begins, F.col("size"))
+        taken = (F.col("size") > 0) & (begins + F.col("size") / 2 <= F.col("target"))
         steady, demand = 1 - F.col("tilt"), begins / F.col("target")
         position = 2 * demand / (steady + F.sqrt(steady * steady + 4 * F.col("tilt") * demand))
-        return F.when(words > 0, F.struct(k.alias("pass"), position.alias("position"), words.alias("words")))
+        return F.when(taken, F.struct(k.alias("pass"), position.alias("position")))
 
     passes = F.sequence(F.lit(0), F.lit(math.ceil(max_passes) - 1))
     uses = F.filter(F.transform(passes, use), lambda x: x.isNotNull())
-    taken = F.aggregate("uses", F.lit(0).cast("long"), lambda total, x: total + x["words"])
+    taken = F.size("uses") * F.col("size")
     return (
         placed.withColumn("uses", uses)
         .select("doc_id", "size", "source_size", "target", taken.alias("taken"), "uses")

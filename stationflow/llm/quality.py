@@ -10,7 +10,7 @@ descent.  Its margin becomes a probability through a logistic curve fitted on
 labelled texts that the machine did not see.
 
 The fit runs on the Spark driver over a sample of at most ``SAMPLE`` labelled
-texts.  Scoring covers every text, in parallel.
+texts with ``SAMPLE_GRAMS`` n-grams.  Scoring covers every text, in parallel.
 """
 
 from __future__ import annotations
@@ -24,12 +24,14 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from stationflow.llm.common import mixed, remainder_of_id, small_batches
+from stationflow.llm.common import mixed, remainder_of_id, small_batches, stored
 from stationflow.session import read_table
 
-#: Most labelled texts the fit uses.
-SAMPLE = 12_000
+#: Most labelled texts that the fit uses, and most n-grams of all of them together,
+#: which bounds the driver's memory however long the texts are.
+SAMPLE, SAMPLE_GRAMS = 12_000, 20_000_000
 #: Dimensions that n-grams are hashed to: first those of shapes, then those of
 #: words, of which there are far more.
 SHAPE_DIMENSIONS, WORD_DIMENSIONS = 1 << 18, 1 << 22
@@ -92,17 +94,17 @@ class QualityModel:
 
     def score(self, texts: list[np.ndarray]) -> np.ndarray:
         sizes = np.fromiter(map(len, texts), np.int64, len(texts))
-        sums = np.add.reduceat(self.weights[np.concatenate(texts)], np.cumsum(sizes) - sizes) if texts else np.zeros(0)
+        sums = np.add.reduceat(self.weights[np.concatenate(texts)].astype(np.float64), np.cumsum(sizes) - sizes) if texts else np.zeros(0)
         margins = sums / np.sqrt(sizes) + self.bias
         return 1 / (1 + np.exp(-np.clip(self.slope * margins + self.offset, -35, 35)))
 
 
 def log_count_ratios(texts: list[np.ndarray], good: np.ndarray, smoothing: float = 1.0) -> np.ndarray:
     """Per dimension, the log ratio of its share among good and bad texts."""
-    counts = np.full((2, DIMENSIONS), smoothing)
+    counts = np.full((2, DIMENSIONS), smoothing, np.float32)
     for x, y in zip(texts, good):
         counts[0 if y else 1][x] += 1  # a text's dimensions are distinct
-    counts /= counts.sum(1, keepdims=True)
+    counts /= counts.sum(1, np.float64, keepdims=True)
     np.log(counts, out=counts)
     return counts[0] - counts[1]
 
@@ -129,7 +131,7 @@ def dual_coordinate_descent(
                 weights[x] += step * v
                 bias += step
                 alpha[i] = now
-    return weights * ratios, bias
+    return (weights * ratios).astype(np.float32), bias
 
 
 def fit_curve(margins: np.ndarray, good: np.ndarray) -> tuple[float, float]:
@@ -160,16 +162,17 @@ def fit(texts: list[np.ndarray], good: np.ndarray) -> QualityModel:
     weights, bias = dual_coordinate_descent(part, good[~held], log_count_ratios(part, good[~held]))
     model = QualityModel(weights, bias, 1.0, 0.0)
     rest = [x for x, out in zip(texts, held) if out]
-    margins = np.array([weights[x].sum() / np.sqrt(len(x)) + bias for x in rest])
-    if len(rest):
+    if rest:
+        margins = np.array([weights[x].sum(dtype=np.float64) / np.sqrt(len(x)) + bias for x in rest])
         model.slope, model.offset = fit_curve(margins, good[held])
     return model
 
 
-def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality", sample: int = SAMPLE) -> QualityModel:
+def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality", sample: int = SAMPLE, sample_grams: int = SAMPLE_GRAMS) -> QualityModel:
     """Fit on at most ``sample`` labelled rows of ``docs``, chosen by a hash of
-    the id.  Rows with a null label or without a document are passed over; an
-    id labelled twice counts once."""
+    the id, and on no more of them than have ``sample_grams`` n-grams together.
+    Rows with a null label or without a document are passed over; an id labelled
+    twice counts once."""
     small_batches(docs.sparkSession)
     chosen = (
         labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull())
@@ -185,10 +188,14 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["label"].cast(pa.int64()), pa.array(found, pa.binary())], ["doc_id", "label", "grams"])
 
     kind = texts.schema["doc_id"].dataType.simpleString()
-    # The sample has a fixed size, so it can be broadcast.
-    rows = texts.join(F.broadcast(chosen), "doc_id").mapInArrow(indicators, f"doc_id {kind}, label long, grams binary").collect()
-    rows.sort(key=lambda r: (r["doc_id"], r["grams"]))
-    return fit([np.frombuffer(r["grams"], np.uint32) for r in rows], np.array([r["label"] == 1 for r in rows], bool))
+    # The sample has a fixed number of rows, so it can be broadcast.
+    found = stored(texts.join(F.broadcast(chosen), "doc_id").mapInArrow(indicators, f"doc_id {kind}, label long, grams binary"), "quality_sample")
+    in_order = Window.orderBy(F.xxhash64("doc_id"), "doc_id", F.xxhash64("grams"))
+    sizes = found.select("doc_id", F.xxhash64("doc_id", "grams").alias("row"), (F.sum(F.octet_length("grams")).over(in_order) / 4).alias("so_far"))
+    whole = found.join(F.broadcast(sizes.where(F.col("so_far") <= sample_grams).select("row").distinct()), F.xxhash64("doc_id", "grams") == F.col("row"))
+    # One partition at a time, so that only Python holds the sample.
+    rows = sorted((r.doc_id, r.grams, r.label == 1) for r in whole.select("doc_id", "grams", "label").coalesce(8).toLocalIterator())
+    return fit([np.frombuffer(grams, np.uint32) for _, grams, _ in rows], np.array([good for *_, good in rows], bool))
 
 
 def classify(docs: DataFrame, model: QualityModel, text_col: str = "text", threshold: float = THRESHOLD) -> DataFrame:

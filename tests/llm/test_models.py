@@ -40,6 +40,14 @@ def test_texts_that_differ_only_in_their_words_are_told_apart(spark):
     assert [r.predicted for r in scored] == [r.doc_id % 2 for r in scored]
 
 
+def test_long_texts_stay_within_the_sample(spark):
+    texts = [("good words here " if k % 2 else "BAD!! bad?? ") * 20 for k in range(40)] + [" ".join(f"w{k}" for k in range(50_000))]
+    labels = spark.createDataFrame([(k, k % 2) for k in range(41)], "doc_id long, quality int")
+    docs = documents(spark, texts)
+    scores = {r.doc_id: r.score for r in quality.classify(docs, quality.train(docs, labels, sample_grams=10_000)).collect()}
+    assert min(scores[k] for k in range(1, 40, 2)) > max(scores[k] for k in range(0, 40, 2))
+
+
 def test_quality_of_odd_tables(spark):
     docs = odd(spark)
     labels = spark.createDataFrame([(i, i % 2) for i in range(8)] + [(4, 0), (None, 1), (99, 1), (5, None)], "doc_id long, quality int")

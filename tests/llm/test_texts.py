@@ -30,6 +30,11 @@ from tests.llm.rows import documents, odd
         ("a<svg><title/><defs><text>no</text></defs><g><path d='M0 0'/><text x=1>Q1<tspan x=5>up</tspan></text></g></svg>b", "a Q1 up b"),
         ("<svg hidden><text>no</text></svg><svg><path><p>after</p>", "after"),
         ("a</b></p> < b", "a\n\n< b"),
+        ("<div style='visibility:hidden'>no<p>no<b style='visibility:visible'>yes</b>no</div>", "yes"),
+        ("<div style='display:none'>no<b style='visibility:visible'>no</b></div>yes", "yes"),
+        ("<div>" * 400 + "<div hidden>no</div>yes", "yes"),
+        ("<table><tr><td>" * 150 + "deep", "deep"),
+        ("<ol start=12345><li>a</ol>", "12345. a"),
     ],
 )
 def test_visible_text(html, text):
@@ -111,6 +116,25 @@ def test_leaks_within_the_budget_are_found(spark):
     assert decontamination.find_leaks(docs, items.limit(0)).count() == 0
 
 
+def test_leaks_equal_comparing_every_text_with_every_item(spark):
+    random.seed(9)
+    words = ["ab", "cde", "fg", "hijk", "lm"]
+    phrase = lambda n: " ".join(random.choices(words, k=n))
+    items = [(k, phrase(random.randint(5, 9))) for k in range(12)] + [(20, "Yes"), (21, "42"), (22, "ab cde fg hijk")]
+    docs = odd(spark).unionByName(documents(spark, [phrase(60) for _ in range(25)] + ["Yes, 42: ab cde fg hijk", phrase(9) + " x" * 50_000]))
+    want = []
+    for row in docs.select("doc_id", "text").collect():
+        for key, item in items[:12]:
+            pattern = decontamination.normalised(item)
+            edits, _ = decontamination.nearest(pattern, decontamination.normalised(row.text))
+            if row.text and edits <= int(len(pattern) * decontamination.ERROR_SHARE):
+                want.append((row.doc_id, key, edits))
+    found = decontamination.find_leaks(docs, spark.createDataFrame(items, "item_id long, text string"))
+    order = lambda x: (x[0] is None, x)
+    assert want and sorted(map(tuple, found.collect()), key=order) == sorted(want, key=order)
+    assert decontamination.find_leaks(docs.limit(0), docs.selectExpr("doc_id item_id", "text")).count() == 0
+
+
 @given(st.lists(st.binary(min_size=1, max_size=4), max_size=12), st.binary(max_size=12))
 def test_counts_equal_greedy_matching(extra, word):
     singles = [bytes([b]) for b in set(word)] + [b" "]
