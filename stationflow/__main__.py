@@ -80,6 +80,7 @@ JOBS = {
                 "ebike_share_daily",
                 "station_profile_drift",
                 "rebalancing_cells",
+                "empty_without_alternative",
             ],
         ),
         (

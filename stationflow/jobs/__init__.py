@@ -69,6 +69,7 @@ REFERENCE_JOBS = {
     "station_profile_drift": reports.station_profile_drift,
     "refresh_marts": series.refresh_marts,
     "rebalancing_cells": reports.rebalancing_cells,
+    "empty_without_alternative": reports.empty_without_alternative,
     "missing_polls": quality.missing_polls,
     "consolidate_readings": snapshots.consolidate_readings,
     "test_marts": quality.check_marts,

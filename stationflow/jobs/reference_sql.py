@@ -1022,3 +1022,30 @@ SELECT 'profile_missing_slot', coalesce(sum(n), 0)::BIGINT FROM (
 )
 
 REFERENCE_SQL["test_marts"] = CHECK_MARTS_SQL
+
+# All pairs of stations are compared.
+EMPTY_WITHOUT_ALTERNATIVE_SQL = (
+    _WITH_SERIES
+    + """,
+position AS (
+  SELECT station_id, arg_max({'lat': lat, 'lon': lon}, {'t': loaded_at, 'a': lat, 'o': lon}) AS p
+  FROM station_info WHERE lat IS NOT NULL AND lon IS NOT NULL GROUP BY station_id
+),
+near AS (
+  SELECT a.station_id, b.station_id AS other FROM position a, position b
+  WHERE a.station_id <> b.station_id AND 2 * 6371000 * asin(least(1, sqrt(
+    sin(radians(b.p.lat - a.p.lat) / 2) ** 2
+    + cos(radians(a.p.lat)) * cos(radians(b.p.lat)) * sin(radians(b.p.lon - a.p.lon) / 2) ** 2))) <= 500
+),
+helped AS (
+  SELECT DISTINCT n.station_id, f.bucket_ts FROM near n JOIN filled f ON f.station_id = n.other
+  WHERE f.mechanical + f.ebike >= 1
+)
+SELECT f.station_id, CAST(f.bucket_ts AS DATE) AS day, count(*) AS empty_buckets,
+  count(*) FILTER (WHERE h.station_id IS NULL) AS stranded_buckets
+FROM filled f JOIN position USING (station_id)
+LEFT JOIN helped h ON h.station_id = f.station_id AND h.bucket_ts = f.bucket_ts
+WHERE f.mechanical + f.ebike = 0 GROUP BY ALL"""
+)
+
+REFERENCE_SQL["empty_without_alternative"] = EMPTY_WITHOUT_ALTERNATIVE_SQL

@@ -10,10 +10,12 @@ from stationflow import MEASURES, OUTAGE_GAP_SECONDS
 from stationflow.functions import epoch_to_timestamp, flag_value, time_of_day
 from stationflow.operators.dimension import latest_capacity
 from stationflow.operators.elevation import grid_cell
+from stationflow.operators.nearby import near_places
 from stationflow.operators.sessions import gap_sessions
 from stationflow.operators.topk import top_k_per_group
 from stationflow.plans import marts, staging
-from stationflow.session import read_fact_table, read_table, use_utc
+from stationflow.session import read_fact_table, read_table, run_dir, use_utc
+from stationflow.sources.tables import kept
 
 AS_OF_TS = "2025-03-14 08:00:00"
 
@@ -366,6 +368,46 @@ def station_profile_drift(
     return profile_drift(marts.station_series(staged), end_day, days)
 
 
+def latest_positions(stations: DataFrame) -> DataFrame:
+    """Each station's latest coordinates; stations without any are left out."""
+    located = stations.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+    latest = F.max_by(F.struct("lat", "lon"), F.struct("loaded_at", "lat", "lon")).alias("_p")
+    return located.groupBy("station_id").agg(latest).select("station_id", "_p.lat", "_p.lon")
+
+
+def stranded_buckets(series: DataFrame, positions: DataFrame, radius_m: float) -> DataFrame:
+    """Per station and day with an empty bucket, how many buckets had no bike at the
+    station, and in how many of these no station within ``radius_m`` had one.
+
+    Stations are joined by place.  Any number of stations at one place count as one
+    there, so a crowded place adds no pairs.
+    """
+    spark = series.sparkSession
+    places = positions.groupBy("lat", "lon").agg(F.min("station_id").alias("place"))
+    placed = series.select("station_id", "bucket_ts", _bikes().alias("bikes")).join(positions.join(places, ["lat", "lon"]), "station_id")
+    rows = kept(
+        placed.where((F.col("bikes") == 0) | (F.col("bikes") >= 1)).select("station_id", "place", "bucket_ts", "bikes"),
+        run_dir(spark, "placed_bikes"),
+    )
+    empty = rows.where("bikes = 0")
+    supplied = rows.where("bikes >= 1").select(F.col("place").alias("other"), "bucket_ts").distinct()
+    near = kept(near_places(places, radius_m), run_dir(spark, "near_places"))
+    helped = (
+        empty.select("place", "bucket_ts").distinct().join(near, "place").join(supplied, ["other", "bucket_ts"], "left_semi")
+        .select("place", "bucket_ts").distinct().withColumn("helped", F.lit(True))
+    )
+    return empty.join(helped, ["place", "bucket_ts"], "left").groupBy("station_id", F.to_date("bucket_ts").alias("day")).agg(
+        F.count(F.lit(1)).alias("empty_buckets"), F.count_if(F.col("helped").isNull()).alias("stranded_buckets")
+    )
+
+
+def empty_without_alternative(spark: SparkSession, data_dir: str, radius_m: float = 500.0) -> DataFrame:
+    """How often riders found no bike at a station nor at any other within
+    ``radius_m``, per station and day."""
+    positions = latest_positions(read_table(spark, data_dir, "station_info"))
+    return stranded_buckets(_series(spark, data_dir), positions, radius_m)
+
+
 def rebalancing_cells(spark: SparkSession, data_dir: str, places: int = 2) -> DataFrame:
     """Where bikes could be moved: per coordinate cell and time of day, how
     many stations are usually empty and how many usually full, for cells
@@ -385,16 +427,8 @@ def rebalancing_cells(spark: SparkSession, data_dir: str, places: int = 2) -> Da
             "full_share"
         ),
     )
-    located = read_table(spark, data_dir, "station_info").where(
-        F.col("lat").isNotNull() & F.col("lon").isNotNull()
-    )
-    position = located.groupBy("station_id").agg(
-        F.max_by(F.struct("lat", "lon"), F.struct("loaded_at", "lat", "lon")).alias("_p")
-    )
-    cells = position.select(
-        "station_id",
-        grid_cell("_p.lat", places).alias("cell_lat"),
-        grid_cell("_p.lon", places).alias("cell_lon"),
+    cells = latest_positions(read_table(spark, data_dir, "station_info")).select(
+        "station_id", grid_cell("lat", places).alias("cell_lat"), grid_cell("lon", places).alias("cell_lon")
     )
     per_cell = slots.join(cells, "station_id").groupBy("cell_lat", "cell_lon", "time_of_day").agg(
         F.count(F.lit(1)).alias("stations"),
