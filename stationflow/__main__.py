@@ -107,7 +107,7 @@ JOBS = {
                 "availability_by_elevation",
             ],
         ),
-        (learning, ["cluster_station_profiles", "forecast_bikes_next_hour", "predict_station_empty"]),
+        (learning, ["cluster_station_profiles", "forecast_bikes_next_hour", "forecast_next_day", "predict_station_empty"]),
     )
     for name in names
 }

@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationflow.operators import learning
+from stationflow.operators import day_ahead, learning
 from stationflow.operators.timeseries import bucket_average
 from stationflow.plans import marts, staging
-from stationflow.session import read_fact_table, shared_dir, use_utc
+from stationflow.session import read_fact_table, run_dir, shared_dir, use_utc
+from stationflow.sources.tables import kept, materialize_table
 
 log = logging.getLogger("stationflow")
 
 TRAIN_CUTOFF = "2025-03-16 00:00:00"
 SCORE_END = "2025-03-17 00:00:00"
+FORECAST_DAYS = ("2025-03-12", "2025-03-16")
 
 
 def _staged(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,6 +55,26 @@ def forecast_bikes_next_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return learning.forecast(bikes, slots, weights, TRAIN_CUTOFF, SCORE_END)
 
 
+def forecast_next_day(spark: SparkSession, data_dir: str, first: str = FORECAST_DAYS[0], last: str = FORECAST_DAYS[1], out: str | None = None) -> DataFrame:
+    """Every station's bikes for each 10 minutes of a day, forecast as the day
+    begins and replayed for the days from ``first`` to ``last``.
+
+    ``out`` (a new folder by default) receives ``errors``: how far each day's
+    forecast was off on average, beside what the typical day would have missed by.
+    """
+    out = out or run_dir(spark, "forecast_next_day")
+    start, end = dt.date.fromisoformat(first), dt.date.fromisoformat(last)
+    days = [str(start + dt.timedelta(n)) for n in range((end - start).days + 1)]
+    # Two earlier days are replayed as well, for the first choice to go by.
+    earlier = [str(start - dt.timedelta(n)) for n in (1, 2)]
+    replays = kept(day_ahead.replay_days(_observed_bikes(spark, data_dir), earlier + days), f"{out}/replays-{uuid.uuid4().hex}")
+    choices = day_ahead.choose(replays, days)
+    forecasts = day_ahead.forecast_days(replays, choices)
+    errors = materialize_table(day_ahead.errors_by_day(forecasts).orderBy("day"), f"{out}/errors")
+    log.info("forecast errors by day: %s", [tuple(r) for r in errors.collect()])
+    return forecasts.select("station_id", "bucket_ts", "predicted_bikes")
+
+
 def predict_station_empty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability that a station has no bike one hour ahead, for every
     observed bucket of the last day."""
