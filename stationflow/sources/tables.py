@@ -6,7 +6,6 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from stationflow.schemas import STATION_STATUS_TABLE_DDL, STATIONS_TABLE_DDL
 from stationflow.sources.tableset import TableSet
 
 
@@ -77,13 +76,3 @@ def scan_external_json(spark: SparkSession, name: str, path: str) -> DataFrame:
     df = spark.read.json(path)
     df.createOrReplaceTempView(name)
     return df
-
-
-def create_tables(spark: SparkSession, database: str, location: str) -> None:
-    """Create ``database`` and, if absent, its typed ``stations`` and
-    ``station_status`` tables (Parquet, under ``location``)."""
-    create_database(spark, database, location)
-    create_table(spark, f"`{database}`.stations", STATIONS_TABLE_DDL, f"{location}/stations")
-    create_table(
-        spark, f"`{database}`.station_status", STATION_STATUS_TABLE_DDL, f"{location}/station_status"
-    )

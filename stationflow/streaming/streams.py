@@ -14,9 +14,10 @@ from stationflow.functions import flag_value, payload_count
 from stationflow.operators.sessions import gap_sessions, merge_intervals
 from stationflow.plans import marts, revisions, staging
 from stationflow.schemas import INPUT_TABLES, RAW_STATUS_FIELDS
-from stationflow.session import use_utc
+from stationflow.session import run_dir, use_utc
 from stationflow.sources import snapshots as snap
-from stationflow.sources.tables import read_back, read_or_empty
+from stationflow.sources.listing import list_files
+from stationflow.sources.tables import kept, read_back, read_or_empty
 from stationflow.sources.tableset import TableSet
 
 # ---------------------------------------------------------------------------
@@ -159,13 +160,15 @@ def stream_snapshots(
     def batch(df: DataFrame, batch_id: int) -> None:
         counted = read_or_empty(spark, f"{out}/empty", "source_file string, batch_id long")
         earlier = counted.where(F.col("batch_id") < batch_id)
-        empty = snap.empty_files(spark, src).join(earlier, "source_file", "left_anti").collect()
+        nothing = list_files(spark, src, "*.json").where("size = 0").select("source_file")
+        # Stored first, because the table it reads is written next.
+        empty = kept(nothing.join(earlier, "source_file", "left_anti"), run_dir(spark, "empty_snapshots"))
         docs = snap.parse_documents(df).persist()
         try:
-            write_batch(spark.createDataFrame(empty, "source_file string"), f"{out}/empty", batch_id)
+            write_batch(empty, f"{out}/empty", batch_id)
             counts = docs.agg(
                 F.count_if(F.col("readable")).alias("readable"),
-                (F.count_if(~F.col("readable")) + len(empty)).alias("unreadable"),
+                (F.count_if(~F.col("readable")) + F.lit(empty.count())).alias("unreadable"),
             )
             write_batch(counts, f"{out}/documents", batch_id)
             write_batch(document_readings(docs), f"{out}/readings", batch_id)

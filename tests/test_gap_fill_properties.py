@@ -144,3 +144,5 @@ def test_spine_gaps_and_grid_are_consistent(spark, rows):
     for r in grid:
         assert (r.time_before is None) == (r.bucket_ts == firsts[r.k])
         assert (r.time_after is None) == (r.bucket_ts == lasts[r.k])
+    aligned = ts.align_to_spine(ts.time_spine(buckets, "k"), buckets, "k").collect()
+    assert sorted((r.k, r.bucket_ts, str(r.a)) for r in aligned) == sorted((r.k, r.bucket_ts, str(r.a_actual)) for r in grid)

@@ -8,11 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from stationflow.functions import payload_count
-from stationflow.jobs import quality, series, tables
+from stationflow.jobs import quality, series, snapshots, tables
 from stationflow.operators import timeseries
 from stationflow.operators.learning import kmeans_fixed_point
 from stationflow.plans import incremental, staging
 from stationflow.schemas import INPUT_TABLES
+from stationflow.sources import snapshots as sources
 from stationflow.sources.files import write_station_file
 from stationflow.sources.tableset import TableSet
 from tests.test_stream_state import readings
@@ -124,3 +125,19 @@ def test_given_bounds_trim_rows(spark):
     bounds = spark.createDataFrame([(1, 5)], "station_id long, last_bucket long")
     assert [tuple(r) for r in timeseries.trim_to_bounds(rows, bounds).collect()] == [(1, 5)]
     assert timeseries.trim_to_bounds(rows).where(F.col("station_id").isNull()).count() == 0
+
+
+def test_landing_counts_empty_files_and_opens_only_new_ones(spark, scratch_dir, monkeypatch):
+    # Made-up documents: a readable one, an empty one and one cut short.
+    fetched = Path(scratch_dir) / "fetched" / "zone-000"
+    fetched.mkdir(parents=True)
+    document = '{"lastUpdatedOther": 600, "data": {"stations": [{"station_id": 1}]}}'
+    for name, text in (("a", document), ("b", ""), ("c", document[:30])):
+        (fetched / f"{name}.json").write_text(text)
+    snapshots.land_snapshots(spark, f"{scratch_dir}/fetched", f"{scratch_dir}/landed")
+    seen = {r.source_file: r.readable for r in spark.read.parquet(f"{scratch_dir}/landed/documents").collect()}
+    assert seen == {"zone-000/a.json": True, "zone-000/b.json": False, "zone-000/c.json": False}
+    opened, read = [], sources.read_texts
+    monkeypatch.setattr(sources, "read_texts", lambda files, root: opened.append(files.count()) or read(files, root))
+    assert snapshots.land_snapshots(spark, f"{scratch_dir}/fetched", f"{scratch_dir}/landed").count() == 1
+    assert opened == [0]
