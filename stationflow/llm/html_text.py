@@ -16,7 +16,6 @@ from html import unescape
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stationflow.llm.common import small_batches
 from stationflow.session import read_table
