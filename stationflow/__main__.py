@@ -40,6 +40,7 @@ JOBS = {
             quality,
             [
                 "load_typed_status",
+                "load_keyed_status",
                 "check_not_null_status",
                 "check_reading_keys",
                 "check_station_keys",

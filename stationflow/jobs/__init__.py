@@ -25,6 +25,7 @@ REFERENCE_JOBS = {
     "build_daily_profile": series.build_daily_profile,
     "profile_sorted_by_station": series.profile_sorted_by_station,
     "load_typed_status": quality.load_typed_status,
+    "load_keyed_status": quality.load_keyed_status,
     "check_not_null_status": quality.check_not_null_status,
     "check_reading_keys": quality.check_reading_keys,
     "check_station_keys": quality.check_station_keys,

@@ -14,10 +14,11 @@ from stationflow.jobs.series import rebuild_marts
 from stationflow.operators import quality as q
 from stationflow.operators.dimension import ATTRIBUTES, latest_capacity
 from stationflow.operators.timeseries import series_gaps
-from stationflow.plans import staging
+from stationflow.plans import keyed_load, staging
 from stationflow.schemas import STATION_STATUS_COLUMNS, STATION_STATUS_TABLE_DDL
 from stationflow.session import read_fact_table, read_table, run_dir, use_utc
 from stationflow.sources.tables import create_database, create_table, insert_select, kept, read_back
+from stationflow.sources.tableset import TableSet
 
 log = logging.getLogger("stationflow")
 
@@ -29,9 +30,9 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_fact_table(spark, data_dir, "status_readings")
 
 
-def typed_status(raw: DataFrame) -> DataFrame:
+def typed_status(raw: DataFrame, *keep: str) -> DataFrame:
     """Raw status lines typed into the columns of the ``station_status``
-    table (before any rejection)."""
+    table (before any rejection), and the raw columns ``keep``."""
     t = staging.typed_readings(raw)
     return t.select(
         "station_id",
@@ -43,6 +44,7 @@ def typed_status(raw: DataFrame) -> DataFrame:
         F.col("is_installed_flag").alias("is_installed"),
         F.col("is_renting_flag").alias("is_renting"),
         F.col("is_returning_flag").alias("is_returning"),
+        *keep,
     )
 
 
@@ -71,6 +73,22 @@ def load_typed_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(table)
 
 
+def load_keyed_status(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """The ``station_status`` table with its keys enforced: one row per station and
+    report time, and only for listed stations.
+
+    ``out`` is the table's place, by default a new folder; lines that it took in
+    before add nothing (see ``plans.keyed_load``).  Rejected lines are counted per
+    reason in the table ``rejected`` beside it and logged."""
+    out = out or run_dir(spark, "keyed_status")
+    tables = TableSet(spark, out)
+    lines = typed_status(_raw(spark, data_dir), "loaded_at", "record_id")
+    keyed_load.add_deliveries(tables, lines, read_table(spark, data_dir, "station_info"), run_dir(spark, "keyed_load"))
+    tables.commit()
+    log.info("rejected lines: %s", [tuple(r) for r in tables.read("rejected").collect()])
+    return tables.read("station_status", keyed_load.SCHEMA)
+
+
 def check_not_null_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null count of every required column of the typed status rows."""
     return q.check_not_null(typed_status(_raw(spark, data_dir)), STATION_STATUS_COLUMNS)

@@ -1049,3 +1049,20 @@ WHERE f.mechanical + f.ebike = 0 GROUP BY ALL"""
 )
 
 REFERENCE_SQL["empty_without_alternative"] = EMPTY_WITHOUT_ALTERNATIVE_SQL
+
+LOAD_KEYED_STATUS_SQL = (
+    _WITH
+    + """,
+complete AS (
+  SELECT *, num_bikes_available::BIGINT AS bikes FROM staged_all
+  WHERE station_id IN (SELECT station_id FROM station_info) AND reported_at IS NOT NULL AND num_bikes_available IS NOT NULL
+    AND docks IS NOT NULL AND mechanical IS NOT NULL AND ebike IS NOT NULL
+    AND is_installed IS NOT NULL AND is_renting IS NOT NULL AND is_returning IS NOT NULL
+)
+SELECT DISTINCT ON (station_id, reported_at) station_id, reported_at AS last_reported, bikes AS num_bikes_available,
+  docks AS num_docks_available, mechanical AS num_bikes_available_mechanical, ebike AS num_bikes_available_ebike,
+  is_installed, is_renting, is_returning
+FROM complete ORDER BY station_id, reported_at, loaded_at, record_id"""
+)
+
+REFERENCE_SQL["load_keyed_status"] = LOAD_KEYED_STATUS_SQL

@@ -65,13 +65,14 @@ class TableSet:
 
     def stage(
         self, rows: DataFrame, name: str, part: Column | None = None, parts: list[str] | None = None,
-        order: tuple[str, ...] = (),
+        order: tuple[str, ...] = (), add: bool = False,
     ) -> None:
         """Write ``rows`` as what table ``name`` will hold from the next commit on.
 
         Without ``part`` they replace the whole table.  With it, ``part`` gives
         each row's part, and ``parts`` names every part being replaced, also those
-        that get no rows; the others stay.  Files are sorted by ``order``.
+        that get no rows; the others stay.  Files are sorted by ``order``.  With
+        ``add``, the rows join those that the parts hold already.
         """
         version = f"{self.number + 1:08d}-{uuid.uuid4().hex[:8]}"
         folder = f"{self.path}/{name}/version={version}"
@@ -83,9 +84,13 @@ class TableSet:
             rows.withColumn("part", part).hint("rebalance", "part")
             .sortWithinPartitions("part", *order).write.partitionBy("part").format(self.form).save(folder, ignoreNullFields=False)
         )
-        kept = [(v, p) for v, p in self._parts(name) if p not in parts]
+        kept = [(v, p) for v, p in self._parts(name) if add or p not in parts]
         self.staged[name] = kept + [(version, p) for p in parts]
 
+    def versions(self, name: str, part: str) -> int:
+        """How many writes the rows of a part are spread over."""
+        return sum(p == part for _, p in self._parts(name))
+
     def read(self, name: str, schema: StructType | str | None = None, parts: list[str] | None = None) -> DataFrame:
         """Table ``name``, staged rows included, or only some of its ``parts``.
 
