@@ -54,6 +54,7 @@ JOBS = {
                 "bike_count_mismatches",
                 "capacity_violations",
                 "missing_polls",
+                "nightly_series_revisions",
                 "check_marts",
             ],
         ),
@@ -108,7 +109,7 @@ JOBS = {
                 "availability_by_elevation",
             ],
         ),
-        (learning, ["cluster_station_profiles", "forecast_bikes_next_hour", "forecast_next_day", "predict_station_empty"]),
+        (learning, ["cluster_station_profiles", "forecast_bikes_next_hour", "forecast_next_day", "forecast_features", "predict_station_empty"]),
     )
     for name in names
 }

@@ -6,7 +6,7 @@ Each job takes a Spark session and the folder holding the input tables
 Jobs that publish tables write them under the cluster's shared folder.
 """
 
-from stationflow.jobs import quality, reports, series, snapshots, tables
+from stationflow.jobs import learning, quality, reports, series, snapshots, tables
 
 # Jobs with a reference statement in ``reference_sql``, by result name.
 REFERENCE_JOBS = {
@@ -72,6 +72,8 @@ REFERENCE_JOBS = {
     "rebalancing_cells": reports.rebalancing_cells,
     "empty_without_alternative": reports.empty_without_alternative,
     "missing_polls": quality.missing_polls,
+    "forecast_features": learning.forecast_features,
+    "nightly_series_revisions": quality.nightly_series_revisions,
     "consolidate_readings": snapshots.consolidate_readings,
     "test_marts": quality.check_marts,
 }

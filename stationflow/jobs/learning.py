@@ -9,10 +9,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationflow.operators import day_ahead, learning
+from stationflow.operators import day_ahead, features, learning
+from stationflow.operators.elevation import enrich_with_elevation
 from stationflow.operators.timeseries import bucket_average
 from stationflow.plans import marts, staging
-from stationflow.session import read_fact_table, run_dir, shared_dir, use_utc
+from stationflow.session import read_fact_table, read_table, run_dir, shared_dir, use_utc
 from stationflow.sources.tables import kept, materialize_table
 
 log = logging.getLogger("stationflow")
@@ -20,6 +21,10 @@ log = logging.getLogger("stationflow")
 TRAIN_CUTOFF = "2025-03-16 00:00:00"
 SCORE_END = "2025-03-17 00:00:00"
 FORECAST_DAYS = ("2025-03-12", "2025-03-16")
+FEATURES = [
+    "station_id", "bucket_ts", "bikes", "docks", "bikes_1h_ago", "bikes_1d_ago", "bikes_7d_ago", "usual_bikes",
+    "capacity", "elevation_m", "bikes_next_hour",
+]
 
 
 def _staged(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,6 +80,21 @@ def forecast_next_day(spark: SparkSession, data_dir: str, first: str = FORECAST_
     return forecasts.select("station_id", "bucket_ts", "predicted_bikes")
 
 
+def forecast_features(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """The table from which forecasts are learned: per station and observed 10 minutes,
+    what was known then and the bikes one hour later.
+
+    Filled values look ahead, so only observed ones are used.  ``out`` is the table's
+    place, which each run overwrites; by default it is a new folder."""
+    buckets = bucket_average(_staged(spark, data_dir), count_col=None)
+    observed = buckets.select("station_id", "bucket_ts", (F.col("mechanical") + F.col("ebike")).alias("bikes"), "docks")
+    stations = read_table(spark, data_dir, "station_info")
+    placed = enrich_with_elevation(stations.select("station_id", "lat", "lon"), read_table(spark, data_dir, "elevation_points"))
+    elevation = placed.groupBy("station_id").agg(F.avg("elevation_m").alias("elevation_m"))
+    known = features.with_capacity_then(features.known_then(observed), stations).join(elevation, "station_id", "left")
+    return materialize_table(known.select(*FEATURES), out or run_dir(spark, "forecast_features") + "/table")
+
+
 def predict_station_empty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability that a station has no bike one hour ahead, for every
     observed bucket of the last day."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 import uuid
 
@@ -14,7 +15,7 @@ from stationflow.jobs.series import rebuild_marts
 from stationflow.operators import quality as q
 from stationflow.operators.dimension import ATTRIBUTES, latest_capacity
 from stationflow.operators.timeseries import series_gaps
-from stationflow.plans import keyed_load, staging
+from stationflow.plans import keyed_load, nightly, staging
 from stationflow.schemas import STATION_STATUS_COLUMNS, STATION_STATUS_TABLE_DDL
 from stationflow.session import read_fact_table, read_table, run_dir, use_utc
 from stationflow.sources.tables import create_database, create_table, insert_select, kept, read_back
@@ -23,6 +24,7 @@ from stationflow.sources.tableset import TableSet
 log = logging.getLogger("stationflow")
 
 NAME_LIMIT = 255
+NIGHTS = ("2025-03-07", "2025-03-17")
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,6 +105,16 @@ def check_reading_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def nightly_series_revisions(
+    spark: SparkSession, data_dir: str, first: str = NIGHTS[0], last: str = NIGHTS[1]
+) -> DataFrame:
+    """How far the series published at midnight (UTC) of each day from ``first`` to
+    ``last`` was still changed by files loaded later, to tell when figures are final."""
+    start, end = (dt.datetime.fromisoformat(day).replace(tzinfo=dt.timezone.utc) for day in (first, last))
+    nights = [start + dt.timedelta(n) for n in range((end - start).days + 1)]
+    return nightly.revisions_by_night(staging.stage_status(_raw(spark, data_dir), ["loaded_at"]), nights)
+
+
 def check_station_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stations listed more than once, with their number of versions."""
     stations = read_table(spark, data_dir, "station_info")

@@ -1066,3 +1066,51 @@ FROM complete ORDER BY station_id, reported_at, loaded_at, record_id"""
 )
 
 REFERENCE_SQL["load_keyed_status"] = LOAD_KEYED_STATUS_SQL
+
+# Every other moment is looked up by a join of its own.
+FORECAST_FEATURES_SQL = (
+    _WITH_SERIES
+    + ","
+    + _CELLS
+    + """,
+observed AS (SELECT station_id, bucket_ts, mechanical + ebike AS bikes, docks FROM bucket_means),
+elevation AS (SELECT station_id, avg(elevation_m) AS elevation_m FROM station_elevation GROUP BY station_id)
+SELECT o.station_id, o.bucket_ts, o.bikes, o.docks, h.bikes AS bikes_1h_ago, d.bikes AS bikes_1d_ago, w.bikes AS bikes_7d_ago,
+  (SELECT avg(u.bikes) FROM observed u WHERE u.station_id = o.station_id AND u.bucket_ts < o.bucket_ts
+    AND u.bucket_ts::TIME = o.bucket_ts::TIME) AS usual_bikes,
+  (SELECT max(i.capacity) FROM station_info i WHERE i.station_id = o.station_id AND i.loaded_at = (
+    SELECT max(j.loaded_at) FROM station_info j WHERE j.station_id = o.station_id AND j.loaded_at::TIMESTAMP <= o.bucket_ts)) AS capacity,
+  e.elevation_m, n.bikes AS bikes_next_hour
+FROM observed o
+LEFT JOIN observed h ON h.station_id = o.station_id AND h.bucket_ts = o.bucket_ts - INTERVAL 1 HOUR
+LEFT JOIN observed d ON d.station_id = o.station_id AND d.bucket_ts = o.bucket_ts - INTERVAL 1 DAY
+LEFT JOIN observed w ON w.station_id = o.station_id AND w.bucket_ts = o.bucket_ts - INTERVAL 7 DAY
+LEFT JOIN observed n ON n.station_id = o.station_id AND n.bucket_ts = o.bucket_ts + INTERVAL 1 HOUR
+LEFT JOIN elevation e ON e.station_id = o.station_id"""
+)
+
+REFERENCE_SQL["forecast_features"] = FORECAST_FEATURES_SQL
+
+
+def _series_loaded_before(night: int) -> str:
+    """The filled series of what was loaded before a night of March 2025."""
+    readings = f"(SELECT * FROM status_readings WHERE loaded_at < TIMESTAMPTZ '2025-03-{night:02d} 00:00:00+00')"
+    staged = STAGED_READINGS_TEMPLATE.format(source=readings, passthrough="loaded_at")
+    return f"(WITH {staged},{BUCKET_MEANS_CTE} SELECT * FROM filled)"
+
+
+_NIGHTLY_ROW = """
+SELECT TIMESTAMP '2025-03-{night:02d}' AS run_at, count(p.station_id) AS published_buckets,
+  count(*) FILTER (WHERE p.station_id IS NOT NULL AND (
+    abs(p.mechanical - f.mechanical) > 0.000001 OR abs(p.ebike - f.ebike) > 0.000001 OR abs(p.docks - f.docks) > 0.000001
+    OR (p.docks IS NULL) <> (f.docks IS NULL))) AS revised_buckets,
+  count(*) FILTER (WHERE p.station_id IS NULL AND f.bucket_ts < TIMESTAMP '2025-03-{night:02d}') AS missing_buckets,
+  avg(abs(f.mechanical + f.ebike - p.mechanical - p.ebike)) AS mean_abs_revision
+FROM filled f LEFT JOIN {published} p ON p.station_id = f.station_id AND p.bucket_ts = f.bucket_ts"""
+
+# A whole series is built for each night and compared with the final one.
+NIGHTLY_SERIES_REVISIONS_SQL = _WITH_SERIES + "\nUNION ALL".join(
+    _NIGHTLY_ROW.format(night=night, published=_series_loaded_before(night)) for night in range(7, 18)
+)
+
+REFERENCE_SQL["nightly_series_revisions"] = NIGHTLY_SERIES_REVISIONS_SQL
