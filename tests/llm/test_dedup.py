@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from stationflow.llm import exact_dedup, near_dedup
 from stationflow.llm.components import connected_components
@@ -32,6 +33,26 @@ def test_directory_splits_only_overfull_buckets(spark):
     assert single == {0}
 
 
+def test_texts_with_colliding_keys_are_chained_apart(spark, monkeypatch):
+    texts = ["a b", "ab", "c", "d", "c", None, "d  ", "e"]
+    docs = documents(spark, texts)
+    plain = sorted(exact_dedup.find_copies(docs, exact_dedup.build_index(docs)).collect())
+    # All keys collide, or those of two texts in three.
+    for key in (lambda body: F.lit(7).cast("long"), lambda body: F.length(body).cast("long")):
+        monkeypatch.setattr(exact_dedup, "text_key", key)
+        assert sorted(exact_dedup.find_copies(docs, exact_dedup.build_index(docs)).collect()) == plain
+
+
+def test_entries_lie_in_their_bucket_and_ids_may_be_text(spark):
+    docs = documents(spark, [f"text {k % 40}" for k in range(60)]).withColumn("doc_id", F.format_string("d%02d", "doc_id"))
+    index = exact_dedup.build_index(docs, bucket_keys=10)
+    folders = index.entries.select("depth", "bucket", F.regexp_extract("_metadata.file_path", r"depth=(\d+)/bucket=(\d+)/", 2).cast("long").alias("folder"), "key").collect()
+    assert len(folders) == 40 and len({(r.depth, r.bucket) for r in folders}) >= 4
+    assert all(r.folder == r.bucket == (r.key % 2**64) >> (64 - r.depth) for r in folders)
+    found = {r.doc_id: (r.keep_id, r.group_size) for r in exact_dedup.find_copies(docs, index).collect()}
+    assert found == {f"d{k:02d}": (f"d{k % 40:02d}", 2 if k % 40 < 20 else 1) for k in range(60)}
+
+
 def test_near_duplicates_equal_all_pairs(spark):
     random.seed(5)
     words = [f"w{k}" for k in range(400)]
