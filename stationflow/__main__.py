@@ -1,17 +1,25 @@
-"""Run one job from the command line and store its result as Parquet.
+"""Run one job from the command line.
 
     python -m stationflow <job> <data_dir> <output_dir> [--master local[*]] [--ui]
+    python -m stationflow <job> <folder> ... [--master local[*]] [--ui]
 
-``<job>`` is a name from ``python -m stationflow --list``; ``<data_dir>``
-holds the input tables as ``<name>.parquet``.
+``python -m stationflow --list`` names the jobs and what they take.  Those of the
+first kind read tables ``<name>.parquet`` in ``<data_dir>`` and store their result as
+Parquet.  The others load files, follow arriving ones or report on stored tables.
 """
 
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 
-from stationflow.jobs import learning, quality, reports, series, snapshots, tables
+from pyspark.sql import SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from stationflow.jobs import deliveries, learning, quality, reports, series, snapshots, tables
+from stationflow.sources.files import read_station_file
+from stationflow.streaming import streams
 
 JOBS = {
     name: getattr(module, name)
@@ -115,22 +123,53 @@ JOBS = {
 }
 
 
+def update_marts(spark: SparkSession, landed: str, station_file: str, tables: str) -> None:
+    """Bring the tables up to date with the landed status files and the station file."""
+    deliveries.resent_files_to_marts(spark, landed, read_station_file(spark, station_file), tables)
+
+
+def report_days(spark: SparkSession, tables: str, report: str, first: str, last: str, output_dir: str) -> None:
+    """Store a report on some days of the series that ``update_marts`` keeps."""
+    deliveries.report_days(spark, tables, report, first, last).write.mode("overwrite").parquet(output_dir)
+
+
+# Jobs on folders; their parameters without a default are the arguments to give.
+FOLDER_JOBS = {
+    "land_snapshots": snapshots.land_snapshots,
+    "load_resent_files": deliveries.load_resent_files,
+    "load_status_files": streams.load_status_files,
+    "update_marts": update_marts,
+    "report_days": report_days,
+    "stream_snapshots": streams.stream_snapshots,
+    "stream_bucket_average": streams.stream_bucket_average,
+    "stream_network_window_stats": streams.stream_network_window_stats,
+    "stream_current_status": streams.stream_current_status,
+    "stream_outage_sessions": streams.stream_outage_sessions,
+}
+
+
+def arguments_of(job: str) -> list[str]:
+    if job in JOBS:
+        return ["data_dir", "output_dir"]
+    given = list(inspect.signature(FOLDER_JOBS[job]).parameters.values())[1:]
+    return [p.name for p in given if p.default is p.empty]
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="stationflow", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?")
-    parser.add_argument("data_dir", nargs="?")
-    parser.add_argument("output_dir", nargs="?")
+    parser.add_argument("arguments", nargs="*")
     parser.add_argument("--master", default=None)
     parser.add_argument("--list", action="store_true")
     parser.add_argument("--ui", action="store_true", help="start Spark's web UI (off by default)")
     args = parser.parse_args(argv)
     if args.list or not args.job:
-        print("\n".join(sorted(JOBS)))
+        print("\n".join(" ".join([job, *(f"<{a}>" for a in arguments_of(job))]) for job in sorted([*JOBS, *FOLDER_JOBS])))
         return 0
-    if args.job not in JOBS or not args.data_dir or not args.output_dir:
-        parser.error("give a job from --list, a data folder and an output folder")
-
-    from pyspark.sql import SparkSession
+    if args.job not in JOBS and args.job not in FOLDER_JOBS:
+        parser.error("give a job from --list")
+    if len(args.arguments) != len(arguments_of(args.job)):
+        parser.error(f"{args.job} takes {' '.join(arguments_of(args.job))}")
 
     builder = SparkSession.builder.appName(f"stationflow-{args.job}")
     if args.master:
@@ -140,7 +179,13 @@ def main(argv: list[str] | None = None) -> int:
         .config("spark.ui.enabled", "true" if args.ui else "false")
         .getOrCreate()
     )
-    JOBS[args.job](spark, args.data_dir).write.mode("overwrite").parquet(args.output_dir)
+    if args.job in JOBS:
+        data_dir, output_dir = args.arguments
+        JOBS[args.job](spark, data_dir).write.mode("overwrite").parquet(output_dir)
+    else:
+        result = FOLDER_JOBS[args.job](spark, *args.arguments)
+        if isinstance(result, StreamingQuery):
+            result.awaitTermination()
     spark.stop()
     return 0
 

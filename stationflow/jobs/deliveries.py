@@ -3,12 +3,14 @@ both marts without rebuilding what they don't affect."""
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stationflow.jobs import reports
 from stationflow.plans import marts, revisions, staging
 from stationflow.schemas import RAW_STATUS_FIELDS
 from stationflow.session import run_dir, use_utc
@@ -145,6 +147,31 @@ def read_series(tables: TableSet) -> DataFrame:
     return marts.sort_series(marts.enrich_with_station(filled, stations).select(*marts.SERIES_COLUMNS))
 
 
+#: Reports that can be drawn from some days of the stored series.
+STORED_REPORTS = {
+    "daily_station_summary": reports.summary_by_day,
+    "network_totals_10min": reports.network_totals,
+    "empty_full_slots": reports.empty_full_by_day,
+    "station_turnover": reports.turnover,
+}
+
+
+def report_days(spark: SparkSession, tables: str, report: str, first: str, last: str) -> DataFrame:
+    """``report``, one of ``STORED_REPORTS``, for the days from ``first`` to ``last``.
+
+    It is drawn from the series that ``resent_files_to_marts`` keeps in ``tables``: no
+    reading is parsed, and only these days' files are opened.  Turnover also reads the
+    day before, whose last bucket the first one is compared with.
+    """
+    use_utc(spark)
+    start, end = dt.date.fromisoformat(first), dt.date.fromisoformat(last)
+    if report == "station_turnover":
+        start -= dt.timedelta(1)
+    days = [str(start + dt.timedelta(n)) for n in range((end - start).days + 1)]
+    found = STORED_REPORTS[report](TableSet(spark, tables).read("filled_series", revisions.FILLED_SCHEMA, days))
+    return found.where(F.col("day") >= F.lit(first).cast("date")) if report == "station_turnover" else found
+
+
 def publish(tables: TableSet, database: str) -> None:
     """Name the raw table and both marts in the catalog.  The series takes names and
     coordinates from the stations when it is read, so a renamed station rewrites none

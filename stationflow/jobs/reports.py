@@ -81,9 +81,9 @@ def availability_as_of(spark: SparkSession, data_dir: str, as_of_ts: str = AS_OF
     return latest.select("station_id", "reported_at", *MEASURES, age.alias("age_s"))
 
 
-def daily_station_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def summary_by_day(series: DataFrame) -> DataFrame:
     """Per station and day: bucket count, mean availability, bike range."""
-    s = _series(spark, data_dir).withColumn("bikes", _bikes())
+    s = series.withColumn("bikes", _bikes())
     return s.groupBy("station_id", F.to_date("bucket_ts").alias("day")).agg(
         F.count(F.lit(1)).alias("buckets"),
         *[F.avg(m).alias(f"{m}_mean") for m in MEASURES],
@@ -92,24 +92,37 @@ def daily_station_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def network_totals_10min(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_station_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station and day: bucket count, mean availability, bike range."""
+    return summary_by_day(_series(spark, data_dir))
+
+
+def network_totals(series: DataFrame) -> DataFrame:
     """Network-wide totals per 10-minute bucket."""
-    s = _series(spark, data_dir)
-    return s.groupBy("bucket_ts").agg(
+    return series.groupBy("bucket_ts").agg(
         F.count(F.lit(1)).alias("stations"), *[F.sum(m).alias(m) for m in MEASURES]
     )
 
 
-def empty_full_slots(spark: SparkSession, data_dir: str) -> DataFrame:
+def network_totals_10min(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Network-wide totals per 10-minute bucket."""
+    return network_totals(_series(spark, data_dir))
+
+
+def empty_full_by_day(series: DataFrame) -> DataFrame:
     """Per station and day, slots with no bike and slots with no free dock."""
-    s = _series(spark, data_dir)
-    return s.groupBy("station_id", F.to_date("bucket_ts").alias("day")).agg(
+    return series.groupBy("station_id", F.to_date("bucket_ts").alias("day")).agg(
         F.count(F.lit(1)).alias("buckets"),
         F.count_if(_bikes() == 0).alias("empty_slots"),
         F.count_if(F.col("docks") == 0).alias("full_slots"),
     )
 
 
+def empty_full_slots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station and day, slots with no bike and slots with no free dock."""
+    return empty_full_by_day(_series(spark, data_dir))
+
+
 def turnover(series: DataFrame) -> DataFrame:
     """Per station and day, the summed absolute change in bikes between
     consecutive buckets, credited to the later bucket's day."""
