@@ -36,6 +36,9 @@ PRIOR = 50.0
 FILE_CHARS, COUNTED_TOKENS = 24_000_000, 4_000_000
 #: Tokens a task scores at once: each such part looks into all files.
 SCORED_TOKENS = 1_000_000
+#: Files of the model that a task keeps open: each takes a file descriptor, and
+#: systems often allow 1,024.
+MOST_OPEN = 256
 #: Stand for the end of a text as a word, and for its beginning as a context.
 END, BEGIN = np.uint64(0x5EED0E4D), np.uint64(0x5EED0B61)
 _STEPS, _LEAST = 65_535, -12.0
@@ -132,6 +135,8 @@ class Trie:
 
     def _open(self, name: str) -> dict[str, np.ndarray] | None:
         if name not in self.opened:
+            if len(self.opened) >= MOST_OPEN:
+                del self.opened[next(iter(self.opened))]  # closes once no lookup uses it
             path = f"{self.folder}/{name}"
             self.opened[name] = map_arrays(path) if os.path.exists(path) else None
         return self.opened[name]

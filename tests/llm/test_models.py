@@ -1,6 +1,7 @@
 """The quality classifier and the language model."""
 
 import math
+import os
 import random
 from collections import Counter
 
@@ -8,6 +9,7 @@ import numpy as np
 import pytest
 
 from stationflow.llm import language_model, quality
+from stationflow.llm.common import word_hashes
 from stationflow.llm.compact import HashSet, MonotoneSequence, scaled
 from tests.llm.rows import documents, odd
 
@@ -94,6 +96,18 @@ def test_scores_equal_plain_counting(spark, monkeypatch, file_chars):
         assert row.base_score == pytest.approx(base) and row.score == pytest.approx(full, abs=2e-4 * len(o))
 
 
+def test_a_model_of_many_files_keeps_few_open(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "FILE_CHARS", 40)
+    trie, _, distinct = language_model.build_model(documents(spark, [f"w{k} w{k % 7}" for k in range(90)]))
+    words = word_hashes(" ".join(f"w{k}" for k in range(90)).encode())
+    expected = trie.counts(words)
+    assert trie.files > 12 and distinct == 91 and expected.min() >= 1
+    monkeypatch.setattr(language_model, "MOST_OPEN", 3)
+    model, before = language_model.Trie(trie.folder, trie.files), len(os.listdir("/proc/self/fd"))
+    assert list(model.counts(words)) == list(expected)
+    assert len(model.opened) <= 3 and len(os.listdir("/proc/self/fd")) <= before + 4
+
+
 def test_scores_of_odd_and_empty_tables(spark):
     docs = odd(spark)
     model = language_model.build_model(docs)
