@@ -15,7 +15,10 @@ Nothing here lists all pairs of a group:
 * documents with equal sets are one node from the start;
 * a band's bucket yields one candidate link per member, to its smallest;
 * members of one candidate cluster are compared in blocks of bounded size,
-  which return one link per document, not one per pair.
+  which return one link per document, not one per pair;
+* a few members of a cluster join each of its blocks and so connect them.  Only
+  documents that this leaves apart from the cluster's largest group are then
+  compared with all the others, so no link between groups is missed.
 """
 
 from __future__ import annotations
@@ -25,7 +28,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationflow.llm.common import mixed, row_key, small_batches, stored, text_bytes, unused_name, word_hashes
@@ -39,6 +42,8 @@ SIMILARITY = 85
 BANDS, BAND_ROWS = 24, 5
 #: Documents and shingles of one block of a candidate cluster.
 BLOCK_DOCS, BLOCK_SHINGLES = 2_000, 2_000_000
+#: Members of a candidate cluster that join each of its blocks.
+CONNECTORS = 8
 
 _EMPTY = np.uint64(2**64 - 1)
 
@@ -133,6 +138,71 @@ def _links(table: pa.Table) -> pa.Table:
     return pa.table({"a": table["doc_id"], "b": table["doc_id"].take(pa.array(roots))})
 
 
+def _block_count() -> Column:
+    return F.ceil(F.greatest(F.count("*") / BLOCK_DOCS, F.sum("size") / BLOCK_SHINGLES))
+
+
+def _links_within(texts: DataFrame, members: DataFrame) -> DataFrame:
+    """Links (a, b) among the documents of a component that meet at some place.
+
+    ``members`` gives each document's component and the ``places`` it goes to.
+    """
+    kind = texts.schema["doc_id"].dataType.simpleString()
+    # The clusters grow with the documents, so they are never held in memory whole.
+    sets = texts.join(members.select("doc_id", "component", "places").hint("merge"), "doc_id").mapInArrow(
+        _sets, f"doc_id {kind}, component {kind}, places array<long>, shingles binary"
+    )
+    met = sets.withColumn("place", F.explode("places")).drop("places")
+    return met.groupBy("component", "place").applyInArrow(_links, f"a {kind}, b {kind}")
+
+
+def _still_apart(members: DataFrame, linked: DataFrame) -> DataFrame:
+    """Documents of the clusters of several blocks that ``linked`` (node,
+    component) leaves outside the largest group of their cluster."""
+    groups = members.where("blocks > 1").join(linked.select(F.col("node").alias("doc_id"), F.col("component").alias("found")), "doc_id", "left")
+    groups = groups.select("doc_id", "component", "size", F.coalesce("found", "doc_id").alias("found"))
+    sizes = groups.groupBy("component", "found").agg(F.count("*").alias("docs"))
+    largest = sizes.groupBy("component").agg(F.max_by("found", F.struct("docs", "found")).alias("largest"))
+    return groups.join(largest, "component").where("found != largest").select("doc_id", "component", "size")
+
+
+def _meet_all(members: DataFrame, apart: DataFrame) -> DataFrame:
+    """Places at which each document of ``apart`` meets all of its cluster.
+
+    The documents apart are cut into parts of a block's size, and each part
+    meets each block at a place of its own.
+    """
+    parts = apart.groupBy("component").agg(_block_count().alias("parts"))
+    part = apart.join(parts, "component").select("doc_id", F.pmod(F.xxhash64("doc_id", F.lit("part")), "parts").alias("part"))
+    as_member = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda k: k * F.col("blocks") + F.col("block"))
+    first = F.col("part") * F.col("blocks")
+    as_apart = F.when(F.col("part").isNotNull(), F.sequence(first, first + F.col("blocks") - 1)).otherwise(F.array().cast("array<long>"))
+    return members.join(parts, "component").join(part, "doc_id", "left").withColumn("places", F.array_union(as_member, as_apart))
+
+
+def confirmed_components(texts: DataFrame, clusters: DataFrame) -> DataFrame:
+    """(node, component) of the documents linked by their full sets.
+
+    ``clusters`` (doc_id, component, size) says which documents may be linked.
+    """
+    connectors = F.array(*(F.min_by("doc_id", F.xxhash64("doc_id", F.lit(k))) for k in range(CONNECTORS)))
+    members = clusters.join(
+        clusters.groupBy("component").agg(_block_count().alias("blocks"), connectors.alias("connectors")), "component"
+    ).withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
+    everywhere = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
+    places = F.when(F.array_contains("connectors", F.col("doc_id")), everywhere).otherwise(F.array("block"))
+    members = stored(members.withColumn("places", places).drop("connectors"), "cluster_members")
+
+    links = stored(_links_within(texts, members).where("a != b"), "confirmed_links")
+    linked = connected_components(links)
+    if members.where("blocks > 1").isEmpty():
+        return linked
+    apart = stored(_still_apart(members, linked), "still_apart")
+    if apart.isEmpty():
+        return linked
+    return connected_components(links.unionByName(_links_within(texts, _meet_all(members, apart))))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of ``docs``: doc_id, n_shingles, component_id, kept.
 
@@ -157,19 +227,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     candidates = members.join(shared.select("band", "a"), "band").select("a", F.col("node").alias("b"))
     clusters = connected_components(candidates)
 
-    placed = stored(clusters.join(nodes.select("node", "size"), "node"), "clusters")
-    blocks = F.ceil(F.greatest(F.count("*") / BLOCK_DOCS, F.sum("size") / BLOCK_SHINGLES)).alias("blocks")
-    placed = placed.join(placed.groupBy("component").agg(blocks), "component").select(
-        F.col("node").alias("doc_id"), "component", "blocks", F.pmod(F.xxhash64("node"), "blocks").alias("block")
-    )
-    # The clusters grow with the documents, so they are never held in memory whole.
-    sets = texts.join(placed.hint("merge"), "doc_id").mapInArrow(
-        _sets, f"doc_id {kind}, component {kind}, blocks long, block long, shingles binary"
-    )
-    met = sets.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    pairs = met.groupBy("component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-    links = pairs.applyInArrow(_links, f"a {kind}, b {kind}")
-    linked = connected_components(links)
+    placed = clusters.join(nodes.select("node", "size"), "node").select(F.col("node").alias("doc_id"), "component", "size")
+    linked = confirmed_components(texts, stored(placed, "clusters"))
 
     groups = nodes.join(linked, "node", "left").select("digest", F.coalesce("component", "node").alias("of_set"))
     component = F.when(F.col("n_shingles") > 0, F.col("of_set")).otherwise(F.col("doc_id"))

@@ -53,7 +53,10 @@ def test_entries_lie_in_their_bucket_and_ids_may_be_text(spark):
     assert found == {f"d{k:02d}": (f"d{k % 40:02d}", 2 if k % 40 < 20 else 1) for k in range(60)}
 
 
-def test_near_duplicates_equal_all_pairs(spark):
+@pytest.mark.parametrize("block_docs, connectors", [(2_000, 8), (3, 2), (2, 1)])
+def test_near_duplicates_equal_all_pairs(spark, monkeypatch, block_docs, connectors):
+    monkeypatch.setattr(near_dedup, "BLOCK_DOCS", block_docs)
+    monkeypatch.setattr(near_dedup, "CONNECTORS", connectors)
     random.seed(5)
     words = [f"w{k}" for k in range(400)]
     texts = [None, "", "one two", "ONE  two", "one two three"]
@@ -88,6 +91,23 @@ def test_large_clusters_are_compared_in_blocks(spark, monkeypatch):
     assert {r.component_id for r in near_dedup.near_duplicates(documents(spark, texts)).collect()} == {0}
 
 
+def test_only_documents_left_apart_meet_their_whole_cluster(spark, monkeypatch):
+    # One cluster of two groups: forty edits of one text, and three of another.
+    monkeypatch.setattr(near_dedup, "BLOCK_DOCS", 10)
+    texts = [" ".join([f"w{i}" for i in range(300)] + [f"x{k}"]) for k in range(40)]
+    texts += [" ".join([f"v{i}" for i in range(300)] + [f"x{k}"]) for k in range(3)]
+    docs = documents(spark, texts).select("doc_id", "text")
+    compared, plain = [], near_dedup._links_within
+    monkeypatch.setattr(near_dedup, "_links_within", lambda texts, members: compared.append(members) or plain(texts, members))
+    clusters = docs.selectExpr("doc_id", "0L as component", "300L as size")
+    found = {r.node: r.component for r in near_dedup.confirmed_components(docs, clusters).collect()}
+    assert found == {k: 0 if k < 40 else 40 for k in range(43)}
+    places = [{r.doc_id: len(r.places) for r in members.collect()} for members in compared]
+    # At first only the connectors go to all five blocks, then only the three left apart.
+    assert sum(n == 5 for n in places[0].values()) <= near_dedup.CONNECTORS
+    assert {k for k, n in places[1].items() if n > 1} == {40, 41, 42}
+
+
 def test_sketches_fill_and_estimate_similarity():
     pool = near_dedup.mixed(np.arange(3000, dtype=np.uint64))
     a, b = pool[:2000], pool[500:2500]
