@@ -7,6 +7,7 @@ readers, both see files that hold nothing.
 
 from __future__ import annotations
 
+import math
 import os
 from collections.abc import Iterator
 from fnmatch import fnmatch
@@ -20,6 +21,9 @@ from pyspark.sql import functions as F
 LISTED = pa.schema([("source_file", pa.string()), ("modified", pa.timestamp("us", "UTC")), ("size", pa.int64())])
 LISTED_DDL = "source_file string, modified timestamp, size long"
 
+#: What one task reads of many files' texts, about.
+TASK_BYTES = 32 << 20
+
 
 def _open(root: str) -> tuple[fs.FileSystem, str]:
     url = urlparse(root)
@@ -59,7 +63,11 @@ def list_files(spark: SparkSession, root: str, glob: str = "*") -> DataFrame:
 
 def read_texts(files: DataFrame, root: str) -> DataFrame:
     """``files``, rows of a listing of ``root``, with their whole text as ``body``.
-    Bytes that aren't UTF-8 become replacement characters."""
+    Bytes that aren't UTF-8 become replacement characters.
+
+    The tasks are counted out by the files' sizes: left to itself, Spark goes by the
+    listing, whose few bytes it would give to a single task.
+    """
     names = [f.name for f in files.schema]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -70,4 +78,6 @@ def read_texts(files: DataFrame, root: str) -> DataFrame:
                     body = file.read().decode(errors="replace")
                 yield pa.RecordBatch.from_arrays([*batch.slice(i, 1).columns, pa.array([body])], [*names, "body"])
 
-    return files.repartition(F.col("source_file")).mapInArrow(read, files.schema.add("body", "string"))
+    total = files.agg(F.sum("size")).first()[0] or 0
+    tasks = max(files.sparkSession.sparkContext.defaultParallelism, math.ceil(total / TASK_BYTES))
+    return files.repartition(tasks, "source_file").mapInArrow(read, files.schema.add("body", "string"))

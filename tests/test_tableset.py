@@ -75,3 +75,13 @@ def test_listing_sees_empty_files_and_reading_takes_only_what_is_listed(spark, s
     read = read_texts(found.where("source_file != 'top.txt'"), scratch_dir)
     assert {r.source_file: r.body for r in read.collect()} == {"zone-1/a.txt": "é\n", "zone-1/deep/b.txt": ""}
     assert list_files(spark, f"{scratch_dir}/absent").count() == 0
+
+
+def test_many_files_are_read_by_many_tasks(spark, scratch_dir):
+    for n in range(40):
+        with open(f"{scratch_dir}/{n}.txt", "w") as out:
+            out.write("x")
+    read = read_texts(list_files(spark, scratch_dir), scratch_dir)
+    assert read.count() == 40
+    tasks = {r[0] for r in read.select(F.spark_partition_id()).collect()}
+    assert len(tasks) > spark.sparkContext.defaultParallelism / 2
