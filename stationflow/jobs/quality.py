@@ -25,6 +25,9 @@ log = logging.getLogger("stationflow")
 
 NAME_LIMIT = 255
 NIGHTS = ("2025-03-07", "2025-03-17")
+#: Tasks per split of the readings for their nightly series: a reading's bucket is in
+#: up to a dozen of these, which a task sorts in memory.
+NIGHTLY_TASKS = 16
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +115,8 @@ def nightly_series_revisions(
     ``last`` was still changed by files loaded later, to tell when figures are final."""
     start, end = (dt.datetime.fromisoformat(day).replace(tzinfo=dt.timezone.utc) for day in (first, last))
     nights = [start + dt.timedelta(n) for n in range((end - start).days + 1)]
-    return nightly.revisions_by_night(staging.stage_status(_raw(spark, data_dir), ["loaded_at"]), nights)
+    parts = NIGHTLY_TASKS * read_table(spark, data_dir, "status_readings").rdd.getNumPartitions()
+    return nightly.revisions_by_night(staging.stage_status(_raw(spark, data_dir), ["loaded_at"]), nights, parts)
 
 
 def check_station_keys(spark: SparkSession, data_dir: str) -> DataFrame:

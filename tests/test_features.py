@@ -33,3 +33,11 @@ def test_a_late_file_revises_what_was_published(spark):
     staged = spark.createDataFrame(rows, "station_id long, bucket_ts timestamp, mechanical long, ebike long, docks long, loaded_at timestamp")
     found = nightly.revisions_by_night(staged, [at(3), at(1), at(2)]).orderBy("run_at").collect()
     assert [tuple(r)[1:] for r in found] == [(0, 0, 0, None), (3, 1, 1, 2.0), (4, 0, 0, 0.0)]
+
+
+def test_published_series_are_never_shuffled(spark, capsys):
+    staged = spark.createDataFrame([], "station_id long, bucket_ts timestamp, mechanical long, ebike long, docks long, loaded_at timestamp")
+    nightly.revisions_by_night(staged, [at(1), at(2)], parts=4).explain()
+    # Only the sums are: to add them up, and to deal them out by station.
+    shuffles = [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning" in line and "station_id" in line]
+    assert len(shuffles) == 2
