@@ -43,27 +43,16 @@ def latest_readings(staged: DataFrame, upto: str | None = None) -> DataFrame:
     """Per station, its latest report time (at or before ``upto``) and the
     means over its readings at exactly that time.
 
-    Readings are first summed per station and time, so a station with many
-    copies of one moment contributes one row per moment; ``max_by`` then
-    keeps the latest moment, whatever order the rows were loaded in.
+    The stations' latest times come first: there is one per station, so they are
+    held in memory everywhere and only readings at these times are added up,
+    whatever order the rows were loaded in.
     """
     rows = staged.where(F.col("station_id").isNotNull() & F.col("reported_at").isNotNull())
     if upto is not None:
         rows = rows.where(F.col("reported_at") <= F.to_timestamp(F.lit(upto)))
-    moments = rows.groupBy("station_id", "reported_at").agg(
-        *[F.sum(m).alias(f"{m}_sum") for m in MEASURES],
-        *[F.count(m).alias(f"{m}_n") for m in MEASURES],
-        F.count(F.lit(1)).alias("readings"),
-    )
-    cols = [c for c in moments.columns if c != "station_id"]
-    latest = moments.groupBy("station_id").agg(
-        F.max_by(F.struct(*cols), F.col("reported_at")).alias("_m")
-    )
-    return latest.select(
-        "station_id",
-        F.col("_m.reported_at").alias("reported_at"),
-        *[(F.col(f"_m.{m}_sum") / F.col(f"_m.{m}_n")).cast("double").alias(m) for m in MEASURES],
-        F.col("_m.readings").alias("readings"),
+    latest = rows.groupBy("station_id").agg(F.max("reported_at").alias("reported_at"))
+    return rows.join(F.broadcast(latest), ["station_id", "reported_at"]).groupBy("station_id", "reported_at").agg(
+        *[(F.sum(m) / F.count(m)).cast("double").alias(m) for m in MEASURES], F.count(F.lit(1)).alias("readings")
     )
 
 

@@ -69,3 +69,10 @@ def test_quality_summary_scans_the_readings_once(spark, data_root):
     plan = _plan(data_quality_summary(spark, f"{data_root}/sf0.01"))
     # Each scan's details name its location once.
     assert len([l for l in plan.splitlines() if "status_readings.parquet" in l]) == 1
+
+
+def test_latest_readings_are_picked_before_they_are_added_up(spark, data_root):
+    from stationflow.jobs.reports import latest_readings
+
+    tree = _plan(latest_readings(staging.stage_status(read_table(spark, f"{data_root}/sf0.01", "status_readings")))).split("\n\n")[0]
+    assert "BroadcastHashJoin" in tree and "SortAggregate" not in tree and "SortMergeJoin" not in tree
