@@ -17,7 +17,7 @@ from stationflow.operators.dimension import ATTRIBUTES, latest_capacity
 from stationflow.operators.timeseries import series_gaps
 from stationflow.plans import keyed_load, nightly, staging
 from stationflow.schemas import STATION_STATUS_COLUMNS, STATION_STATUS_TABLE_DDL
-from stationflow.session import read_fact_table, read_table, run_dir, use_utc
+from stationflow.session import read_fact_table, read_table, run_dir, setting, use_utc
 from stationflow.sources.tables import create_database, create_table, insert_select, kept, read_back
 from stationflow.sources.tableset import TableSet
 
@@ -250,7 +250,9 @@ def quarantine_rejected_readings(spark: SparkSession, data_dir: str) -> DataFram
         F.col("is_renting_flag").alias("is_renting"),
         F.col("is_returning_flag").alias("is_returning"),
     )
-    lanes.write.mode("overwrite").partitionBy("lane").parquet(root)
+    # Each task keeps both lanes' files open; otherwise it would sort its rows by lane.
+    with setting(spark, "spark.sql.maxConcurrentOutputFileWriters", "2"):
+        lanes.write.mode("overwrite").partitionBy("lane").parquet(root)
     # Clean input writes no quarantine folder, so the schema can't come from one.
     written = spark.read.schema(lanes.schema).parquet(root)
     return written.where(F.col("lane") == "quarantine").select(

@@ -76,3 +76,15 @@ def test_latest_readings_are_picked_before_they_are_added_up(spark, data_root):
 
     tree = _plan(latest_readings(staging.stage_status(read_table(spark, f"{data_root}/sf0.01", "status_readings")))).split("\n\n")[0]
     assert "BroadcastHashJoin" in tree and "SortAggregate" not in tree and "SortMergeJoin" not in tree
+
+
+def test_lanes_are_written_without_a_sort(spark, data_root, monkeypatch):
+    from pyspark.sql import DataFrameWriter
+
+    from stationflow.jobs.quality import quarantine_rejected_readings
+
+    name, write, seen = "spark.sql.maxConcurrentOutputFileWriters", DataFrameWriter.parquet, []
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path: seen.append(spark.conf.get(name)) or write(self, path))
+    before = spark.conf.get(name)
+    assert quarantine_rejected_readings(spark, f"{data_root}/sf0.001").count() > 0
+    assert seen == ["2"] and spark.conf.get(name) == before
