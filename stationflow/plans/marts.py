@@ -130,8 +130,9 @@ def publish(
     """Rebuild ``availability_series`` and, from the stored series, ``daily_profile``
     in ``out``.  Both switch to their new rows together, once both are whole."""
     tables = TableSet(spark, out)
-    tables.stage(availability_series(staged, stations), "availability_series", order=SERIES_ORDER)
-    profile = daily_profile(tables.read("availability_series"), as_of)
+    series = availability_series(staged, stations)
+    tables.stage(series, "availability_series", order=SERIES_ORDER)
+    profile = daily_profile(tables.read("availability_series", series.schema), as_of)
     tables.stage(sort_profile_latest_first(profile), "daily_profile")
     tables.commit()
     return tables

@@ -355,7 +355,7 @@ def stream_refresh_marts(
 
     def batch(df: DataFrame, batch_id: int) -> None:
         write_batch(df, f"{out}/raw", batch_id)
-        raw = read_back(spark, f"{out}/raw")
+        raw = read_back(spark, f"{out}/raw", _raw_table_schema())
         marts.publish(spark, staging.stage_status(raw), stations, as_of, out)
 
     stream = table_stream(spark, src, _raw_table_schema())

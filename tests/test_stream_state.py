@@ -95,6 +95,17 @@ def test_a_first_batch_without_usable_rows(spark, scratch_dir, start, read):
     assert read(spark, out).count() == 1
 
 
+def test_marts_are_rebuilt_after_a_first_batch_without_rows(spark, scratch_dir):
+    src, out, cp = (f"{scratch_dir}/{x}" for x in ("src", "out", "cp"))
+    stations = spark.createDataFrame([], INPUT_TABLES["station_info"])
+    counts = []
+    for wave, rows in enumerate([readings(spark, 1_000).limit(0), readings(spark, 1_000, 2_300)]):
+        rows.write.parquet(f"{src}/{wave}")
+        streams.stream_refresh_marts(spark, src, stations, out, cp, "2025-03-17")
+        counts.append([TableSet(spark, out).read(name).count() for name in ("availability_series", "daily_profile")])
+    assert counts == [[0, 0], [3, 3]]
+
+
 def test_late_readings_join_sessions_and_keep_the_current_status(spark, scratch_dir):
     src = f"{scratch_dir}/src"
     # The last wave lies between the first two and connects them.
